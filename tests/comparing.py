@@ -1,0 +1,56 @@
+"""Comparing Spark results with each other and with DuckDB's."""
+
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tillshift.sources.schemas import COLUMNS
+
+
+def run_sql(statement: str, data_dir) -> pa.Table:
+    """Run a statement in DuckDB over the input tables that a data folder has."""
+    with duckdb.connect() as connection:
+        for table in COLUMNS:
+            path = Path(data_dir) / f"{table}.parquet"
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        return pa.table(connection.sql(statement))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
+    """Names, types and rows must agree. Only floating-point values may differ, in their last digits."""
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
+    assert actual.num_rows == expected.num_rows
+    if not ordered:
+        exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+        order = [(field.name, "ascending") for field in exact_first]
+        actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in actual.schema:
+        left, right = actual[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            assert left.is_null().equals(right.is_null()), field.name
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), 1e-11, 1e-11, err_msg=field.name)
+        else:
+            assert left.equals(right), _first_difference(actual, expected, field.name)
+
+
+def bag(rows: DataFrame) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, rows.collect()))
+
+
+def assert_rows(rows: DataFrame, expected) -> None:
+    """The DataFrame must hold exactly these tuples, in any order."""
+    assert bag(rows) == Counter(expected)
+
+
+def _first_difference(actual: pa.Table, expected: pa.Table, column: str) -> str:
+    pairs = zip(actual.to_pylist(), expected.to_pylist())
+    return next(f"{left} != {right}" for left, right in pairs if left[column] != right[column])
