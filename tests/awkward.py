@@ -1,0 +1,149 @@
+"""A small, made-up data set that is deliberately corrupted in every way the inputs allow.
+
+Figures are tiny, so that ties, zero divisors and rounding halves are common.
+"""
+
+from datetime import date, datetime, time, timedelta
+from pathlib import Path
+from random import Random
+
+from tests.building import deliver, monday, sale, upload, weeks_of
+from tillshift.operators.uploads import HEADER
+from tillshift.sources import schemas
+
+# The two accented names look alike but differ in Unicode form.
+REGIONS = ["NORTH", "north", "NORTH ", "", "CAF\u00c9", "CAFE\u0301", 'A, "B"', "\uff21", "\U0001f34e", None]
+PLATFORMS = ["Retail"] * 6 + ["Shopify"] * 4 + ["retail", "", None]
+SEGMENTS = ["C1", "F2", "C3", "F4", "null"] * 3 + ["Unknown", "NULL", "c1", "F12", "C9", " F2", "C1 ", "", None]
+CUSTOMER_TYPES = ["New"] * 6 + ["Existing"] * 3 + ["Guest", "null", None]
+ODD_DATES = [
+    *(None, "", "junk", "31-02-20", "29-02-19", "29-02-20", "0-6-20", "15-13-20", "015-06-20", "15-06-2020"),
+    *("15-06-20\n", "\t15-06-20", "15 06 20", "\uff11-06-20", "01-01-70", "31-12-69", "31-12-18", "03-01-21"),
+    *("15-06-17", "22-06-21"),
+]
+
+
+def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
+    """Write all seven input tables, the weekly report in two files."""
+    random = Random(seed)
+    sales = _weekly_sales(random)
+    deliver(data_dir, schemas.WEEKLY_SALES, sales[::2])
+    deliver(data_dir, schemas.WEEKLY_SALES, sales[1::2])
+    deliver(data_dir, schemas.SALES_CHANGES, _changes(random, sales))
+    deliver(data_dir, schemas.UPLOAD_LINES, _upload_lines(random))
+    deliver(data_dir, schemas.CHECKOUTS, _checkouts(random))
+    deliver(data_dir, schemas.SALES_AREAS, _areas(random))
+    deliver(data_dir, schemas.BUSINESS_EVENTS, _events())
+    deliver(data_dir, schemas.EVENT_ROLLOUTS, _rollouts(random))
+
+
+def _row(random: Random, week: date) -> tuple:
+    day = week + timedelta(days=random.choice([0] * 9 + [3, 6]))
+    spellings = [f"{day:%d-%m-%y}", f"{day.day}/{day.month}/{day:%y}", f" {day:%d.%m}-{day:%y}  "]
+    return sale(
+        random.choice(spellings),
+        random.choice([None, 0, -3, 1, 2, 5, 8, 8, 16, 40]),
+        *(random.choice(values) for values in (REGIONS, PLATFORMS, SEGMENTS, CUSTOMER_TYPES)),
+        transactions=random.choice([None, 0, -2, 1, 1, 2, 8, 200]),
+    )
+
+
+def _weekly_sales(random: Random) -> list[tuple]:
+    weeks = [monday(week) for week in (*range(-4, 5), *range(12, 38))]
+    weeks += [monday(week, year) for year in (2018, 2019) for week in (13, 24, 25, 36)]
+    rows = [_row(random, week) for week in weeks for _ in range(30)]
+    rows += [sale(text, 7, region=random.choice(REGIONS[:3])) for text in ODD_DATES]
+    rows += random.sample(rows, 60)
+    rows += weeks_of(dict.fromkeys(range(13, 37), 10), region="FLAT")
+    rows += weeks_of({week: 10**14 + random.randrange(9) for week in range(13, 37)}, region="VAST")
+    rows += weeks_of({week: 10**14 // week for week in (20, 30)}, year=2019, region="VAST")
+    rows += weeks_of({week: 900 if week == 14 else 10 + week % 3 for week in range(13, 37)}, region="SPIKE")
+    rows += weeks_of({20: None, 30: None}, region="SILENT") + weeks_of({20: 0, 30: 5}, region="ZERO")
+    rows += weeks_of({20: 4}, region="CLOSED") + weeks_of({30: 4}, region="OPENED")
+    random.shuffle(rows)
+    return rows
+
+
+def _changes(random: Random, sales: list[tuple]) -> list[tuple]:
+    keys = [row[:5] for row in random.sample(sales, 60)] + [_row(random, monday(25))[:5] for _ in range(20)]
+    keys += [sale(text, 0)[:5] for text in ODD_DATES[:4]]
+    changes = [
+        (
+            change_id,
+            random.choice(["upsert"] * 5 + ["delete"] * 3 + ["UPSERT", "review"]),
+            datetime(2021, 1, random.randint(1, 3)),
+            *random.choice(keys),
+            random.choice([None, 0, 3]),
+            random.choice([None, -1, 50]),
+        )
+        for change_id in random.sample(range(1000), 200)
+    ]
+    return changes + random.sample(changes, 30)
+
+
+def _upload_lines(random: Random) -> list[tuple]:
+    def field(value) -> str:
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if random.random() < 0.5 else text
+
+    def line() -> str:
+        text = ",".join(map(field, _row(random, monday(random.choice([24, 25, 45])))))
+        cut = random.randrange(len(text) + 1)
+        return text[:cut] + random.choice([""] * 8 + ['"', ",", " ", ".", "\n", "\ufeff"]) + text[cut:]
+
+    openings = [HEADER, "\ufeff" + HEADER, HEADER.upper(), "", None, "\ufeff", "\ufeff\ufeff", ",,,,,,"]
+    lines = []
+    for file_id, opening in enumerate(openings, start=1):
+        texts = [line() for _ in range(25)]
+        lines += upload(file_id, opening, *texts, texts[0])
+    return lines
+
+
+def _checkouts(random: Random) -> list[tuple]:
+    rows = []
+    for checkout_id in range(500):
+        week = datetime.combine(monday(random.choice([12, 13, 24, 25, 36, 37])), time())
+        paid_at = week + random.choice([timedelta(), timedelta(days=3), timedelta(days=7, microseconds=-1)])
+        sent_at = week + timedelta(days=random.choice([-1, 7, 10, 40]), microseconds=random.choice([0, -1]))
+        rows.append(
+            (
+                checkout_id,
+                random.choice([None, *range(120)]),
+                random.choice([paid_at] * 20 + [None]),
+                sent_at,
+                *(random.choice(values) for values in (REGIONS, PLATFORMS, SEGMENTS, CUSTOMER_TYPES)),
+                random.choice([None, 0, -250, -50, 49, 50, 150, 10**13]),
+            )
+        )
+    return rows + random.sample(rows, 80)
+
+
+def _areas(random: Random) -> list[tuple]:
+    chain = [(f"STEP {step}", f"STEP {step + 1}") for step in range(9)]
+    loops = [("NORTH", "north"), ("north", "RING"), ("RING", "NORTH"), ("FLAT", "FLAT"), ("IDLE", "EMPTY")]
+    parents = [None, "STEP 0", "STEP 4", "RING", "FLAT", "SPIKE"]
+    others = [*REGIONS[2:-1], "SPIKE", "SILENT", "CLOSED"]
+    return chain + loops + [(region, random.choice(parents)) for region in others]
+
+
+def _events() -> list[tuple]:
+    return [
+        (1, "Main", date(2020, 6, 15), 12, None),
+        (2, "Sunday start", date(2020, 6, 21), 1, "Retail"),
+        (3, "New Year", date(2020, 1, 1), 3, "Shopify"),
+        (4, "Undated", None, 4, None),
+        (5, "No width", date(2020, 6, 15), None, None),
+        (6, "Zero width", date(2020, 6, 15), 0, None),
+        (7, "Negative width", date(2020, 6, 15), -(2**31), None),
+        (8, "Endless", date(2019, 7, 1), 2**31 - 1, ""),
+        (9, "Far off", date(2200, 1, 1), 2, None),
+    ]
+
+
+def _rollouts(random: Random) -> list[tuple]:
+    starts = [None, date(2020, 1, 1), date(2020, 6, 14), date(2020, 6, 15), date(2020, 7, 2), date(1960, 1, 1)]
+    regions = [*REGIONS, "FLAT", "SILENT", "NOWHERE"]
+    return [
+        (rollout_id, random.choice([2, 3, 4, 5, 6, 7, 8, 99]), random.choice(regions), random.choice(starts))
+        for rollout_id in range(70)
+    ]

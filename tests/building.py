@@ -1,0 +1,77 @@
+"""Small input tables for tests. All names and figures are made up."""
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime, timedelta
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tillshift import clean_weekly_sales
+from tillshift.sources.schemas import COLUMNS, WEEKLY_SALES
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def monday(week: int, year: int = 2020) -> date:
+    """The Monday of an ISO week. Weeks outside the year run on into its neighbours."""
+    return date.fromisocalendar(year, 1, 1) + timedelta(weeks=week - 1)
+
+
+def sale(when, sales, region="NORTH", platform="Retail", segment="C1", customer_type="New", transactions=1):
+    """A raw weekly row. `when` is a date text, a date or a week of 2020."""
+    day = monday(when) if isinstance(when, int) else when
+    text = day.strftime("%d-%m-%y") if isinstance(day, date) else day
+    return text, region, platform, segment, customer_type, transactions, sales
+
+
+def weeks_of(sales_by_week: Mapping[int, int | None], year: int = 2020, **fields) -> list[tuple]:
+    """One raw row per week."""
+    return [sale(monday(week, year), sales, **fields) for week, sales in sales_by_week.items()]
+
+
+def change(change_id: int, change_type: str, day: int, row: tuple) -> tuple:
+    """A correction made on a day of January 2021."""
+    return change_id, change_type, datetime(2021, 1, day), *row
+
+
+def checkout(checkout_id, paid_at, cents, customer=1, platform="Retail", region="NORTH", sent_at=None):
+    """A purchase, sent at once unless `sent_at` says otherwise."""
+    return checkout_id, customer, paid_at, sent_at or paid_at, region, platform, None, "New", cents
+
+
+def upload(file_id: int, *texts: str | None) -> list[tuple]:
+    """The lines of one uploaded file."""
+    return [(file_id * 1000 + number, file_id, number, text) for number, text in enumerate(texts, start=1)]
+
+
+def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
+    """Tuples as a table with an input's schema."""
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in COLUMNS[name].items()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame with an input's schema."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def cleaned(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Raw weekly rows, cleaned."""
+    return clean_weekly_sales(frame(spark, WEEKLY_SALES, rows))
+
+
+def deliver(data_dir: Path, name: str, rows: Iterable[tuple]) -> Path:
+    """Add one more file to a table of a data folder, and return that file."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    return path

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from tillshift.functions.columns import ColumnOrName, as_column
 
+# English names, in calendar order.
+DAY_NAMES = "sunday monday tuesday wednesday thursday friday saturday".split()
+MONTH_NAMES = "january february march april may june july august september october november december".split()
+
 # Names are padded to the longest of their kind ("wednesday", "september") so that they line up.
 NAME_WIDTH = 9
 
@@ -31,17 +35,17 @@ def day_of_week(day: ColumnOrName) -> Column:
 
 def day_name(day: ColumnOrName) -> Column:
     """The English weekday in lower case, padded with spaces."""
-    return _padded_name(day, "EEEE")
+    return F.get(_padded(DAY_NAMES), day_of_week(day))
 
 
 def month_name(day: ColumnOrName) -> Column:
     """The English month in lower case, padded with spaces."""
-    return _padded_name(day, "MMMM")
+    return F.get(_padded(MONTH_NAMES), F.month(day) - 1)
 
 
 def month_from_name(name: ColumnOrName) -> Column:
-    """The calendar position, 1 to 12, of a name that `month_name` gave."""
-    return F.month(F.to_date(F.trim(name), "MMMM"))
+    """The calendar position, 1 to 12, of a month name. Case and padding do not matter."""
+    return F.nullifzero(F.array_position(F.lit(MONTH_NAMES), F.lower(F.trim(name)))).cast("int")
 
 
 def week_date_text(day: ColumnOrName) -> Column:
@@ -49,5 +53,5 @@ def week_date_text(day: ColumnOrName) -> Column:
     return F.date_format(day, "dd-MM-yy")
 
 
-def _padded_name(day: ColumnOrName, pattern: str) -> Column:
-    return F.rpad(F.lower(F.date_format(day, pattern)), NAME_WIDTH, " ")
+def _padded(names: list[str]) -> Column:
+    return F.lit([name.ljust(NAME_WIDTH) for name in names])

@@ -31,12 +31,10 @@ def merge_changes(changes: DataFrame, warehouse: Warehouse) -> StoredTable:
     clean = clean_table(warehouse).require()
     warehouse.table(QUARANTINED).upsert(ignored_changes(changes), "change_id")
 
-    arrived = materialize(latest_corrections(usable_corrections(changes)))
-    weeks = clean.partitions_of(arrived)
+    winners = materialize(latest_corrections(usable_corrections(changes)))
     history = corrections_table(warehouse)
-    winners = arrived
     if history.exists:
-        earlier = join_matching_nulls(history.read(weeks), arrived, WEEKLY_KEY, "left_semi")
-        winners = materialize(keep_latest(earlier, arrived))
+        earlier = join_matching_nulls(history.read(history.partitions_of(winners)), winners, WEEKLY_KEY, "left_semi")
+        winners = materialize(keep_latest(earlier, winners))
     history.merge(winners, keep_latest)
-    return clean.replace(apply_corrections(clean.read(weeks), winners), weeks)
+    return clean.merge(winners, apply_corrections)

@@ -6,6 +6,9 @@ from tillshift.sources.warehouse import StoredTable, Warehouse
 # Reports filter on these columns, and corrections and uploads each touch a few values of them.
 BY_WEEK = ("year", "week_number")
 
+# Tables that are a small fraction of the sales take fewer, larger partitions.
+BY_MONTH = ("year", "month_number")
+
 
 def clean_table(warehouse: Warehouse) -> StoredTable:
     """The clean weekly sales."""
@@ -14,4 +17,4 @@ def clean_table(warehouse: Warehouse) -> StoredTable:
 
 def corrections_table(warehouse: Warehouse) -> StoredTable:
     """The latest correction of every weekly key that has had one, deletes included."""
-    return warehouse.table("current_corrections", BY_WEEK)
+    return warehouse.table("current_corrections", BY_MONTH)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillshift.jobs.tables import BY_WEEK, clean_table
+from tillshift.jobs.tables import BY_MONTH, clean_table
 from tillshift.operators.uploads import BAD_STATUSES, OK, parse_lines, replace_weeks, uploaded_sales
 from tillshift.sources.schemas import RAW_COLUMNS
 from tillshift.sources.scratch import materialize
@@ -20,9 +20,9 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     is_bad = F.col("status").isin(*BAD_STATUSES)
     parsed = materialize(parse_lines(lines).withColumn("line_text", F.when(is_bad, F.col("line_text"))))
-    good = parsed.where(F.col("status") == OK).select("line_id", "file_id", *RAW_COLUMNS, *BY_WEEK)
+    good = parsed.where(F.col("status") == OK).select("line_id", "file_id", *RAW_COLUMNS, *BY_MONTH)
     bad = parsed.where(is_bad).select("line_id", "file_id", "line_no", "line_text", "status")
-    warehouse.table(LOADED, BY_WEEK).upsert(good, "line_id")
+    warehouse.table(LOADED, BY_MONTH).upsert(good, "line_id")
     warehouse.table(QUARANTINED).upsert(bad, "line_id")
     return parsed.select("line_id", "file_id", "status", *RAW_COLUMNS)
 

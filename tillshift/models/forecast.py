@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import clamp
-from tillshift.functions.columns import not_null
+from tillshift.functions.columns import not_null, sums
 from tillshift.operators.periods import EventWindow, before
 from tillshift.operators.series import observed_weeks
 from tillshift.sources.scratch import materialize
@@ -75,6 +75,25 @@ def counterfactual_forecast(clean: DataFrame, window: EventWindow, years: Sequen
     )
 
 
+def forecast_errors(forecast: DataFrame) -> DataFrame:
+    """Per year and week: actual against predicted sales, and the misses of forecast and baseline.
+
+    A miss is the sum of the regions' absolute errors as a percentage of their sales. In a backtest
+    year `percent_gap` is the forecast's bias, and in the event's year it is the event's effect.
+    """
+    actual = F.col("actual_sales")
+    misses = [
+        (100 * F.sum(F.abs(F.col(f"{name}_sales") - actual)) / F.sum(actual)).alias(f"{name}_percent_miss")
+        for name in ("predicted", "baseline")
+    ]
+    gap = 100 * (F.try_divide(F.sum(actual), F.sum("predicted_sales")) - 1)
+    return (
+        forecast.where(actual > 0)
+        .groupBy("year", "week_number")
+        .agg(F.count("*").alias("region_count"), *sums("actual_sales", "predicted_sales"), gap.alias("percent_gap"), *misses)
+    )
+
+
 def _weeks_with_history(observed: DataFrame, window: EventWindow, years: Sequence[int]) -> DataFrame:
     """Every week of the window per region and forecast year, with `actual_sales` and `past_shape`.
 

@@ -71,7 +71,7 @@ def worst_slices(
     finest = window.rows(clean).groupBy(*dimensions).agg(*period_sums())
     subsets = [list(subset) for size in range(1, max_fixed + 1) for subset in combinations(dimensions, size)]
     null_count = sum(F.isnull(dimension).cast("int") for dimension in dimensions)
-    losses = (
+    losses = materialize(
         finest.groupingSets(subsets, *dimensions)
         .agg(F.bit_count(F.grouping_id()).alias("unfixed"), *sums("sales_before", "sales_after"))
         .where(null_count == F.col("unfixed"))

@@ -12,11 +12,12 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillshift.functions.arithmetic import whole_ratio
+from tillshift.functions.arithmetic import percent, whole_ratio
 from tillshift.functions.columns import not_null
 from tillshift.functions.dates import week_date_text, week_start
 from tillshift.functions.segments import MISSING_SEGMENT
 from tillshift.operators.periods import EventWindow, after, before, period_name, period_sums
+from tillshift.operators.ranking import running_totals
 from tillshift.sources.schemas import SERIES
 
 CENTS_PER_UNIT = 100
@@ -42,6 +43,18 @@ def weekly_report(checkouts: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(checkouts: DataFrame) -> DataFrame:
+    """How complete a week is by so many `days_after_week`, counted from its Sunday, all weeks pooled."""
+    days_after = F.greatest(F.datediff(F.col("sent_at").cast("date"), week_start("paid_at")) - 6, F.lit(0))
+    arrivals = (
+        checkouts.where(not_null("paid_at"))
+        .groupBy(days_after.alias("days_after_week"))
+        .agg(F.count_distinct("checkout_id").alias("checkout_count"))
+    )
+    complete = percent("running_checkout_count", "overall_checkout_count").alias("percent_complete")
+    return running_totals(arrivals, "days_after_week", ["checkout_count"]).select(*arrivals.columns, complete)
+
+
 def purchases_around(checkouts: DataFrame, window: EventWindow, columns: Sequence[str]) -> DataFrame:
     """Each purchase paid inside the window, once, with the given columns and its `week_offset`."""
     paid_at = F.col("paid_at")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillshift.functions.arithmetic import percent_change, wide
+from tillshift.functions.arithmetic import percent_change, whole_ratio, wide
 from tillshift.functions.columns import not_null, sums
 from tillshift.functions.dates import add_weeks, week_start
 from tillshift.operators.cleansing import FIRST_DATE, LAST_DATE
@@ -96,6 +96,26 @@ def pilots_against_controls(clean: DataFrame, events: DataFrame, rollouts: DataF
     )
 
 
+def pooled_pilot_effects(compared: DataFrame) -> DataFrame:
+    """One verdict per event from `pilots_against_controls`, by difference in differences.
+
+    Each pilot is expected to have moved as its controls did. Pilots without four totals above 0 are left out.
+    """
+    expected = whole_ratio(wide("sales_before") * F.col("control_after"), "control_before")
+    effect = F.col("sales_after") - F.col("expected_after")
+    return (
+        compared.where("sales_before > 0 AND sales_after > 0 AND control_before > 0 AND control_after > 0")
+        .withColumn("expected_after", expected)
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("pilot_count"),
+            F.count_if(effect < 0).alias("pilots_hurt"),
+            *sums("sales_after", "expected_after"),
+        )
+        .withColumns({"sales_effect": effect, "percent_effect": percent_change("expected_after", "sales_after")})
+    )
+
+
 def _control_totals(weekly: DataFrame, pilots: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Control sales per event and start week: those of all regions less those of the enrolled ones."""
 

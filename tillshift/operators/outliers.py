@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillshift.functions.columns import not_null
+from tillshift.functions.columns import not_null, sums
 from tillshift.operators.joins import join_matching_nulls
 from tillshift.operators.ranking import running_totals
 from tillshift.sources.scratch import materialize
@@ -22,46 +22,54 @@ def median_outliers(
     Adds `median` and `median_deviation`, each the lower middle value. Null keys form groups, and a
     group whose median deviation is 0 has no outliers.
 
-    Groups of up to `task_rows` rows are settled in one shuffle. Larger ones are reduced to counts per
-    value, which are ranked over many tasks. Both ways give the same answer.
+    The groups are counted first. Those of up to `task_rows` rows are then settled in one shuffle. Larger
+    ones are reduced to counts per value, which are ranked over many tasks. Both ways give the same answer.
     """
-    rows = rows.where(not_null(value))
     large = materialize(rows.groupBy(*by).count().where(F.col("count") > task_rows).select(*by))
+    rows = rows.where(not_null(value))
     if large.isEmpty():
-        measured = _measure_by_sorting(rows, by, value)
-    else:
-        measured = _measure_by_sorting(join_matching_nulls(rows, large, by, "left_anti"), by, value)
-        spreads = _spreads_by_counting(join_matching_nulls(rows, large, by, "left_semi"), by, value)
-        measured = measured.unionByName(join_matching_nulls(rows, spreads, by))
-    spread = F.col("median_deviation")
-    return measured.where((spread > 0) & (_distance(value) > spread * deviations))
+        return _outliers_by_sorting(rows, by, value, deviations)
+    in_small = _outliers_by_sorting(join_matching_nulls(rows, large, by, "left_anti"), by, value, deviations)
+    spreads = _spreads_by_counting(join_matching_nulls(rows, large, by, "left_semi"), by, value)
+    return in_small.unionByName(join_matching_nulls(rows, spreads, by).where(_is_outlier(F.col(value), deviations)))
 
 
-def _distance(value: str):
-    return F.abs(F.col(value) - F.col("median"))
+def _distance(value: Column) -> Column:
+    return F.abs(value - F.col("median"))
 
 
-def _measure_by_sorting(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    def with_middle(unsorted: DataFrame, of: str, name: str) -> DataFrame:
-        in_order = Window.partitionBy(*by).orderBy(of)
-        group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        in_upper_half = F.row_number().over(in_order) * 2 >= F.count("*").over(group)
-        marked = unsorted.withColumn(name, F.when(in_upper_half, F.col(of)))
-        return marked.withColumn(name, F.min(name).over(group))
-
-    centred = with_middle(rows, value, "median").withColumn("distance", _distance(value))
-    return with_middle(centred, "distance", "median_deviation").drop("distance")
+def _is_outlier(value: Column, deviations: int) -> Column:
+    spread = F.col("median_deviation")
+    return (spread > 0) & (_distance(value) > spread * deviations)
+
+
+def _outliers_by_sorting(rows: DataFrame, by: Sequence[str], value: str, deviations: int) -> DataFrame:
+    def lower_middle(values: Column) -> Column:
+        return F.get(F.sort_array(values), F.shiftright(F.size("members") - 1, 1))
+
+    member = F.struct(*(name for name in rows.columns if name not in by))
+    values = F.col("members")[value]
+    # Lists do not shrink when they are combined early, so the rows are shuffled as they are.
+    return (
+        rows.repartition(*by)
+        .groupBy(*by)
+        .agg(F.collect_list(member).alias("members"))
+        .withColumn("median", lower_middle(values))
+        .withColumn("median_deviation", lower_middle(F.transform(values, _distance)))
+        .select("*", F.inline(F.filter("members", lambda row: _is_outlier(row[value], deviations))))
+        .select(*rows.columns, "median", "median_deviation")
+    )
 
 
 def _spreads_by_counting(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    def middle(levels: DataFrame, within: Sequence[str], of: str, name: str) -> DataFrame:
+    def lower_middle(levels: DataFrame, within: Sequence[str], of: str, name: str) -> DataFrame:
         upper_half = running_totals(levels, of, ["count"], within).where("running_count * 2 >= overall_count")
         return materialize(upper_half.groupBy(*within).agg(F.min(of).alias(name)))
 
     counts = materialize(rows.groupBy(*by, value).count())
     distances = (
-        join_matching_nulls(counts, middle(counts, by, value, "median"), by)
-        .groupBy(*by, "median", _distance(value).alias("distance"))
-        .agg(F.sum("count").alias("count"))
+        join_matching_nulls(counts, lower_middle(counts, by, value, "median"), by)
+        .groupBy(*by, "median", _distance(F.col(value)).alias("distance"))
+        .agg(*sums("count"))
     )
-    return middle(distances, [*by, "median"], "distance", "median_deviation")
+    return lower_middle(distances, [*by, "median"], "distance", "median_deviation")

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillshift.functions.columns import not_null
+from tillshift.functions.columns import not_null, sums
 from tillshift.functions.segments import AGE_BANDS, DEMOGRAPHICS, MISSING_SEGMENT
 from tillshift.operators.cleansing import with_calendar
 from tillshift.sources.schemas import WEEKLY_KEY
+from tillshift.sources.scratch import materialize
 
 # Rows that break these rules cannot be fully cleaned: they have no date, or no transaction size.
 FATAL_RULES = ("date_unreadable", "transactions_zero")
@@ -43,16 +44,14 @@ class Expectations:
 
 def rule_report(raw: DataFrame, expectations: Expectations) -> DataFrame:
     """One row per rule with the number and the sales of the rows that break it, from one scan."""
-    findings = [
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.lit(name in FATAL_RULES).alias("is_fatal"),
-            F.count_if(is_broken).alias("bad_rows"),
-            F.zeroifnull(F.sum(F.when(is_broken, F.col("sales")))).alias("bad_sales"),
-        )
-        for name, is_broken in expectations.rules().items()
-    ]
-    return with_calendar(raw).agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    rules = expectations.rules()
+    patterns = with_calendar(raw).withColumns(rules).groupBy(*rules).agg(F.count("*").alias("rows"), *sums("sales"))
+
+    def finding(rule: str) -> Column:
+        figures = (F.expr(f"coalesce(sum({name}) FILTER (WHERE {rule}), 0) AS bad_{name}") for name in ("rows", "sales"))
+        return F.struct(F.lit(rule).alias("rule_name"), F.lit(rule in FATAL_RULES).alias("is_fatal"), *figures)
+
+    return patterns.agg(F.array(*map(finding, rules)).alias("findings")).select(F.inline("findings"))
 
 
 def split_fatal_rows(raw: DataFrame, expectations: Expectations) -> tuple[DataFrame, DataFrame]:
@@ -80,5 +79,24 @@ def repeated_keys(clean: DataFrame) -> DataFrame:
     return keys.where("row_count > 1")
 
 
+def name_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The spellings that differ only in case or outer spaces from a commoner one, the `usual_spelling`.
+
+    Reports compare text exactly, so each of these splits off some sales under a name of its own.
+    """
+    spellings = materialize(
+        rows.where(not_null(column))
+        .groupBy(column)
+        .agg(F.count("*").alias("row_count"), F.sum("sales").alias("total_sales"))
+        .withColumn("folded", F.upper(F.trim(column)))
+    )
+    commonest = F.min(F.struct(-F.col("row_count"), column))[column].alias("usual_spelling")
+    return (
+        spellings.join(spellings.groupBy("folded").agg(commonest), "folded")
+        .where(F.col(column) != F.col("usual_spelling"))
+        .select(column, "usual_spelling", "row_count", "total_sales")
+    )
+
+
 def _not_among(column: str, values: Sequence[str]) -> Column:
     return F.isnull(column) | ~F.col(column).isin(*values)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillshift.functions.arithmetic import percent_change, whole_ratio, wide
 from tillshift.functions.columns import not_null
 from tillshift.functions.dates import week_start
-from tillshift.operators.periods import EventWindow, Years
+from tillshift.operators.periods import EventWindow, Years, after, before
 from tillshift.operators.totals import totals
 
 
@@ -73,6 +73,33 @@ def fill_gaps(clean: DataFrame, window: EventWindow, by: Sequence[str]) -> DataF
     )
 
 
+def recovery(clean: DataFrame, window: EventWindow, by: Sequence[str]) -> DataFrame:
+    """How far each group fell below its average week before the event, and when it got back there.
+
+    `lowest_week` is the earliest of its worst weeks after the event. `recovered_week` is the first week
+    from then on at or above that average, and is null if there is none in the window.
+    """
+    group, offset, sales = Window.partitionBy(*by), F.col("week_offset"), F.col("total_sales")
+    weeks = observed_weeks(clean, window, by).withColumns(
+        {
+            # Both are scaled by the number of weeks before, so that the average need not be rounded.
+            "usual": F.sum(before(wide(sales))).over(group),
+            "scaled": wide(sales) * F.count(before(sales)).over(group),
+            "lowest": F.min(after(F.struct(sales, offset))).over(group)["week_offset"],
+        }
+    )
+    lowest, is_back = F.col("lowest"), F.col("scaled") >= F.col("usual")
+    return (
+        weeks.where((F.col("usual") > 0) & (offset >= lowest))
+        .groupBy(*by)
+        .agg(
+            window.week_number_at(F.min(offset)).alias("lowest_week"),
+            percent_change(F.min("usual"), F.min("scaled")).alias("lowest_percent"),
+            window.week_number_at(F.min(F.when(is_back, offset))).alias("recovered_week"),
+        )
+    )
+
+
 def sales_drops(weekly: DataFrame, by: Sequence[str], baseline_weeks: int, drop_percent: int) -> DataFrame:
     """The weekly totals that lie more than `drop_percent` below the average of the weeks just before.
 
@@ -84,4 +111,4 @@ def sales_drops(weekly: DataFrame, by: Sequence[str], baseline_weeks: int, drop_
     )
     has_baseline = (F.col("weeks") == baseline_weeks) & (F.col("baseline_sales") > 0)
     dropped = wide("total_sales") * (100 * baseline_weeks) < wide("baseline_sales") * (100 - drop_percent)
-    return compared.where(has_baseline & dropped).select(*by, "week_start", "total_sales", "baseline_sales")
+    return compared.where(has_baseline & dropped).drop("weeks")

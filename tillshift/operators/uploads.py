@@ -50,6 +50,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, "status", *(F.when(is_ok, value).alias(name) for name, value in values.items()))
 
 
+def file_summary(parsed: DataFrame) -> DataFrame:
+    """Per file: its lines by status, the dates that its good lines span, and their sales."""
+    counts = [F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in (OK, *BAD_STATUSES)]
+    return parsed.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        F.bool_or(F.col("status") == "header").alias("has_header"),
+        *counts,
+        F.min("week_date").alias("first_date"),
+        F.max("week_date").alias("last_date"),
+        F.sum("sales").alias("total_sales"),
+    )
+
+
 def uploaded_sales(parsed: DataFrame) -> DataFrame:
     """The good lines that name a date and a region, as clean rows with their `file_id`."""
     return clean_dated_sales(parsed.where(F.col("status") == OK).where(not_null(*UPLOAD_KEY)), "file_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillshift.business import TWELVE_WEEKS
-from tillshift.operators.checkouts import amount_quantiles, count_customers, customer_sketches, platform_moves
+from tillshift.operators import checkouts
 from tillshift.sources.inputs import read_input
 from tillshift.sources.schemas import CHECKOUTS
 from tillshift.sources.warehouse import Warehouse
@@ -13,12 +13,18 @@ CUSTOMER_SKETCHES = "weekly_customer_sketches"
 
 def customer_moves_across_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who stayed, switched platform, left or arrived across the change, and what they spent."""
-    return platform_moves(read_input(spark, data_dir, CHECKOUTS), TWELVE_WEEKS)
+    return checkouts.platform_moves(read_input(spark, data_dir, CHECKOUTS), TWELVE_WEEKS)
+
+
+def checkout_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of a week's purchases that is in by each day after it, to decide when to close its books."""
+    return checkouts.arrival_delays(read_input(spark, data_dir, CHECKOUTS))
 
 
 def approx_transaction_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of purchase values per platform, before and after."""
-    return amount_quantiles(read_input(spark, data_dir, CHECKOUTS), TWELVE_WEEKS, ["platform"], (50, 90, 99))
+    purchases = read_input(spark, data_dir, CHECKOUTS)
+    return checkouts.amount_quantiles(purchases, TWELVE_WEEKS, ["platform"], percentiles=(50, 90, 99))
 
 
 def approx_customers_before_after(
@@ -26,11 +32,11 @@ def approx_customers_before_after(
 ) -> DataFrame:
     """Each region's estimated number of customers before, after and in either, from stored weekly sketches."""
     table = (warehouse or Warehouse.scratch(spark)).table(CUSTOMER_SKETCHES, ["week_start"])
-    table.replace(customer_sketches(read_input(spark, data_dir, CHECKOUTS), ["region"]))
+    table.replace(checkouts.customer_sketches(read_input(spark, data_dir, CHECKOUTS), ["region"]))
     monday, weeks = TWELVE_WEEKS.monday, TWELVE_WEEKS.weeks
     ranges = {
         "customers_before": (monday(-weeks), monday(-1)),
         "customers_after": (monday(0), monday(weeks - 1)),
         "customers_either": (monday(-weeks), monday(weeks - 1)),
     }
-    return count_customers(table.read(), ["region"], ranges)
+    return checkouts.count_customers(table.read(), ["region"], ranges)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillshift.business import CONTROL_YEARS, FOUR_WEEKS, TWELVE_WEEKS
 from tillshift.operators import attribution, evidence
 from tillshift.operators.comparison import event_study, seasonally_adjusted
-from tillshift.operators.series import fill_gaps
+from tillshift.operators.series import fill_gaps, recovery
 from tillshift.plans.inputs import clean_sales
 
 SLICE_DIMENSIONS = ("region", "platform", "age_band", "demographic", "customer_type")
@@ -47,6 +47,11 @@ def gap_filled_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"])
 
 
+def recovery_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's worst week after the change, and the week in which it was back at its earlier level."""
+    return recovery(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"])
+
+
 def placebo_event_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 4-week comparison at every possible date, to show whether a region's real drop is unusual."""
     return evidence.placebo_weeks(clean_sales(spark, data_dir), ["region"], FOUR_WEEKS.weeks)

@@ -7,7 +7,7 @@ from tillshift.models.bootstrap import bootstrap_interval
 from tillshift.models.change_risk import change_risk
 from tillshift.models.clustering import cluster_regions
 from tillshift.models.demographic import score_families
-from tillshift.models.forecast import counterfactual_forecast
+from tillshift.models.forecast import counterfactual_forecast, forecast_errors
 from tillshift.models.regression import event_effect
 from tillshift.models.sales_index import sales_index
 from tillshift.models.synthetic_control import synthetic_control
@@ -32,6 +32,11 @@ def counterfactual_sales_forecast(spark: SparkSession, data_dir: str) -> DataFra
     return counterfactual_forecast(clean_sales(spark, data_dir), TWELVE_WEEKS, years)
 
 
+def forecast_error_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far actual sales lay from the forecast each week: its accuracy in 2019, the change's effect in 2020."""
+    return forecast_errors(counterfactual_sales_forecast(spark, data_dir))
+
+
 def event_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which the change multiplied each region's sales, apart from growth and season."""
     return event_effect(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"], CONTROL_YEARS)

@@ -109,8 +109,8 @@ def transaction_size_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose sales per transaction lie over ten median deviations from their series' median."""
-    outliers = median_outliers(clean_sales(spark, data_dir), SERIES, "avg_transactions", deviations=10)
-    return outliers.select(
+    sizes = clean_sales(spark, data_dir).select(*WEEKLY_KEY, "avg_transactions")
+    return median_outliers(sizes, SERIES, "avg_transactions", deviations=10).select(
         *WEEKLY_KEY,
         "avg_transactions",
         F.col("median").alias("median_size"),

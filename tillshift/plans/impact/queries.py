@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillshift.business import CHANGE_DATE, CONTROL_YEARS, FOUR_WEEKS, TWELVE_WEEKS, YEARS
 from tillshift.operators.attribution import rank_impact
 from tillshift.operators.comparison import before_after, before_after_grid, year_over_year
-from tillshift.operators.events import impact_of_events, pilots_against_controls
+from tillshift.operators.events import impact_of_events, pilots_against_controls, pooled_pilot_effects
 from tillshift.operators.hierarchy import impact_by_area
 from tillshift.operators.periods import ALL_YEARS
 from tillshift.plans.inputs import clean_sales
@@ -133,6 +133,11 @@ def rollout_impact_vs_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilots_against_controls(clean_sales(spark, data_dir), events, rollouts)
 
 
+def pilot_effect_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piloted event's overall gain or loss against its control regions, and how many pilots it hurt."""
+    return pooled_pilot_effects(rollout_impact_vs_control(spark, data_dir))
+
+
 def _headed(totals: DataFrame, sales_heading: str, percent_heading: str) -> DataFrame:
     """A comparison under the column names that its report is published with."""
     headings = {f"sales_{period}": sales_heading.format(period) for period in ("before", "after")}

@@ -9,7 +9,8 @@ from tillshift.jobs.tables import clean_table
 from tillshift.jobs.uploads import apply_uploads, load_lines
 from tillshift.operators.checkouts import weekly_report
 from tillshift.operators.corrections import latest_corrections, restated_impact, usable_corrections
-from tillshift.operators.quality import repeated_keys
+from tillshift.operators.quality import name_variants, repeated_keys
+from tillshift.operators.uploads import file_summary, parse_lines
 from tillshift.plans.inputs import clean_sales, raw_sales
 from tillshift.sources.inputs import read_input
 from tillshift.sources.schemas import CHECKOUTS, CLEAN_COLUMNS, SALES_CHANGES, UPLOAD_LINES, WEEKLY_SALES
@@ -34,6 +35,16 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(clean_sales(spark, data_dir))
 
 
+def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region names that differ from a commoner one only in case or outer spaces, with their sales."""
+    return name_variants(raw_sales(spark, data_dir), "region")
+
+
+def upload_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded file's good and bad lines, dates and sales, to tell its sender what went wrong."""
+    return file_summary(parse_lines(read_input(spark, data_dir, UPLOAD_LINES)))
+
+
 def load_upload_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the good uploaded CSV lines, quarantine the bad ones, and list every line with its status."""
     return load_lines(read_input(spark, data_dir, UPLOAD_LINES), warehouse or Warehouse.scratch(spark))

@@ -35,7 +35,7 @@ def stream_sales_drop_alerts(spark: SparkSession, data_dir: str, warehouse: Ware
     """Keep the standing alerts for weeks in which a region fell over a fifth below its last four weeks."""
     warehouse = warehouse or Warehouse.scratch(spark)
     sales.start_drop_alerts(stream_input(spark, data_dir, WEEKLY_SALES), warehouse).awaitTermination()
-    return warehouse.table(sales.DROP_ALERTS).read()
+    return warehouse.table(sales.DROP_ALERTS).read().drop("month")
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

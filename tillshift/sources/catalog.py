@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 # What Spark writes in a folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Replacing a catalog entry takes several statements, which threads must not interleave.
+_REGISTERING = Lock()
+
 
 def register_table(
     spark: SparkSession,
@@ -29,12 +33,17 @@ def register_table(
         layout = f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_quoted(root)}"
     else:
         layout = f"LOCATION {_quoted(folders[''])}"
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(posixpath.dirname(root))}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet {layout}")
+    statements = [
+        f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(posixpath.dirname(root))}",
+        f"DROP TABLE IF EXISTS {table}",
+        f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet {layout}",
+    ]
     if partition_by and folders:
         entries = (f"PARTITION ({_values(key)}) LOCATION {_quoted(path)}" for key, path in folders.items())
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(entries)}")
+        statements.append(f"ALTER TABLE {table} ADD {' '.join(entries)}")
+    with _REGISTERING:
+        for statement in statements:
+            spark.sql(statement)
 
 
 def _values(partition: str) -> str:

@@ -53,7 +53,9 @@ def stream_input(spark: SparkSession, folder: str, name: str, batch_bytes: int =
     parquet = _parquet(spark, folder, name)
     # A file stream takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
     path = Location.of(spark, folder) / f"{{{name}.parquet}}" if parquet.is_file() else parquet
-    return spark.readStream.schema(ddl(name)).option("maxBytesPerTrigger", batch_bytes).parquet(str(path))
+    # By default Spark skips a new file whose timestamp is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(ddl(name)).parquet(str(path))
 
 
 def fingerprint(spark: SparkSession, folder: str, name: str) -> str:

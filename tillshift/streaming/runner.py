@@ -2,14 +2,24 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillshift.sources.warehouse import StoredTable, Warehouse
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it is kept off the heap, and only its changes are saved with each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Streams that are started from several threads must not undo each other's settings.
+_STARTING = Lock()
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
@@ -19,7 +29,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{warehouse.folder}/_streams/{name}"
-    with _state_on_disk(warehouse.spark):
+    with _STARTING, _state_on_disk(warehouse.spark):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
@@ -50,15 +60,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the data, so keep it off the heap unless the session names its own store.
+    """Apply those of `STATE_SETTINGS` that the session leaves open.
 
-    A stream copies the session's settings when it starts, so the session is left as it was.
+    A stream copies the session's settings when it starts, so the session is then put back as it was.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

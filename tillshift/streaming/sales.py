@@ -1,11 +1,11 @@
 """Streams over the weekly report. Rows may come months late, so none of them uses a watermark."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillshift.functions.arithmetic import percent_change, wide
-from tillshift.functions.columns import not_null, sums
+from tillshift.functions.columns import ColumnOrName, not_null, sums
 from tillshift.functions.dates import add_weeks
 from tillshift.jobs.tables import BY_WEEK
 from tillshift.operators.cleansing import clean_weekly_sales
@@ -81,32 +81,39 @@ def start_drop_alerts(
 ) -> StreamingQuery:
     """Keep the table of weeks in which a region fell more than `drop_percent` below its recent average.
 
-    Each batch is added to a table of weekly totals. The alerts of the weeks that it touches, and of
-    those whose baseline it touches, are then worked out afresh, which raises, revises or withdraws them.
+    Each batch is added to a table of weekly totals. The alerts of the months that it touches, directly
+    or through a baseline, are then worked out afresh, which raises, revises or withdraws them.
     """
-    totals = warehouse.table(REGION_WEEKS, ["week_start"])
-    alerts = warehouse.table(DROP_ALERTS, ["week_start"])
+    totals = warehouse.table(REGION_WEEKS, ["month"])
+    alerts = warehouse.table(DROP_ALERTS, ["month"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(weekly_totals(clean_weekly_sales(batch), ["region"])) as arrived:
+        weekly = weekly_totals(clean_weekly_sales(batch), ["region"]).withColumn("month", _month("week_start"))
+        with cached(weekly) as arrived:
             merge_once(totals, arrived, batch_id, _add_totals)
-            affected = alerts.partitions_of(_weeks_near(arrived, 0, baseline_weeks))
-            needed = totals.partitions_of(_weeks_near(arrived, -baseline_weeks, baseline_weeks))
-            drops = sales_drops(totals.read(needed), ["region"], baseline_weeks, drop_percent)
-            # At most one row per calendar week.
-            affected_weeks = F.broadcast(_weeks_near(arrived, 0, baseline_weeks).distinct())
-            alerts.replace(drops.join(affected_weeks, "week_start", "left_semi").select(*drops.columns), affected)
+            affected = _months(arrived, F.col("week_start"), add_weeks("week_start", baseline_weeks))
+            needed = _months(affected, add_weeks("month", -baseline_weeks), F.col("month"))
+            drops = sales_drops(totals.read(totals.partitions_of(needed)), ["region"], baseline_weeks, drop_percent)
+            # At most one row per calendar month is broadcast.
+            standing = drops.join(F.broadcast(affected), "month", "left_semi").select(*drops.columns)
+            alerts.replace(standing, alerts.partitions_of(affected))
 
     return start(raw.writeStream.foreachBatch(update), warehouse, DROP_ALERTS, every)
 
 
 def _add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stored.unionByName(arrived).groupBy("region", "week_start").agg(*sums("total_sales"))
+    added = stored.unionByName(arrived).groupBy("region", "week_start", "month").agg(*sums("total_sales"))
+    return added.select(*stored.columns)
 
 
-def _weeks_near(weekly: DataFrame, first: int, last: int) -> DataFrame:
-    steps = weekly.select("week_start").distinct().withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return steps.select(add_weeks("week_start", F.col("step")).alias("week_start"))
+def _month(day: ColumnOrName) -> Column:
+    return F.trunc(day, "month")
+
+
+def _months(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Every `month` that some row's span of days reaches into."""
+    spans = rows.select(_month(first_day).alias("first"), _month(last_day).alias("last")).distinct()
+    return spans.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")).distinct()
 
 
 def _clean_path(warehouse: Warehouse) -> str:
