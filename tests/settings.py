@@ -1,0 +1,42 @@
+"""Changing the session, or making a job fail, for the length of a test."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from unittest.mock import patch
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tillshift.sources.files import Location
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings, and restore the earlier ones afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at(table: str, after_commit: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to die when it has written a table's files, just before or after they count."""
+    create_text = Location.create_text
+
+    def create_or_stop(location: Location, text: str) -> None:
+        is_target = f"/{table}/" in str(location)
+        if after_commit or not is_target:
+            create_text(location, text)
+        if is_target:
+            raise RuntimeError("stopped for the test")
+
+    with patch.object(Location, "create_text", create_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield

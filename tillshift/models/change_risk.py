@@ -4,17 +4,18 @@
    the same weeks a year away.
 2. An event counts as far as it hurt the same series as the event that the future one resembles.
 3. A series' prediction is that event's average effect, plus an effect of its customer group and one of
-   its region. Both are shrunk towards 0 where evidence is thin, so untried series get one too.
+   its region. Both are shrunk towards 0 by as much as the noise calls for, and untried series get them too.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import clamp
 from tillshift.functions.columns import not_null
-from tillshift.functions.dates import add_weeks, week_start
+from tillshift.functions.dates import add_weeks
 from tillshift.operators.events import started_pilots, weeks_around
 from tillshift.operators.joins import broadcast_if_small
 from tillshift.operators.periods import after, before
@@ -29,10 +30,6 @@ HORIZON_WEEKS = 12
 _GROUP = ["platform", "segment", "customer_type"]
 _WEEKS_PER_YEAR = 52
 
-# 'No effect' counts for this many measurements of a customer group, and of a region.
-_GROUP_PRIOR = 10.0
-_REGION_PRIOR = 1.0
-
 # A measured effect beyond this, in logarithms, is taken for an opening, a closure or a fault in the data.
 _MAX_EFFECT = 0.7
 
@@ -43,28 +40,20 @@ def change_risk(
     """Predict the effect of a change that resembles `like_event` on every series selling since a date.
 
     `risk_rank` 1 is the series hurt most. `rollout_wave` 1 holds the safest series, to start with.
-    `region_evidence` is the weight of the measurements behind the region's part of the prediction.
+    `region_evidence` is about the number of measured series behind the region's part of the prediction.
     """
     weekly = materialize(weekly_totals(clean, SERIES).where("total_sales > 0"))
-    typical, measurements = _weigh(materialize(past_effects(weekly, events, rollouts)), like_event)
+    typical, surprises = _surprises(materialize(past_effects(weekly, events, rollouts)), like_event)
+    groups = _shrunken_means(surprises, _GROUP, "group")
+    unexplained = surprises.join(groups, _GROUP).withColumn("surprise", F.col("surprise") - F.col("group_effect"))
+    regions = _shrunken_means(unexplained, ["region"], "region")
 
-    weight, surprise = F.col("weight"), F.col("surprise")
-    groups = measurements.groupBy(*_GROUP).agg(
-        (F.sum(weight * surprise) / (F.sum(weight) + _GROUP_PRIOR)).alias("group_effect")
-    )
-    regions = (
-        measurements.join(groups, _GROUP)
-        .groupBy("region")
-        .agg(
-            (F.sum(weight * (surprise - F.col("group_effect"))) / (F.sum(weight) + _REGION_PRIOR)).alias("region_effect"),
-            F.sum(weight).alias("region_evidence"),
-        )
-    )
-
-    active = weekly.where(F.col("week_start") >= active_since).groupBy(*SERIES).agg(F.avg("total_sales").alias("weekly_sales"))
     change = F.expm1(F.zeroifnull("group_effect") + F.zeroifnull("region_effect") + typical)
     predicted = materialize(
-        active.join(groups, _GROUP, "left")
+        weekly.where(F.col("week_start") >= active_since)
+        .groupBy(*SERIES)
+        .agg(F.avg("total_sales").alias("weekly_sales"))
+        .join(groups, _GROUP, "left")
         .join(regions, "region", "left")
         .select(
             *SERIES,
@@ -75,7 +64,8 @@ def change_risk(
         )
     )
     wave = waves - F.floor((F.col("risk_rank") - 1) * waves / max(predicted.count(), 1))
-    return with_rank(predicted, "predicted_percent", "risk_rank").withColumn("rollout_wave", wave.cast("int"))
+    ranked = with_rank(predicted, "predicted_percent", "risk_rank")
+    return ranked.withColumn("rollout_wave", wave.cast("int"))
 
 
 def past_effects(weekly: DataFrame, events: DataFrame, rollouts: DataFrame) -> DataFrame:
@@ -86,41 +76,41 @@ def past_effects(weekly: DataFrame, events: DataFrame, rollouts: DataFrame) -> D
     """
     events = events.where("width_weeks >= 1").withColumn("width_weeks", F.least("width_weeks", F.lit(HORIZON_WEEKS)))
     columns = ["event_id", *SERIES, "years_away", "week_offset", "total_sales"]
+    everywhere = _weeks_of_events(weekly, events.join(rollouts, "event_id", "left_anti")).select(columns)
+    piloted = _weeks_of_pilots(weekly, started_pilots(events, rollouts)).select(columns)
+
+    def movement(years_away: int) -> Column:
+        log_sales = F.when(F.col("years_away") == years_away, F.log("total_sales"))
+        return F.avg(after(log_sales)) - F.avg(before(log_sales))
+
+    effect = movement(0) - F.coalesce(movement(-1), movement(1))
+    effects = everywhere.union(piloted).groupBy("event_id", *SERIES).agg(clamp(effect, _MAX_EFFECT).alias("effect"))
+    return effects.where(not_null("effect"))
 
+
+def _weeks_of_events(weekly: DataFrame, events: DataFrame) -> DataFrame:
     event_weeks = (
-        weeks_around(events.join(rollouts, "event_id", "left_anti"), "event_date")
+        weeks_around(events, "event_date")
         .withColumn("years_away", F.explode(F.lit([-1, 0, 1])))
         .withColumn("week_start", add_weeks("week_start", F.col("years_away") * _WEEKS_PER_YEAR))
         .select("event_id", "week_start", "years_away", "week_offset", F.col("platform").alias("event_platform"))
     )
-    everywhere = weekly.join(broadcast_if_small(event_weeks), "week_start").where(
-        "event_platform IS NULL OR event_platform = platform"
-    )
+    matched = weekly.join(broadcast_if_small(event_weeks), "week_start")
+    return matched.where("event_platform IS NULL OR event_platform = platform")
 
-    weeks_away = F.datediff("week_start", week_start("start_date")) / 7
+
+def _weeks_of_pilots(weekly: DataFrame, pilots: DataFrame) -> DataFrame:
+    weeks_away = F.datediff("week_start", "start_week") / 7
     years_away = F.rint(weeks_away / _WEEKS_PER_YEAR)
-    piloted = (
-        weekly.join(started_pilots(events, rollouts), "region")
+    return (
+        weekly.join(pilots, "region")
         .withColumns({"years_away": years_away, "week_offset": weeks_away - years_away * _WEEKS_PER_YEAR})
         .where("abs(years_away) <= 1 AND week_offset >= -width_weeks AND week_offset < width_weeks")
     )
 
-    def movement(years: int):
-        log_sales = F.when(F.col("years_away") == years, F.log("total_sales"))
-        return F.avg(after(log_sales)) - F.avg(before(log_sales))
 
-    return (
-        everywhere.select(columns)
-        .union(piloted.select(columns))
-        .groupBy("event_id", *SERIES)
-        .agg((movement(0) - F.coalesce(movement(-1), movement(1))).alias("effect"))
-        .where(not_null("effect"))
-        .withColumn("effect", clamp("effect", _MAX_EFFECT))
-    )
-
-
-def _weigh(effects: DataFrame, like_event: int) -> tuple[float, DataFrame]:
-    """The typical effect to expect, and each measurement's `surprise` within its event and its `weight`.
+def _surprises(effects: DataFrame, like_event: int) -> tuple[float, DataFrame]:
+    """The typical effect to expect, and how much better each series fared than others did, with a `weight`.
 
     An event's weight is its correlation with `like_event` over the series that both reached, less what
     chance would give. If `like_event` could not be measured, all events count alike.
@@ -133,12 +123,44 @@ def _weigh(effects: DataFrame, like_event: int) -> tuple[float, DataFrame]:
     else:
         spread = F.sqrt(F.regr_sxx("effect", "model_effect") * F.regr_syy("effect", "model_effect"))
         correlation = F.try_divide(F.regr_sxy("effect", "model_effect"), spread)
-        likeness = F.greatest(correlation - F.try_divide(F.lit(1), F.sqrt(F.count("model_effect"))), F.lit(0.0))
-        weight = F.when(F.col("event_id") == like_event, 1.0).otherwise(likeness)
-    per_event = (
+        by_chance = F.try_divide(F.lit(1), F.sqrt(F.count("model_effect")))
+        weight = F.when(F.col("event_id") == like_event, 1.0).otherwise(correlation - by_chance)
+    similar_events = materialize(
         effects.join(model, list(SERIES), "left")
         .groupBy("event_id")
         .agg(F.avg("effect").alias("event_effect"), weight.alias("weight"))
+        .where("weight > 0")
+    )
+    per_series = (
+        effects.join(similar_events, "event_id")
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("sum(weight * (effect - event_effect)) / sum(weight) AS surprise"),
+            F.expr("least(sum(weight), 1) AS weight"),
+        )
+    )
+    return typical, materialize(per_series)
+
+
+def _shrunken_means(surprises: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Each group's mean surprise as `<name>_effect`, shrunk by empirical Bayes, and its `<name>_evidence`.
+
+    Different series of a group share its true effect but not their noise. The average product of their
+    surprises, which follows from sums, is thus the variance of true effects, and the rest is noise.
+    """
+    moments = materialize(
+        surprises.groupBy(*by).agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(weight * surprise) AS total"),
+            F.expr("sum(weight * surprise * surprise) AS squares"),
+            F.expr("pow(sum(weight * surprise), 2) - sum(pow(weight * surprise, 2)) AS products"),
+            F.expr("pow(sum(weight), 2) - sum(pow(weight, 2)) AS product_weight"),
+        )
     )
-    surprise = F.col("effect") - F.col("event_effect")
-    return typical, effects.join(materialize(per_event), "event_id").withColumn("surprise", surprise)
+    (signal_share,) = moments.agg(
+        F.expr("try_divide(sum(products) * sum(weight), sum(product_weight) * sum(squares))")
+    ).first()
+    # With one series per group the two cannot be told apart, and each is taken to be half.
+    signal = 0.5 if signal_share is None else min(max(signal_share, 0.0), 1.0)
+    effect = F.col("total") * signal / (F.col("weight") * signal + (1 - signal))
+    return moments.select(*by, effect.alias(f"{name}_effect"), F.col("weight").alias(f"{name}_evidence"))

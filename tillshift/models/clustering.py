@@ -27,7 +27,8 @@ def response_profiles(clean: DataFrame, window: EventWindow) -> DataFrame:
         .groupBy("region")
         .agg(F.count("*").alias("weeks"), F.array(*profile).alias("profile"))
         .where(F.col("weeks") == 2 * window.weeks)
-        .select("region", "profile", (F.reduce("profile", F.lit(0.0), lambda a, b: a + b) / window.weeks).alias("profile_mean"))
+        .withColumn("profile_mean", F.reduce("profile", F.lit(0.0), lambda total, week: total + week) / window.weeks)
+        .drop("weeks")
     )
 
 
@@ -48,10 +49,9 @@ def cluster_regions(clean: DataFrame, window: EventWindow, clusters: int) -> Dat
         if moved <= SETTLED_SHARE * count:
             break
         grouping, centres = nearest, next_centres
-    distances = [F.when(F.col("cluster_id") == cluster, _squared_distance(centre)) for cluster, centre in centres.items()]
-    return profiles.withColumn("cluster_id", grouping).select(
-        "region", "profile_mean", "cluster_id", F.sqrt(F.coalesce(*distances, F.lit(None))).alias("centre_distance")
-    )
+    own = [F.when(F.col("cluster_id") == cluster, _squared_distance(centre)) for cluster, centre in centres.items()]
+    distance = F.sqrt(F.coalesce(*own, F.lit(None))).alias("centre_distance")
+    return profiles.withColumn("cluster_id", grouping).select("region", "profile_mean", "cluster_id", distance)
 
 
 def _equal_runs(position: Column, count: int, runs: int) -> Column:
@@ -87,4 +87,5 @@ def _nearest(centres: dict[int, list[float]]) -> Column:
 
 
 def _squared_distance(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow(profile[{week}] - {value!r}D, 2)" for week, value in enumerate(centre)))
+    values = ", ".join(f"{value!r}D" for value in centre)
+    return F.expr(f"reduce(zip_with(profile, array({values}), (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)")

@@ -26,6 +26,9 @@ _SHARE_PRIOR_ROWS = 20
 # Log sizes are counted in whole steps of this many per unit, so that their sums do not depend on order.
 _STEPS = 1000
 
+# One imagined row that is 20% off its mean keeps the variance above 0.
+_PRIOR_DEVIATION = 0.2 * _STEPS
+
 
 def score_families(clean: DataFrame, training_years: Sequence[int], scoring_year: int) -> DataFrame:
     """The rows of `scoring_year` with their `families_probability`, whatever their own segment.
@@ -75,20 +78,26 @@ def _market_sums(training: DataFrame) -> DataFrame:
 
 def _overall_fit(markets: DataFrame) -> tuple[float, float, float, float]:
     """The gap between the two kinds within a market, the variance within each, the midpoint and the share."""
-    families, couples = F.col("families"), F.col("couples")
-    family_sizes, couple_sizes = F.col("family_sizes"), F.col("couple_sizes")
-    count = families + couples
-    gap_within = F.try_divide(
-        F.sum((family_sizes * couples - couple_sizes * families) / count), F.sum(families * couples / count)
+    totals = (
+        markets.selectExpr(
+            "families",
+            "couples",
+            "family_sizes + couple_sizes AS sizes",
+            "(family_sizes * couples - couple_sizes * families) / (families + couples) AS weighted_gap",
+            "families * couples / (families + couples) AS gap_weight",
+            "squares - pow(family_sizes, 2) / greatest(families, 1) - pow(couple_sizes, 2) / greatest(couples, 1)",
+        )
+        .groupBy()
+        .sum()
+        .first()
     )
-    gap_between = F.try_divide(F.sum(family_sizes), F.sum(families)) - F.try_divide(F.sum(couple_sizes), F.sum(couples))
-    gap = F.coalesce(gap_within, gap_between, F.lit(0.0))
-    explained = F.zeroifnull(F.try_divide(family_sizes**2, families)) + F.zeroifnull(F.try_divide(couple_sizes**2, couples))
-    # One imagined row with a 20% deviation keeps the variance above 0.
-    variance = (F.zeroifnull(F.sum(F.col("squares") - explained)) + (0.2 * _STEPS) ** 2) / (F.zeroifnull(F.sum(count)) + 1)
-    midpoint = (F.sum(family_sizes + couple_sizes) - gap / 2 * F.sum(families - couples)) / F.sum(count)
-    share = (F.zeroifnull(F.sum(families)) + 1) / (F.zeroifnull(F.sum(count)) + 2)
-    return tuple(markets.agg(F.round(gap, 3), F.round(variance, 3), F.round(F.zeroifnull(midpoint), 3), share).first())
+    families, couples, sizes, weighted_gap, gap_weight, scatter = (total or 0.0 for total in totals)
+    count = families + couples
+    # Cutting off the last digits keeps the order of summing from showing in the scores.
+    gap = round(weighted_gap / gap_weight, 3) if gap_weight else 0.0
+    variance = round((scatter + _PRIOR_DEVIATION**2) / (count + 1), 3)
+    midpoint = (sizes - (families - couples) * gap / 2) / max(count, 1)
+    return gap, variance, midpoint, (families + 1) / (count + 2)
 
 
 def _local_fit(level: str, gap: float, broader_midpoint: Column, broader_share: Column) -> list[Column]:

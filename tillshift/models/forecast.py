@@ -8,7 +8,7 @@ are medians, so that a spike or an outage does not carry into the forecast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import clamp
@@ -86,11 +86,11 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
         (100 * F.sum(F.abs(F.col(f"{name}_sales") - actual)) / F.sum(actual)).alias(f"{name}_percent_miss")
         for name in ("predicted", "baseline")
     ]
-    gap = 100 * (F.try_divide(F.sum(actual), F.sum("predicted_sales")) - 1)
+    gap = (100 * (F.try_divide(F.sum(actual), F.sum("predicted_sales")) - 1)).alias("percent_gap")
     return (
         forecast.where(actual > 0)
         .groupBy("year", "week_number")
-        .agg(F.count("*").alias("region_count"), *sums("actual_sales", "predicted_sales"), gap.alias("percent_gap"), *misses)
+        .agg(F.count("*").alias("region_count"), *sums("actual_sales", "predicted_sales"), gap, *misses)
     )
 
 
@@ -122,7 +122,7 @@ def _weeks_with_history(observed: DataFrame, window: EventWindow, years: Sequenc
     )
 
 
-def _median(sorted_values: str):
+def _median(sorted_values: str) -> Column:
     """The median of a sorted array, or null if it is empty."""
     size = F.size(sorted_values)
     return (F.get(sorted_values, F.shiftright(size - 1, 1)) + F.get(sorted_values, F.shiftright(size, 1))) / 2

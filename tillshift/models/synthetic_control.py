@@ -4,17 +4,19 @@ This is the synthetic control method (Abadie, Diamond and Hainmueller, 2010) in
 level per pilot. Weighing every region for every pilot would take all pairs of them. Instead regions are
 pooled into a fixed number of cohorts that peak in the same part of the year and grow alike, and a
 pilot learns weights over the cohorts. Every region outside the rollout counts in exactly one of them.
+
+A pilot may be more seasonal than any cohort's average. A ridge correction (Ben-Michael, Feller and
+Rothstein, 2021) therefore lets the blend reach a little beyond the cohorts where the history asks for it.
 """
 
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import clamp
-from tillshift.functions.dates import week_start
 from tillshift.operators.events import enrolled_regions, started_pilots, weeks_around
 from tillshift.operators.series import weekly_totals
 from tillshift.sources.scratch import materialize
@@ -37,7 +39,9 @@ _MAX_PULL = 1.0
 
 # Weeks that miss by more than this, in logarithms, count for less in the fit (Huber's loss).
 _USUAL_MISS = 0.1
-_RIDGE = 0.01
+
+# The higher this is, the closer the blend stays to a weighted average of the cohorts.
+_RIDGE = 0.1
 _SOLVER_STEPS = 100
 
 _FIT_SCHEMA = (
@@ -55,7 +59,7 @@ def synthetic_control(
     `sales_effect` and `percent_effect`. They are null for pilots with too little to learn from.
     """
     weekly = _regions_in_cohorts(clean)
-    pilots = started_pilots(events, rollouts).withColumn("start_week", week_start("start_date"))
+    pilots = started_pilots(events, rollouts)
     block_counts = pilots.groupBy("event_id").agg(F.ceil(F.count("*") / block_pilots).alias("blocks"))
     pilots = materialize(
         pilots.join(block_counts, "event_id").withColumn("block", F.pmod(F.xxhash64("region"), "blocks"))
@@ -67,12 +71,10 @@ def synthetic_control(
         .where(week_offset.between(-HISTORY_WEEKS, F.col("width_weeks") - 1))
         .select(*_PILOT, "block", "day", week_offset.alias("week_offset"), "total_sales")
     )
-    starts = pilots.select("event_id", "block", "start_week", F.greatest("width_weeks", F.lit(HISTORY_WEEKS)).alias("width_weeks"))
-    block_weeks = weeks_around(starts.distinct(), "start_week").select("event_id", "block", F.unix_date("week_start").alias("day"))
-    cohort_weeks = _cohort_series(weekly, block_weeks.distinct(), enrolled_regions(rollouts))
+    cohort_weeks = _cohort_series(weekly, pilots, enrolled_regions(rollouts))
     fits = (
         pilot_weeks.groupBy("event_id", "block")
-        .cogroup(cohort_weeks.groupBy("event", "for_block"))
+        .cogroup(cohort_weeks.groupBy("for_event", "for_block"))
         .applyInPandas(_fit_block, _FIT_SCHEMA)
     )
     effect = F.col("sales_after") - F.col("synthetic_sales")
@@ -106,19 +108,31 @@ def _regions_in_cohorts(clean: DataFrame) -> DataFrame:
     return materialize(weekly.join(common, "day").withColumns(classed).drop("common"))
 
 
-def _cohort_series(weekly: DataFrame, blocks: DataFrame, enrolled: DataFrame) -> DataFrame:
-    """For each block of pilots, the cohorts' mean weeks without the regions enrolled in its event."""
-    sums = [F.sum("relative").alias("total"), F.count("*").alias("regions")]
-    overall = weekly.groupBy("cohort", "day").agg(*sums)
-    inside = weekly.join(enrolled, "region").groupBy("event_id", "cohort", "day").agg(*sums)
-    inside = inside.withColumnsRenamed({"total": "enrolled_total", "regions": "enrolled_regions"})
-    donors = F.col("regions") - F.zeroifnull("enrolled_regions")
-    mean = (F.col("total") - F.zeroifnull("enrolled_total")) / donors
+def _cohort_series(weekly: DataFrame, pilots: DataFrame, enrolled: DataFrame) -> DataFrame:
+    """For each block of pilots, the cohorts' weekly means without the regions enrolled in its event.
+
+    They are the sums over all regions less those over the enrolled ones.
+    """
+
+    def total_and_regions(name: str) -> tuple[Column, Column]:
+        return F.sum("relative").alias(f"{name}_total"), F.count("*").alias(f"{name}_regions")
+
+    keys = ["event_id", "cohort", "day"]
+    overall = weekly.groupBy("cohort", "day").agg(*total_and_regions("all"))
+    inside = weekly.join(enrolled, "region").groupBy(*keys).agg(*total_and_regions("enrolled"))
+
+    reach = F.greatest("width_weeks", F.lit(HISTORY_WEEKS)).alias("width_weeks")
+    starts = pilots.select("event_id", "block", "start_week", reach).distinct()
+    days = weeks_around(starts, "start_week").select("event_id", "block", F.unix_date("week_start").alias("day"))
+
+    donors = F.col("all_regions") - F.zeroifnull("enrolled_regions")
     return (
-        blocks.join(overall, "day")
-        .join(inside, ["event_id", "cohort", "day"], "left")
+        days.distinct()
+        .join(overall, "day")
+        .join(inside, keys, "left")
         .where(donors > 0)
-        .select(F.col("event_id").alias("event"), F.col("block").alias("for_block"), "cohort", "day", mean.alias("relative"))
+        .withColumn("relative", (F.col("all_total") - F.zeroifnull("enrolled_total")) / donors)
+        .selectExpr("event_id AS for_event", "block AS for_block", "cohort", "day", "relative")
     )
 
 
@@ -161,22 +175,27 @@ def _fit_block(pilot_weeks: pd.DataFrame, cohort_weeks: pd.DataFrame) -> pd.Data
 
 
 def _blend(target: np.ndarray, donors: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pilot's weights, at least 0 and summing to 1, and the path that they give it.
-
-    This is weighted least squares over the weeks with `trust` above 0, by accelerated projected gradient.
-    """
-    count = donors.shape[1]
+    """Each pilot's weights and the path that they give it, by least squares over weeks weighted by `trust`."""
     total = trust.sum(axis=1, keepdims=True)
     target_mean, donor_means = (trust * target).sum(axis=1, keepdims=True) / total, trust @ donors / total
     products = np.tensordot(trust, donors[:, :, None] * donors[:, None, :], axes=1)
-    gram = products - (total * donor_means)[:, :, None] * donor_means[:, None, :] + _RIDGE * np.eye(count)
+    gram = products - (total * donor_means)[:, :, None] * donor_means[:, None, :]
     pull = (trust * (target - target_mean)) @ donors
-    pace = 1 / np.linalg.norm(gram, axis=(1, 2))[:, None]
-    weights = ahead = np.full(pull.shape, 1 / count)
+
+    weights = _convex_weights(gram, pull)
+    unmatched = pull - np.einsum("pij,pj->pi", gram, weights)
+    weights += np.linalg.solve(gram + _RIDGE * np.eye(donors.shape[1]), unmatched[:, :, None])[:, :, 0]
+    return weights, target_mean + weights @ donors.T - (weights * donor_means).sum(axis=1, keepdims=True)
+
+
+def _convex_weights(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """The best weights that are at least 0 and sum to 1, by accelerated projected gradient."""
+    pace = 1 / (np.linalg.norm(gram, axis=(1, 2))[:, None] + _RIDGE)
+    weights = ahead = np.full(pull.shape, 1 / pull.shape[1])
     for step in range(_SOLVER_STEPS):
-        moved = _onto_simplex(ahead - pace * (np.einsum("pij,pj->pi", gram, ahead) - pull))
+        moved = _onto_simplex(ahead + pace * (pull - np.einsum("pij,pj->pi", gram, ahead)))
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights, target_mean + weights @ donors.T - (weights * donor_means).sum(axis=1, keepdims=True)
+    return weights
 
 
 def _onto_simplex(points: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import percent, whole_ratio
@@ -81,7 +81,7 @@ def platform_moves(checkouts: DataFrame, window: EventWindow) -> DataFrame:
         )
     )
 
-    def main_platform(period: str):
+    def main_platform(period: str) -> Column:
         purchases = F.col(f"purchases_{period}")
         favourite = F.min(F.when(purchases > 0, F.struct(-purchases, "platform")))
         return favourite["platform"].alias(f"platform_{period}")

@@ -58,7 +58,7 @@ def before_after(
 def before_after_grid(clean: DataFrame, event_date: date, widths: Sequence[int], years: Sequence[int]) -> DataFrame:
     """The overall comparison for every width in every year, also for years without sales."""
 
-    def cell(weeks: int, year: int):
+    def cell(weeks: int, year: int) -> Column:
         inside = (F.col("year") == year) & F.col("week_offset").between(-weeks, weeks - 1)
         sales = F.when(inside, F.col("sales"))
         return F.struct(
@@ -90,13 +90,13 @@ def year_over_year(
     in_year = {year: F.col("year") == year for year in (window.year, *sorted(baselines, reverse=True))}
     if pool_all_years:
         in_year[window.year] = F.lit(True)
-    sums = {f"sales_{year}": F.sum(F.when(matches, F.col("sales"))) for year, matches in in_year.items()}
+    yearly = [F.sum(F.when(matches, F.col("sales"))).alias(f"sales_{year}") for year, matches in in_year.items()]
     in_every_year = F.least(*(F.bool_or(matches) for matches in in_year.values()))
     totals = (
         rows.where(not_null(*by))
         .withColumn("period", period_name())
         .groupBy("period", *by)
-        .agg(*(total.alias(name) for name, total in sums.items()), in_every_year.alias("in_every_year"))
+        .agg(*yearly, in_every_year.alias("in_every_year"))
     )
     changes = {
         f"percent_change_since_{year}": percent_change(f"sales_{year}", f"sales_{window.year}")
@@ -117,7 +117,7 @@ def event_study(clean: DataFrame, window: EventWindow, by: Sequence[str], contro
     )
     group = Window.partitionBy(*by)
 
-    def index(sales: str):
+    def index(sales: str) -> Column:
         return percent(wide(sales) * window.weeks, F.sum(before(wide(sales))).over(group))
 
     return weekly.withColumns({"event_index": index("event_sales"), "control_index": index("control_sales")})

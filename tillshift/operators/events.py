@@ -5,8 +5,9 @@ No join here compares date ranges, and no pilot is paired with each of its contr
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import percent_change, whole_ratio, wide
@@ -27,7 +28,7 @@ def weeks_around(periods: DataFrame, start: str) -> DataFrame:
     """
     monday, width = week_start(start), F.col("width_weeks")
 
-    def offset_of(day):
+    def offset_of(day: date) -> Column:
         return F.floor(F.datediff(F.lit(day), monday) / 7)
 
     first, last = F.greatest(-width, offset_of(FIRST_DATE)), F.least(width - 1, offset_of(LAST_DATE))
@@ -52,11 +53,12 @@ def impact_of_events(clean: DataFrame, events: DataFrame, by: Sequence[str]) ->
 
 
 def started_pilots(events: DataFrame, rollouts: DataFrame) -> DataFrame:
-    """Each region's earliest `start_date` for an event that has a usable `width_weeks`."""
+    """Each region's earliest `start_date` and its `start_week`, for events with a usable `width_weeks`."""
     starts = (
         rollouts.where(not_null("region", "start_date"))
         .groupBy("event_id", "region")
         .agg(F.min("start_date").alias("start_date"))
+        .withColumn("start_week", week_start("start_date"))
     )
     return starts.join(events.where("width_weeks >= 1").select("event_id", "width_weeks"), "event_id")
 
@@ -69,7 +71,7 @@ def enrolled_regions(rollouts: DataFrame) -> DataFrame:
 def pilots_against_controls(clean: DataFrame, events: DataFrame, rollouts: DataFrame) -> DataFrame:
     """Each pilot's change around its own start, beside that of all regions outside the event's rollout."""
     weekly = materialize(weekly_totals(clean.where(not_null("sales")), ["region"]))
-    pilots = materialize(started_pilots(events, rollouts).withColumn("start_week", week_start("start_date")))
+    pilots = materialize(started_pilots(events, rollouts))
     own = (
         pilots.join(weekly, "region")
         .withColumn("week_offset", F.datediff("week_start", "start_week") / 7)
@@ -119,7 +121,7 @@ def pooled_pilot_effects(compared: DataFrame) -> DataFrame:
 def _control_totals(weekly: DataFrame, pilots: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Control sales per event and start week: those of all regions less those of the enrolled ones."""
 
-    def sales_and_regions(name: str):
+    def sales_and_regions(name: str) -> tuple[Column, Column]:
         return F.sum(wide("total_sales")).alias(f"{name}_sales"), F.count("*").alias(f"{name}_regions")
 
     overall = weekly.groupBy("week_start").agg(*sales_and_regions("all"))

@@ -48,8 +48,12 @@ def rule_report(raw: DataFrame, expectations: Expectations) -> DataFrame:
     patterns = with_calendar(raw).withColumns(rules).groupBy(*rules).agg(F.count("*").alias("rows"), *sums("sales"))
 
     def finding(rule: str) -> Column:
-        figures = (F.expr(f"coalesce(sum({name}) FILTER (WHERE {rule}), 0) AS bad_{name}") for name in ("rows", "sales"))
-        return F.struct(F.lit(rule).alias("rule_name"), F.lit(rule in FATAL_RULES).alias("is_fatal"), *figures)
+        return F.struct(
+            F.lit(rule).alias("rule_name"),
+            F.lit(rule in FATAL_RULES).alias("is_fatal"),
+            F.zeroifnull(F.sum(F.when(F.col(rule), F.col("rows")))).alias("bad_rows"),
+            F.zeroifnull(F.sum(F.when(F.col(rule), F.col("sales")))).alias("bad_sales"),
+        )
 
     return patterns.agg(F.array(*map(finding, rules)).alias("findings")).select(F.inline("findings"))
 

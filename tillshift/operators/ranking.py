@@ -42,9 +42,8 @@ def running_totals(
     )
 
     in_band = Window.partitionBy(*within, "band").orderBy(direction(value))
-    return join_matching_nulls(banded, carried, [*within, "band"]).withColumns(
-        {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(in_band) for name in measures}
-    ).drop("band")
+    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(in_band) for name in measures}
+    return join_matching_nulls(banded, carried, [*within, "band"]).withColumns(running).drop("band")
 
 
 def with_rank(rows: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:

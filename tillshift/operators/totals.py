@@ -91,5 +91,5 @@ def sales_cube(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         F.sum("sales").alias("total_sales"),
         F.sum("transactions").alias("total_transactions"),
     )
-    size = ratio("total_sales", "total_transactions").cast("double")
-    return cube.select("rolled_up", *dimensions, "total_sales", "total_transactions", size.alias("avg_transaction_size"))
+    size = ratio("total_sales", "total_transactions").cast("double").alias("avg_transaction_size")
+    return cube.select("rolled_up", *dimensions, "total_sales", "total_transactions", size)

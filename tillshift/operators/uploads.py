@@ -46,8 +46,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     judged = with_calendar(split.withColumns(fields)).withColumn("status", status)
     values = {name: F.col(name) for name in ("week_date", "week_number", "month_number", "year", *SERIES)}
     values.update({name: F.col(name).cast("bigint") for name in _FIGURES})
-    is_ok = F.col("status") == OK
-    return judged.select(*lines.columns, "status", *(F.when(is_ok, value).alias(name) for name, value in values.items()))
+    if_ok = [F.when(F.col("status") == OK, value).alias(name) for name, value in values.items()]
+    return judged.select(*lines.columns, "status", *if_ok)
 
 
 def file_summary(parsed: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ from tillshift.plans.loading import queries as loading
 from tillshift.plans.lookups import extracts, fields, summaries
 from tillshift.plans.streams import queries as streams
 
-_MODULES = (analysis, loading, exploration, impact, diagnostics, customers, estimates, streams, fields, extracts, summaries)
+_TOPICS = (analysis, loading, exploration, impact, diagnostics, customers, estimates, streams)
+_LOOKUPS = (fields, extracts, summaries)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in _MODULES
+    for module in (*_TOPICS, *_LOOKUPS)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

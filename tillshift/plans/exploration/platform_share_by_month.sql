@@ -1,5 +1,6 @@
 WITH parts AS (
-    SELECT year, month_number, platform, sum(sales) AS part, sum(sum(sales)) OVER (PARTITION BY year, month_number) AS whole
+    SELECT year, month_number, platform, sum(sales) AS part,
+        sum(sum(sales)) OVER (PARTITION BY year, month_number) AS whole
     FROM clean_weekly_sales
     WHERE week_date IS NOT NULL
     GROUP BY year, month_number, platform
