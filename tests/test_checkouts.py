@@ -47,8 +47,9 @@ def test_stored_sketches_count_customers_over_any_range_of_weeks(spark, warehous
     rows += [checkout(50_000, AFTER, 1, region="SMALL")] * 2 + [checkout(50_001, TOO_LATE, 1, region="LATE")]
     deliver(tmp_path, CHECKOUTS, rows)
 
-    counts = {region: rest for region, *rest in approx_customers_before_after(spark, str(tmp_path), warehouse).collect()}
+    estimates = approx_customers_before_after(spark, str(tmp_path), warehouse)
 
+    counts = {region: rest for region, *rest in estimates.collect()}
     assert counts == {"NORTH": pytest.approx([40_000, 20_000, 50_000], rel=0.03), "SMALL": [0, 1, 1]}
     sketches = warehouse.table(CUSTOMER_SKETCHES).read()
     assert sketches.where("length(sketch) > 33000").isEmpty()

@@ -13,7 +13,7 @@ from tillshift.business import EXPECTATIONS
 from tillshift.jobs.rebuild import ACCEPTED, QUARANTINED, rebuild_clean_table, validate
 from tillshift.jobs.tables import clean_table
 from tillshift.operators.cleansing import UnreadableDateError, with_calendar
-from tillshift.sources.inputs import SchemaError
+from tillshift.sources.inputs import SchemaError, stream_input
 from tillshift.sources.schemas import CLEAN_COLUMNS, WEEKLY_SALES
 
 
@@ -71,7 +71,8 @@ def test_segment_codes(spark):
 
 
 def test_sales_per_transaction(spark):
-    sizes = {(201, 200): "1.01", (-201, 200): "-1.01", (1, 8): "0.13", (10**18, 1): "1E18", (10, 0): None, (None, 1): None}
+    sizes = {(201, 200): "1.01", (-201, 200): "-1.01", (1, 8): "0.13", (10**18, 1): "1E18"}
+    sizes |= {(10, 0): None, (None, 1): None}
     rows = cleaned(spark, [sale(25, sales, transactions=count) for sales, count in sizes])
     assert_rows(rows.select("avg_transactions"), [(size and Decimal(size),) for size in sizes.values()])
 
@@ -93,11 +94,12 @@ def test_strict_rebuild_refuses_unreadable_dates_and_keeps_the_old_table(spark,
     assert_rows(clean_table(warehouse).read().select("sales"), [(1,), (2,)])
 
 
-def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_input, stream_input])
+def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, read):
     raw = frame(spark, WEEKLY_SALES, [sale(25, 1)]).drop("segment").withColumn("sales", F.col("sales") / 2)
     raw.write.parquet(str(tmp_path / "weekly_sales.parquet"))
     with pytest.raises(SchemaError, match="segment should be string but is missing; sales should be bigint"):
-        read_input(spark, str(tmp_path), WEEKLY_SALES)
+        read(spark, str(tmp_path), WEEKLY_SALES)
 
 
 def test_validation_quarantines_only_fatal_rows_with_their_rules(spark, warehouse):

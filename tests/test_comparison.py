@@ -94,7 +94,8 @@ def test_impossible_widths_are_refused(weeks):
 
 def test_each_event_has_its_own_width_and_platform(spark):
     rows = weeks_of({23: 1, 24: 2, 25: 4, 26: 8}) + weeks_of({24: 100, 25: 50}, platform="Shopify")
-    events = [(1, "all", date(2020, 6, 21), 2, None), (2, "web", CHANGE_DATE, 1, "Shopify"), (3, "undated", None, 2, None)]
+    events = [(1, "all", date(2020, 6, 21), 2, None), (2, "web", CHANGE_DATE, 1, "Shopify")]
+    events.append((3, "undated", None, 2, None))
     compared = impact_of_events(cleaned(spark, rows), frame(spark, BUSINESS_EVENTS, events), ["region"])
     assert_rows(compared, [(1, "NORTH", 103, 62, -39.81), (2, "NORTH", 100, 50, -50.0)])
 

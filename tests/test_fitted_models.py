@@ -58,11 +58,9 @@ def test_regression_agrees_with_least_squares_on_the_full_design(spark):
         seen = [(year, week) for year in YEARS for week in range(13, 37) if week in (20, 30) or random.random() < 0.6]
         sales = random.integers(1, 1000, len(seen))
         rows += [sale(monday(week, year), int(value), region) for (year, week), value in zip(seen, sales)]
-        design = [
-            [year == 2020 and week >= 25, *(year == other for other in YEARS), *(week == other for other in range(13, 37))]
-            for year, week in seen
-        ]
-        effect = np.linalg.lstsq(np.array(design, dtype=float), np.log(sales))[0][0]
+        years, weeks = np.transpose(seen)
+        design = np.c_[(years == 2020) & (weeks >= 25), years[:, None] == YEARS, weeks[:, None] == range(13, 37)]
+        effect = np.linalg.lstsq(design.astype(float), np.log(sales))[0][0]
         expected[region] = pytest.approx([len(seen), np.exp(effect)], 1e-9)
     rows += [sale(monday(week, year), 5, "UNDETERMINED") for year in YEARS for week in (20, year - 1990)]
     fitted = event_effect(cleaned(spark, rows + UNUSABLE), TWELVE_WEEKS, ["region"], CONTROL_YEARS)

@@ -82,9 +82,10 @@ def test_a_running_stream_drops_copies_that_come_in_later_batches(spark, warehou
     paid_at = datetime(2020, 6, 15)
     on_time = checkout(1, paid_at, 100, sent_at=datetime(2020, 6, 24, 23, 59, 59, 999_999))
     late = checkout(2, paid_at, None, sent_at=datetime(2020, 6, 25))
+    (tmp_path / "checkouts.parquet").mkdir()
+    one_file_at_a_time = stream_input(spark, str(tmp_path), CHECKOUTS, batch_bytes=1)
     for rows in ([on_time, on_time], [late, on_time], [late]):
         deliver(tmp_path, CHECKOUTS, rows)
-    one_file_at_a_time = stream_input(spark, str(tmp_path), CHECKOUTS, batch_bytes=1)
     query = start_weekly_checkout_totals(one_file_at_a_time, warehouse, every="10 milliseconds")
     query.processAllAvailable()
     query.stop()

@@ -84,6 +84,15 @@ def test_the_catalog_follows_each_version(spark, tmp_path, partition_by):
     assert table.read().dtypes == [("year", "int"), ("value", "int")]
 
 
+def test_a_managed_table_of_the_same_name_is_replaced_but_keeps_its_rows(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE occupied")
+    rows_of(spark, (2019, 1)).write.saveAsTable("occupied.t")
+    Warehouse(spark, str(tmp_path), "occupied").table("t").replace(rows_of(spark, (2020, 2)))
+    (earlier,) = {table.name for table in spark.catalog.listTables("occupied")} - {"t"}
+    assert_rows(spark.table("occupied.t"), [(2020, 2)])
+    assert_rows(spark.table(f"occupied.{earlier}"), [(2019, 1)])
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "a`b"])
 def test_names_cannot_reach_outside_the_warehouse(warehouse, name):
     with pytest.raises(ValueError, match="must be a letter"):

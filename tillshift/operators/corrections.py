@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import percent_change
-from tillshift.functions.columns import not_null
+from tillshift.functions.columns import not_null, sums
 from tillshift.functions.segments import clean_segment
 from tillshift.operators.cleansing import clean_dated_sales, with_calendar
 from tillshift.operators.joins import join_matching_nulls
@@ -60,22 +60,27 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 def apply_corrections(clean: DataFrame, latest: DataFrame) -> DataFrame:
     """Remove every row of a corrected key, and add one row, with its `change_id`, per upsert."""
     untouched = join_matching_nulls(clean, latest.select(*WEEKLY_KEY), WEEKLY_KEY, "left_anti")
-    return untouched.unionByName(_upserted_rows(latest), allowMissingColumns=True)
+    upserted = clean_dated_sales(latest.where("NOT is_deleted"), "change_id")
+    return untouched.unionByName(upserted, allowMissingColumns=True)
 
 
 def restated_impact(clean: DataFrame, latest: DataFrame, window: EventWindow, by: Sequence[str]) -> DataFrame:
-    """Each group's change as reported and as it is after the corrections, from one scan of the sales."""
-    corrected_keys = window.rows(latest).select(*WEEKLY_KEY, F.lit(True).alias("is_corrected"))
-    reported = join_matching_nulls(window.rows(clean), corrected_keys, WEEKLY_KEY, "left").select(
-        *by,
-        "week_offset",
-        F.col("sales").alias("reported"),
-        F.when(F.isnull("is_corrected"), F.col("sales")).alias("restated"),
+    """Each group's change as reported and as it is after the corrections. `by` is part of the weekly key.
+
+    Reported rows and corrections meet in one aggregate per weekly key, so a much repeated key is summed
+    before the shuffle and the restated table is never built.
+    """
+    reported = window.rows(clean).selectExpr(*WEEKLY_KEY, "week_offset", "sales AS reported", "true AS has_row")
+    corrections = window.rows(latest).selectExpr(
+        *WEEKLY_KEY, "week_offset", "sales AS corrected", "NOT is_deleted AS has_row", "true AS is_corrected"
     )
-    upserted = window.rows(_upserted_rows(latest)).select(*by, "week_offset", F.col("sales").alias("restated"))
+    restated = F.when(F.bool_or("is_corrected"), F.sum("corrected")).otherwise(F.sum("reported"))
     totals = (
-        reported.unionByName(upserted, allowMissingColumns=True)
+        reported.unionByName(corrections, allowMissingColumns=True)
         .where(not_null(*by))
+        .groupBy(*WEEKLY_KEY, "week_offset")
+        .agg(*sums("reported"), restated.alias("restated"), F.bool_or("has_row").alias("has_row"))
+        .where("has_row")
         .groupBy(*by)
         .agg(*period_sums("reported"), *period_sums("restated"))
     )
@@ -90,7 +95,3 @@ def restated_impact(clean: DataFrame, latest: DataFrame, window: EventWindow, by
 def _is_usable() -> Column:
     is_known = F.coalesce(F.col("change_type").isin(UPSERT, DELETE), F.lit(False))
     return F.isnotnull("week_date") & is_known
-
-
-def _upserted_rows(latest: DataFrame) -> DataFrame:
-    return clean_dated_sales(latest.where("NOT is_deleted"), "change_id")

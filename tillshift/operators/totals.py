@@ -44,9 +44,10 @@ def top_contributors(rows: DataFrame, by: Sequence[str], among: Column, count: i
 
     A group whose sales are all null comes first, as its total could be anything. Ties go by the keys.
     """
-    all_sales = rows.agg(F.sum("sales")).scalar()
-    leaders = totals(rows.where(among), by).orderBy(F.desc_nulls_first("total_sales"), *by).limit(count)
-    return leaders.withColumn("all_sales", all_sales).select(
+    groups = totals(rows.withColumn("competes", F.coalesce(among, F.lit(False))), ["competes", *by])
+    # Filtering after the limit lets the leaders and the overall total share one scan.
+    leaders = groups.orderBy(F.desc("competes"), F.desc_nulls_first("total_sales"), *by).limit(count).where("competes")
+    return leaders.withColumn("all_sales", groups.agg(F.sum(wide("total_sales"))).scalar()).select(
         *by, "total_sales", percent("total_sales", "all_sales").alias("percent_of_sales")
     )
 

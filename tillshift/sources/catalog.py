@@ -3,6 +3,7 @@
 import posixpath
 from collections.abc import Mapping, Sequence
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -42,10 +43,18 @@ def register_table(
         entries = (f"PARTITION ({_values(key)}) LOCATION {_quoted(path)}" for key, path in folders.items())
         statements.append(f"ALTER TABLE {table} ADD {' '.join(entries)}")
     with _REGISTERING:
+        _set_managed_table_aside(spark, namespace, name)
         for statement in statements:
             spark.sql(statement)
 
 
+def _set_managed_table_aside(spark: SparkSession, namespace: str, name: str) -> None:
+    """Dropping a managed table would delete files that someone else wrote, so it is renamed and kept."""
+    table = f"`{namespace}`.`{name}`"
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        spark.sql(f"ALTER TABLE {table} RENAME TO `{namespace}`.`{name}_replaced_{uuid4().hex[:8]}`")
+
+
 def _values(partition: str) -> str:
     steps = (step.split("=") for step in partition.split("/"))
     return ", ".join(f"{key} = {'NULL' if value == NULL_PARTITION else _quoted(value)}" for key, value in steps)

@@ -4,6 +4,7 @@ A data folder holds each table either as `<name>.parquet` (one file or a folder
 stored table, so the output of one job can be the input of the next.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +50,16 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The Parquet files of a table as a stream, including those that arrive later."""
+    """The Parquet files of a table as a stream, including those that arrive later.
+
+    If any are there already, their columns are checked as in `read_input`.
+    """
     parquet = _parquet(spark, folder, name)
+    try:
+        conform(spark.read.parquet(str(parquet)), name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # A file stream takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
     path = Location.of(spark, folder) / f"{{{name}.parquet}}" if parquet.is_file() else parquet
     # By default Spark skips a new file whose timestamp is a week older than the newest one it has seen.
