@@ -64,6 +64,19 @@ def test_the_command_line_lists_every_query(capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_command_line_compares_around_any_date(spark, data_dir, tmp_path):
+    output = str(tmp_path / "compared")
+    question = "--date 2020-06-17 --weeks 1 --years 2018 2019 --by year".split()
+    main(["compare", str(data_dir), *question, "--output", output, "--format", "csv"])
+    expected = [("2018", "2018", "1000", "-1018", "-50.45"), ("2019", "2019", "1000", "-1019", "-50.47")]
+    assert_rows(spark.read.csv(output, header=True), expected)
+
+
+def test_the_command_line_refuses_an_option_that_a_query_would_ignore(data_dir):
+    with pytest.raises(SystemExit, match="takes no --every"):
+        main(["run", "impact_by_region", str(data_dir), "--every", "1 minute"])
+
+
 def test_the_command_line_redoes_outputs_only_when_told_to(data_dir, warehouse, capsys):
     command = ["analyse", str(data_dir), "--warehouse", warehouse.folder, "--section", "cleansing"]
     for arguments, version in ((command, 1), (command, 1), ([*command, "--afresh"], 2)):

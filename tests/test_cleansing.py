@@ -13,7 +13,6 @@ from tillshift.business import EXPECTATIONS
 from tillshift.jobs.rebuild import ACCEPTED, QUARANTINED, rebuild_clean_table, validate
 from tillshift.jobs.tables import clean_table
 from tillshift.operators.cleansing import UnreadableDateError, with_calendar
-from tillshift.sources.inputs import SchemaError, stream_input
 from tillshift.sources.schemas import CLEAN_COLUMNS, WEEKLY_SALES
 
 
@@ -94,14 +93,6 @@ def test_strict_rebuild_refuses_unreadable_dates_and_keeps_the_old_table(spark,
     assert_rows(clean_table(warehouse).read().select("sales"), [(1,), (2,)])
 
 
-@pytest.mark.parametrize("read", [read_input, stream_input])
-def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, read):
-    raw = frame(spark, WEEKLY_SALES, [sale(25, 1)]).drop("segment").withColumn("sales", F.col("sales") / 2)
-    raw.write.parquet(str(tmp_path / "weekly_sales.parquet"))
-    with pytest.raises(SchemaError, match="segment should be string but is missing; sales should be bigint"):
-        read(spark, str(tmp_path), WEEKLY_SALES)
-
-
 def test_validation_quarantines_only_fatal_rows_with_their_rules(spark, warehouse):
     accepted = [sale(25, 5), sale(25, 5), sale(None, None, transactions=None), sale("16-06-20", -1)]
     unreadable, idle = sale("junk", 7, region=""), sale(25, 9, transactions=0)

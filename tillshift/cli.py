@@ -1,115 +1,154 @@
-"""The command line: run the analysis, a single query or a load against a data folder."""
+"""The command line: run the analysis, a single query, a comparison or a load against a data folder."""
 
-import argparse
 import inspect
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillshift.jobs.upload_folder import read_upload_folder
 from tillshift.jobs.uploads import apply_uploads, load_lines
+from tillshift.operators.comparison import before_after
+from tillshift.operators.periods import EventWindow
 from tillshift.plans.analysis.queries import SECTIONS, run_full_analysis
-from tillshift.plans.directory import QUERIES, stores_tables
+from tillshift.plans.directory import QUERIES
+from tillshift.plans.impact.queries import DIMENSIONS
+from tillshift.plans.inputs import clean_sales
 from tillshift.plans.loading.queries import clean_weekly_sales
 from tillshift.session import build_session
+from tillshift.sources.inputs import CSV_OPTIONS, FILE_FORMATS
 from tillshift.sources.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the arguments and run the command that they name."""
+    """Run the command that the arguments name, and print or write its rows."""
     options = _parser().parse_args(arguments)
-    options.command(options)
+    rows = options.command(options)
+    if rows is None:
+        return
+    if options.output:
+        rows.write.save(options.output, options.format, **(CSV_OPTIONS if options.format == "csv" else {}))
+    else:
+        rows.show(options.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillshift", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillshift", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command, needs_warehouse: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        added.add_argument("--warehouse", required=needs_warehouse, help="the folder of stored tables")
-        added.add_argument("--namespace", help="also show stored tables in the catalog, under this name")
-        added.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-        added.add_argument("--show", type=int, default=25, metavar="ROWS", help="how many rows to print")
         return added
 
-    commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
+    data, stored, result = _data_arguments(), _warehouse_arguments(required=True), _result_arguments()
+    add("list", _list)
 
-    analyse = add("analyse", _analyse)
-    analyse.add_argument("data", help="the folder of input tables")
+    analyse = add("analyse", _analyse, data, stored, result)
     analyse.add_argument("--section", action="append", choices=SECTIONS, help="run only this; may be repeated")
     analyse.add_argument("--afresh", action="store_true", help="also redo outputs that are up to date")
 
-    clean = add("clean", _clean)
-    clean.add_argument("data", help="the folder of input tables")
+    clean = add("clean", _clean, data, stored, result)
     clean.add_argument("--strict", action="store_true", help="fail on an unreadable date")
 
-    run = add("run", _run, needs_warehouse=False)
+    run = add("run", _run, _warehouse_arguments(required=False), result)
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name from 'tillshift list'")
     run.add_argument("data", help="the folder of input tables, or a warehouse")
-    run.add_argument("--output", help="a new folder to write the whole result to")
-    run.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
+    run.add_argument("--every", help="keep a stream running, with a batch at this interval, such as '10 minutes'")
 
-    uploads = add("load-uploads", _load_uploads)
+    compare = add("compare", _compare, data, result)
+    compare.add_argument("--date", required=True, type=date.fromisoformat, help="the event's first day")
+    compare.add_argument("--weeks", required=True, type=int, help="how many weeks to take on each side")
+    compare.add_argument("--by", nargs="+", default=[], choices=("year", *DIMENSIONS), help="group by these")
+    compare.add_argument("--years", nargs="+", type=int, help="take the same weeks of these years instead")
+    compare.add_argument("--measure", default="sales", choices=("sales", "transactions"))
+
+    uploads = add("load-uploads", _load_uploads, stored, result)
     uploads.add_argument("folder", help="the folder of uploaded CSV files")
     uploads.add_argument("--apply", action="store_true", help="also replace their weeks in the clean table")
 
-    add("unused", _unused).add_argument("table", help="the name of a stored table")
+    add("unused", _unused, stored).add_argument("table", help="the name of a stored table")
     return parser
 
 
-def _list(_: argparse.Namespace) -> None:
+def _data_arguments() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("data", help="the folder of input tables, or a warehouse")
+    return shared
+
+
+def _warehouse_arguments(required: bool) -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--warehouse", required=required, help="the folder of stored tables")
+    shared.add_argument("--namespace", help="also show stored tables in the catalog, under this name")
+    return shared
+
+
+def _result_arguments() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--show", type=int, default=25, metavar="ROWS", help="how many rows to print")
+    shared.add_argument("--output", help="a new folder to write the whole result to, instead of printing")
+    shared.add_argument("--format", default="parquet", choices=FILE_FORMATS, help="the format of that output")
+    return shared
+
+
+def _list(_: Namespace) -> None:
     """List the named queries."""
     for name, query in QUERIES.items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _analyse(options: argparse.Namespace) -> None:
+def _analyse(options: Namespace) -> DataFrame:
     """Rebuild the clean table and store the standard reports, going on where a stopped run left off."""
     warehouse = _warehouse(options)
     sections = options.section or SECTIONS
-    _show(run_full_analysis(warehouse.spark, options.data, warehouse, sections, resume=not options.afresh), options)
+    return run_full_analysis(warehouse.spark, options.data, warehouse, sections, resume=not options.afresh)
 
 
-def _clean(options: argparse.Namespace) -> None:
+def _clean(options: Namespace) -> DataFrame:
     """Rebuild the clean table from the raw weekly report."""
     warehouse = _warehouse(options)
-    _show(clean_weekly_sales(warehouse.spark, options.data, warehouse, options.strict), options)
+    return clean_weekly_sales(warehouse.spark, options.data, warehouse, options.strict)
 
 
-def _run(options: argparse.Namespace) -> None:
-    """Run one named query, and print its first rows or write all of them."""
+def _run(options: Namespace) -> DataFrame:
+    """Run one named query."""
     query = QUERIES[options.query]
-    if options.warehouse and not stores_tables(query):
-        raise SystemExit(f"{options.query} stores no tables. Use --output to keep its result.")
-    storage = {"warehouse": _warehouse(options)} if options.warehouse else {}
-    result = query(build_session(options.master), options.data, **storage)
-    if options.output:
-        result.write.format(options.format).option("header", True).save(options.output)
-    else:
-        _show(result, options)
+    extras = {}
+    if options.warehouse:
+        extras["warehouse"] = _warehouse(options)
+    if options.every:
+        extras["every"] = options.every
+    unfit = extras.keys() - inspect.signature(query).parameters.keys()
+    if unfit:
+        raise SystemExit(f"{options.query} takes no --{min(unfit)}.")
+    return query(build_session(options.master), options.data, **extras)
+
 
+def _compare(options: Namespace) -> DataFrame:
+    """Compare the weeks before any date with the weeks from it on."""
+    window = EventWindow(options.date, options.weeks)
+    clean = clean_sales(build_session(options.master), options.data)
+    return before_after(clean, window, options.by, options.years, options.measure)
 
-def _load_uploads(options: argparse.Namespace) -> None:
+
+def _load_uploads(options: Namespace) -> DataFrame:
     """Load a folder of uploaded CSV files, and count its lines by status."""
     warehouse = _warehouse(options)
     lines = read_upload_folder(options.folder, warehouse)
     statuses = load_lines(lines, warehouse)
     if options.apply:
         apply_uploads(lines, warehouse)
-    _show(statuses.groupBy("status").count().orderBy("status"), options)
+    return statuses.groupBy("status").count().orderBy("status")
 
 
-def _unused(options: argparse.Namespace) -> None:
+def _unused(options: Namespace) -> None:
     """List a stored table's superseded and half-written folders. Nothing is removed."""
     for folder in _warehouse(options).table(options.table).unused_folders():
         print(folder)
 
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
+def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse, options.namespace)
-
-
-def _show(rows: DataFrame, options: argparse.Namespace) -> None:
-    rows.show(options.show, truncate=40)

@@ -24,8 +24,3 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
-
-
-def stores_tables(query: Callable[..., DataFrame]) -> bool:
-    """Whether the query keeps tables in a warehouse."""
-    return "warehouse" in inspect.signature(query).parameters

@@ -1,7 +1,7 @@
 """The streaming jobs, each run until it has caught up with the data folder.
 
-Given the same warehouse again, a job resumes and reads only the files that are new. To keep one
-running, call its `start_` function in `tillshift.streaming` with `every`.
+Given the same warehouse again, a job resumes and reads only the files that are new. With `every`, such
+as '10 minutes', it instead keeps looking for new files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,38 +16,51 @@ from tillshift.streaming.checkouts import CHECKOUT_WEEKS, start_weekly_checkout_
 from tillshift.streaming.corrections import start_tracking_corrections
 
 
-def stream_clean_weekly_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_clean_weekly_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Clean raw rows as their files arrive and append each to the clean table exactly once."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    sales.start_cleaning(stream_input(spark, data_dir, WEEKLY_SALES), warehouse).awaitTermination()
+    raw = stream_input(spark, data_dir, WEEKLY_SALES)
+    sales.start_cleaning(raw, warehouse, every=every).awaitTermination()
     return sales.read_streamed_clean_sales(warehouse)
 
 
-def stream_impact_monitor(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_impact_monitor(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a running view of the change's effect per region and platform while weeks are still arriving."""
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = stream_input(spark, data_dir, WEEKLY_SALES)
-    sales.start_impact_monitor(raw, warehouse, TWELVE_WEEKS).awaitTermination()
+    sales.start_impact_monitor(raw, warehouse, TWELVE_WEEKS, every=every).awaitTermination()
     return warehouse.table(sales.IMPACT_MONITOR).read()
 
 
-def stream_sales_drop_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_sales_drop_alerts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the standing alerts for weeks in which a region fell over a fifth below its last four weeks."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    sales.start_drop_alerts(stream_input(spark, data_dir, WEEKLY_SALES), warehouse).awaitTermination()
+    raw = stream_input(spark, data_dir, WEEKLY_SALES)
+    sales.start_drop_alerts(raw, warehouse, baseline_weeks=4, drop_percent=20, every=every).awaitTermination()
     return warehouse.table(sales.DROP_ALERTS).read().drop("month")
 
 
-def stream_apply_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_apply_changes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the current correction of each weekly key from a feed that is out of order and repeats itself."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    start_tracking_corrections(stream_input(spark, data_dir, SALES_CHANGES), warehouse).awaitTermination()
-    current = corrections_table(warehouse).read()
-    return current.select(*WEEKLY_KEY, "change_id", "is_deleted", "transactions", "sales")
+    changes = stream_input(spark, data_dir, SALES_CHANGES)
+    start_tracking_corrections(changes, warehouse, every=every).awaitTermination()
+    return corrections_table(warehouse).read().select(*WEEKLY_KEY, "change_id", "is_deleted", "transactions", "sales")
 
 
-def stream_checkouts_to_weeks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_checkouts_to_weeks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Total purchases by week, region and platform, dropping redelivered ones and keeping late ones apart."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    start_weekly_checkout_totals(stream_input(spark, data_dir, CHECKOUTS), warehouse).awaitTermination()
+    checkouts = stream_input(spark, data_dir, CHECKOUTS)
+    start_weekly_checkout_totals(checkouts, warehouse, every=every).awaitTermination()
     return warehouse.table(CHECKOUT_WEEKS).read()

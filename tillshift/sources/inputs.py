@@ -1,7 +1,7 @@
 """Input tables, read in batch or as a stream by their declared schemas.
 
-A data folder holds each table either as `<name>.parquet` (one file or a folder of files) or as a
-stored table, so the output of one job can be the input of the next.
+A data folder holds each table as `<name>.parquet`, `<name>.orc` or `<name>.csv` (one file or a folder of
+files), or as a stored table, so the output of one job can be the input of the next.
 """
 
 from pyspark.errors import AnalysisException
@@ -12,6 +12,12 @@ from tillshift.sources.files import Location
 from tillshift.sources.schemas import COLUMNS, ddl
 from tillshift.sources.warehouse import Warehouse
 
+# In the order in which a folder is searched for them.
+FILE_FORMATS = ("parquet", "orc", "csv")
+
+# CSV as databases export it: a header line, inner quotes doubled, and spaces that count.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # A stream that is far behind catches up in steps of this size, each of which is saved when done.
 BATCH_BYTES = 256 * 1024**3
 
@@ -21,16 +27,20 @@ class SchemaError(ValueError):
 
 
 def has_input(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the folder holds the table, in either form."""
-    return _parquet(spark, folder, name).exists() or Warehouse(spark, folder).table(name).exists
+    """Whether the folder holds the table, in any form."""
+    return _find(spark, folder, name)[0] is not None or Warehouse(spark, folder).table(name).exists
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table's declared columns. Raises `SchemaError` if one is missing or mistyped."""
-    parquet = _parquet(spark, folder, name)
-    if parquet.exists():
-        return conform(spark.read.parquet(str(parquet)), name)
-    return conform(Warehouse(spark, folder).table(name).read(), name)
+    file_format, location = _find(spark, folder, name)
+    if file_format is None:
+        rows = Warehouse(spark, folder).table(name).read()
+    elif file_format == "csv":
+        rows = _read_csv(spark, str(location), name)
+    else:
+        rows = spark.read.format(file_format).load(str(location))
+    return conform(rows, name)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -46,7 +56,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     ]
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
-    return rows.select(*COLUMNS[name])
+    return rows.selectExpr(*COLUMNS[name])
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -54,7 +64,7 @@ def stream_input(spark: SparkSession, folder: str, name: str, batch_bytes: int =
 
     If any are there already, their columns are checked as in `read_input`.
     """
-    parquet = _parquet(spark, folder, name)
+    parquet = Location.of(spark, folder) / f"{name}.parquet"
     try:
         conform(spark.read.parquet(str(parquet)), name)
     except AnalysisException as error:
@@ -69,12 +79,25 @@ def stream_input(spark: SparkSession, folder: str, name: str, batch_bytes: int =
 
 def fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     """A short text that changes whenever a file of the table does. No file is opened."""
-    parquet = _parquet(spark, folder, name)
-    path = parquet if parquet.exists() else Location.of(spark, folder) / name
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    _, location = _find(spark, folder, name)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(location))
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count} files, digest {digest}"
 
 
-def _parquet(spark: SparkSession, folder: str, name: str) -> Location:
-    return Location.of(spark, folder) / f"{name}.parquet"
+def _find(spark: SparkSession, folder: str, name: str) -> tuple[str | None, Location]:
+    """The table's file format and place, or no format and the place that it would have as a stored table."""
+    parent = Location.of(spark, folder)
+    for file_format in FILE_FORMATS:
+        location = parent / f"{name}.{file_format}"
+        if location.exists():
+            return file_format, location
+    return None, parent / name
+
+
+def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Columns are found by the header. A file with another header, or a malformed value, fails the job."""
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    schema = ", ".join(f"`{column}` {COLUMNS[name].get(column, 'string')}" for column in header)
+    # With a marker for null, a quoted empty field stays empty text. An unquoted one is still null.
+    return spark.read.options(**CSV_OPTIONS).csv(path, schema, mode="FAILFAST", enforceSchema=False, nullValue="\\N")

@@ -73,11 +73,7 @@ def start_impact_monitor(
 
 
 def start_drop_alerts(
-    raw: DataFrame,
-    warehouse: Warehouse,
-    baseline_weeks: int = 4,
-    drop_percent: int = 20,
-    every: str | None = None,
+    raw: DataFrame, warehouse: Warehouse, baseline_weeks: int, drop_percent: int, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table of weeks in which a region fell more than `drop_percent` below its recent average.
 
