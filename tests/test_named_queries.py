@@ -1,7 +1,9 @@
 """Every named query on sample, awkward and empty tables, compared with its SQL where it has one."""
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -40,8 +42,9 @@ def results(request, spark, data_dirs):
         return QUERIES[name](spark, data_dirs[data]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = dict.fromkeys((case["name"], case["data"]) for case in selected)
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -59,3 +62,11 @@ def test_estimate_gives_only_finite_numbers(results, name, data):
     rows = results[name, data].result().to_pylist()
     assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
     assert data == "empty" or rows
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_documented_columns(results, name, data):
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    (columns,) = re.findall(rf"^\| `{name}` \|.*\| (.*) \|$", documentation, re.MULTILINE)
+    assert results[name, data].result().column_names == columns.split(", ")

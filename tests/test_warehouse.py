@@ -32,6 +32,13 @@ def test_replacing_some_partitions_leaves_the_files_of_the_others(spark, warehou
     assert untouched and untouched < set(reopened.inputFiles())
 
 
+def test_rows_outside_the_partitions_to_be_replaced_are_refused(spark, warehouse):
+    table = warehouse.table("t", ["year"]).replace(rows_of(spark, (2019, 1)))
+    with pytest.raises(ValueError, match="year=2019"):
+        table.replace(rows_of(spark, (2019, 2)), {"year=2020"})
+    assert_rows(warehouse.table("t").read(), [(2019, 1)])
+
+
 def test_a_stopped_write_changes_nothing_and_is_listed_as_unused(spark, warehouse):
     warehouse.table("t").replace(rows_of(spark, (2020, 1)))
     with stopping_at("t"):

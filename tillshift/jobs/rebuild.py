@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from tillshift.jobs.tables import clean_table
 from tillshift.operators.cleansing import clean_weekly_sales, require_readable_dates
-from tillshift.operators.quality import Expectations, rule_report, split_fatal_rows
+from tillshift.operators.quality import Expectations, acceptable_rows, fatal_rows, faulty_rows, rule_report
 from tillshift.sources.inputs import conform
 from tillshift.sources.schemas import WEEKLY_SALES
+from tillshift.sources.scratch import materialize
 from tillshift.sources.warehouse import StoredTable, Warehouse
 
 ACCEPTED = "accepted_weekly_sales"
@@ -16,10 +17,10 @@ QUARANTINED = "quarantined_weekly_sales"
 def validate(raw: DataFrame, warehouse: Warehouse, expectations: Expectations) -> DataFrame:
     """Store every raw row as either accepted or quarantined, and report how many break each rule."""
     raw = conform(raw, WEEKLY_SALES)
-    accepted, quarantined = split_fatal_rows(raw, expectations)
-    warehouse.table(QUARANTINED).replace(quarantined.hint("rebalance"))
-    warehouse.table(ACCEPTED).replace(accepted)
-    return rule_report(raw, expectations)
+    faulty = materialize(faulty_rows(raw, expectations).hint("rebalance"))
+    warehouse.table(QUARANTINED).replace(fatal_rows(faulty))
+    warehouse.table(ACCEPTED).replace(acceptable_rows(raw, expectations))
+    return rule_report(faulty, expectations)
 
 
 def rebuild_clean_table(

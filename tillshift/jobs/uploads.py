@@ -30,4 +30,5 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 def apply_uploads(lines: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Let the newest file for each date and region replace those rows, rewriting only the uploaded weeks."""
     clean = clean_table(warehouse).require()
-    return clean.merge(materialize(uploaded_sales(parse_lines(lines))), replace_weeks)
+    parsed = materialize(parse_lines(lines).drop("line_id", "line_no", "line_text"))
+    return clean.merge(uploaded_sales(parsed), replace_weeks)

@@ -55,8 +55,9 @@ def synthetic_control(
 ) -> DataFrame:
     """One row per started pilot, with what it sold over the event's width and what its blend would have.
 
-    `fit_error` is the blend's typical relative miss before the start, and says how far to trust
-    `sales_effect` and `percent_effect`. They are null for pilots with too little to learn from.
+    Only weeks with sales above 0 count, so an outage is not taken for an effect. `fit_error` is the
+    blend's typical relative miss before the start, and says how far to trust `sales_effect` and
+    `percent_effect`. They are null for pilots with too little to learn from.
     """
     weekly = _regions_in_cohorts(clean)
     pilots = started_pilots(events, rollouts)

@@ -65,6 +65,11 @@ def with_calendar(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_date_text(dated: DataFrame) -> DataFrame:
+    """Put the original text back in `week_date`, for rows that are to be kept as they came."""
+    return dated.withColumn("week_date", F.col("week_date_text"))
+
+
 def with_customer_columns(raw: DataFrame) -> DataFrame:
     """Clean the segment, and add its age band and demographic and the sales per transaction."""
     return raw.withColumns(_customer_columns())
@@ -72,6 +77,7 @@ def with_customer_columns(raw: DataFrame) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def _customer_columns() -> dict[str, Column]:
+    """Built once, since every query needs them and each step of building is a call into the JVM."""
     return {
         "age_band": age_band("segment"),
         "demographic": demographic("segment"),

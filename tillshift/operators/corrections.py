@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillshift.functions.arithmetic import percent_change
 from tillshift.functions.columns import not_null, sums
 from tillshift.functions.segments import clean_segment
-from tillshift.operators.cleansing import clean_dated_sales, with_calendar
+from tillshift.operators.cleansing import clean_dated_sales, with_calendar, with_date_text
 from tillshift.operators.joins import join_matching_nulls
 from tillshift.operators.periods import EventWindow, period_sums
 from tillshift.sources.schemas import WEEKLY_KEY
@@ -45,7 +45,7 @@ def ignored_changes(changes: DataFrame) -> DataFrame:
     """The changes that cannot be applied, as they came, with the `reason`."""
     reason = F.when(F.isnull("week_date"), "bad_date").otherwise("bad_change_type")
     ignored = with_calendar(changes).where(~_is_usable()).withColumn("reason", reason)
-    return ignored.withColumn("week_date", F.col("week_date_text")).select(*changes.columns, "reason")
+    return with_date_text(ignored).select(*changes.columns, "reason")
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:

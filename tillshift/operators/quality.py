@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillshift.functions.columns import not_null, sums
+from tillshift.functions.columns import not_null
 from tillshift.functions.segments import AGE_BANDS, DEMOGRAPHICS, MISSING_SEGMENT
-from tillshift.operators.cleansing import with_calendar
+from tillshift.operators.cleansing import with_calendar, with_date_text
 from tillshift.sources.schemas import WEEKLY_KEY
 from tillshift.sources.scratch import materialize
 
@@ -42,33 +42,39 @@ class Expectations:
         }
 
 
-def rule_report(raw: DataFrame, expectations: Expectations) -> DataFrame:
-    """One row per rule with the number and the sales of the rows that break it, from one scan."""
+def faulty_rows(raw: DataFrame, expectations: Expectations) -> DataFrame:
+    """The raw rows that break any rule, unchanged, with the names of their `broken_rules`."""
     rules = expectations.rules()
-    patterns = with_calendar(raw).withColumns(rules).groupBy(*rules).agg(F.count("*").alias("rows"), *sums("sales"))
+    broken_rules = F.split(F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items())), ",")
+    faulty = with_calendar(raw).where(F.greatest(*rules.values())).withColumn("broken_rules", broken_rules)
+    return with_date_text(faulty).select(*raw.columns, "broken_rules")
+
+
+def fatal_rows(faulty: DataFrame) -> DataFrame:
+    """Those of the faulty rows that break a fatal rule."""
+    return faulty.where(F.arrays_overlap("broken_rules", F.lit(list(FATAL_RULES))))
+
+
+def acceptable_rows(raw: DataFrame, expectations: Expectations) -> DataFrame:
+    """The raw rows that break no fatal rule, unchanged."""
+    rules = expectations.rules()
+    is_fatal = F.greatest(F.lit(False), *(rules[name] for name in FATAL_RULES))
+    return with_date_text(with_calendar(raw).where(~is_fatal)).select(*raw.columns)
+
+
+def rule_report(faulty: DataFrame, expectations: Expectations) -> DataFrame:
+    """One row for every rule, with the number and the sales of the faulty rows that break it."""
 
     def finding(rule: str) -> Column:
+        is_broken = F.array_contains("broken_rules", rule)
         return F.struct(
             F.lit(rule).alias("rule_name"),
             F.lit(rule in FATAL_RULES).alias("is_fatal"),
-            F.zeroifnull(F.sum(F.when(F.col(rule), F.col("rows")))).alias("bad_rows"),
-            F.zeroifnull(F.sum(F.when(F.col(rule), F.col("sales")))).alias("bad_sales"),
+            F.count_if(is_broken).alias("bad_rows"),
+            F.zeroifnull(F.sum(F.when(is_broken, F.col("sales")))).alias("bad_sales"),
         )
 
-    return patterns.agg(F.array(*map(finding, rules)).alias("findings")).select(F.inline("findings"))
-
-
-def split_fatal_rows(raw: DataFrame, expectations: Expectations) -> tuple[DataFrame, DataFrame]:
-    """The raw rows that break no fatal rule, and the others with all their `broken_rules`."""
-    rules = expectations.rules()
-    is_fatal = F.greatest(F.lit(False), *(rules[name] for name in FATAL_RULES))
-    broken_rules = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
-    unchanged = [F.col("week_date_text").alias(name) if name == "week_date" else name for name in raw.columns]
-    dated = with_calendar(raw)
-    return (
-        dated.where(~is_fatal).select(*unchanged),
-        dated.where(is_fatal).select(*unchanged, broken_rules.alias("broken_rules")),
-    )
+    return faulty.agg(F.array(*map(finding, expectations.rules())).alias("findings")).select(F.inline("findings"))
 
 
 def repeated_keys(clean: DataFrame) -> DataFrame:

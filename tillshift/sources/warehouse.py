@@ -131,6 +131,8 @@ class StoredTable:
         before = set(self.manifest.folders if self.manifest else ())
         dropped = set(_within(before, partitions))
         added = self._write(rows)
+        if strays := added - set(_within(added, partitions)):
+            raise ValueError(f"Rows fall outside the partitions to be replaced: {sorted(map(_partition, strays))}")
         manifest = Manifest(
             version=self.manifest.version + 1 if self.manifest else 1,
             schema=rows.schema.json(),
