@@ -41,7 +41,8 @@ def skewed_sales(spark):
     region = F.when(F.col("id") % 2 == 0, "NORTH").otherwise(F.col("id").cast("string"))
     raw = spark.range(0, 6000, numPartitions=8).withColumn("region", region)
     fixed = ["'15-06-20' week_date", "'Retail' platform", "'C1' segment", "'New' customer_type"]
-    return materialize(clean_weekly_sales(raw.selectExpr(*fixed, "region", "id transactions", "id * id sales")))
+    stored = materialize(raw.selectExpr(*fixed, "region", "id transactions", "id * id sales"))
+    return materialize(clean_weekly_sales(stored))
 
 
 @pytest.mark.parametrize(
