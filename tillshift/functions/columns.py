@@ -1,6 +1,9 @@
 """Small conveniences for naming and filtering columns."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -19,3 +22,16 @@ def not_null(*names: str) -> Column:
 def sums(*names: str) -> list[Column]:
     """The sum of each column, under its own name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def add_columns(rows: DataFrame, build: Callable[..., dict[str, Column]], *arguments: str) -> DataFrame:
+    """`rows.withColumns(build(*arguments))`, building the expressions only once per session.
+
+    Every step of building one is a call into the JVM, which adds up for those that most queries use.
+    """
+    return rows.withColumns(_built(rows.sparkSession, build, arguments))
+
+
+@lru_cache(maxsize=32)
+def _built(_: SparkSession, build: Callable[..., dict[str, Column]], arguments: tuple[str, ...]) -> dict[str, Column]:
+    return build(*arguments)

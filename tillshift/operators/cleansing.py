@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import ratio
+from tillshift.functions.columns import add_columns
 from tillshift.functions.segments import age_band, clean_segment, demographic
 from tillshift.sources.schemas import CLEAN_COLUMNS
 
@@ -72,12 +73,10 @@ def with_date_text(dated: DataFrame) -> DataFrame:
 
 def with_customer_columns(raw: DataFrame) -> DataFrame:
     """Clean the segment, and add its age band and demographic and the sales per transaction."""
-    return raw.withColumns(_customer_columns())
+    return add_columns(raw, _customer_columns)
 
 
-@lru_cache(maxsize=1)
 def _customer_columns() -> dict[str, Column]:
-    """Built once, since every query needs them and each step of building is a call into the JVM."""
     return {
         "age_band": age_band("segment"),
         "demographic": demographic("segment"),

@@ -6,13 +6,12 @@ so a group that holds much of the table costs no more than any other.
 
 from collections.abc import Sequence
 from datetime import date
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import percent, percent_change, whole_ratio, wide
-from tillshift.functions.columns import not_null
+from tillshift.functions.columns import add_columns, not_null
 from tillshift.operators.periods import (
     ALL_YEARS,
     EventWindow,
@@ -27,10 +26,9 @@ from tillshift.operators.periods import (
 
 def with_change(totals: DataFrame, measure: str = "sales") -> DataFrame:
     """Add `change` and `percent_change` to rows with `<measure>_before` and `<measure>_after`."""
-    return totals.withColumns(_change_columns(measure))
+    return add_columns(totals, _change_columns, measure)
 
 
-@lru_cache(maxsize=8)
 def _change_columns(measure: str) -> dict[str, Column]:
     old, new = F.col(f"{measure}_before"), F.col(f"{measure}_after")
     return {"change": new - old, "percent_change": percent_change(old, new)}
