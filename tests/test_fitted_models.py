@@ -7,7 +7,7 @@ from tests.building import cleaned, monday, sale, weeks_of
 from tests.comparing import bag
 from tillshift.business import CONTROL_YEARS, TWELVE_WEEKS, YEARS
 from tillshift.models.bootstrap import bootstrap_interval
-from tillshift.models.clustering import cluster_regions
+from tillshift.models.clustering import cluster_curves, cluster_regions
 from tillshift.models.regression import event_effect
 from tillshift.models.sales_index import sales_index
 
@@ -109,10 +109,11 @@ def test_clusters_find_planted_shapes_whatever_the_order_of_rows(spark):
     shapes["growth"] = [120] * 12
     sales = np.repeat([[100] * 12 + shape for shape in shapes.values()], 10, axis=0)
     rows = as_rows(sales + np.random.default_rng(10).integers(-3, 4, sales.shape))
-    forwards, backwards = (
-        cluster_regions(cleaned(spark, ordered), TWELVE_WEEKS, 4).select("region", "cluster_id")
-        for ordered in (rows, rows[::-1])
-    )
-    pairings = {(int(region[1:]) // 10, cluster) for region, cluster in forwards.collect()}
+    forwards, backwards = (cluster_regions(cleaned(spark, ordered), TWELVE_WEEKS, 4) for ordered in (rows, rows[::-1]))
+
+    pairings = {(int(row.region[1:]) // 10, row.cluster_id) for row in forwards.collect()}
     assert sorted(cluster for _, cluster in pairings) == [0, 1, 2, 3]
-    assert bag(forwards) == bag(backwards)
+    assert bag(forwards.select("region", "cluster_id")) == bag(backwards.select("region", "cluster_id"))
+    curves = np.reshape([row.relative_sales for row in sorted(cluster_curves(forwards).collect())], (4, 12))
+    for shape, cluster in pairings:
+        assert 100 * curves[cluster] == pytest.approx(list(shapes.values())[shape], abs=3)

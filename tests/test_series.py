@@ -2,13 +2,14 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 
 from tests.building import cleaned, monday, sale, weeks_of
 from tests.comparing import assert_rows
 from tillshift.business import FOUR_WEEKS, TWELVE_WEEKS
 from tillshift.operators.coverage import missing_week_ranges, missing_weeks
-from tillshift.operators.evidence import break_week, welch_test
+from tillshift.operators.evidence import break_week, discoveries, welch_test
 from tillshift.operators.series import fill_gaps, recovery, sales_drops, weekly_totals, weekly_trend
 
 
@@ -65,6 +66,24 @@ def test_welch_statistic_is_null_without_variation(spark):
     assert_rows(welch_test(rows, FOUR_WEEKS, ["region"]), [("NORTH", 2, 2, 3.0, 7.0, None, None)])
 
 
+def test_p_values_match_closed_forms_and_published_tables(spark):
+    known = [(0.0, 7.5, 1), (-1.0, 1.0, 0.5), (30.0, 2.0, 1 - 30 / math.sqrt(902))]
+    known += [(2.228, 10.0, 0.05), (3.792, 22.0, 0.001)]
+    statistics, freedoms, p_values = zip(*known)
+    tests = spark.createDataFrame(pa.table({"t_statistic": statistics, "degrees_of_freedom": freedoms}))
+    result = dict(discoveries(tests, 0.05).select("t_statistic", "p_value").collect())
+    assert result == pytest.approx(dict(zip(statistics, p_values)), rel=2e-3)
+
+
+@pytest.mark.parametrize(("p_values", "found"), [([0.012, 0.025, 0.025, 0.045, 0.9], 3), ([0.04, 0.9], 0)])
+def test_discoveries_reach_up_to_the_last_p_value_that_passes(spark, p_values, found):
+    # With one degree of freedom the t distribution is Cauchy's.
+    statistics = [1 / math.tan(p_value * math.pi / 2) for p_value in p_values] + [None]
+    tests = spark.createDataFrame(pa.table({"t_statistic": statistics})).selectExpr("*", "1D AS degrees_of_freedom")
+    flags = [row.is_discovery for row in discoveries(tests, 0.05).orderBy("p_value").collect()]
+    assert flags == [True] * found + [False] * (len(p_values) - found)
+
+
 def test_break_week_settles_ties_and_near_ties_exactly(spark):
     high = 10**16
     series = {

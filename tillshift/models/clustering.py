@@ -50,8 +50,16 @@ def cluster_regions(clean: DataFrame, window: EventWindow, clusters: int) -> Dat
             break
         grouping, centres = nearest, next_centres
     own = [F.when(F.col("cluster_id") == cluster, _squared_distance(centre)) for cluster, centre in centres.items()]
-    distance = F.sqrt(F.coalesce(*own, F.lit(None))).alias("centre_distance")
-    return profiles.withColumn("cluster_id", grouping).select("region", "profile_mean", "cluster_id", distance)
+    distance = F.sqrt(F.coalesce(*own, F.lit(None)))
+    return profiles.withColumn("cluster_id", grouping).withColumn("centre_distance", distance).drop("position")
+
+
+def cluster_curves(clustered: DataFrame) -> DataFrame:
+    """Each group's mean profile, week by week, which shows what kind of response it stands for."""
+    weeks = clustered.select("cluster_id", F.posexplode("profile").alias("week_offset", "relative_sales"))
+    return weeks.groupBy("cluster_id", "week_offset").agg(
+        F.count("*").alias("region_count"), F.avg("relative_sales").alias("relative_sales")
+    )
 
 
 def _equal_runs(position: Column, count: int, runs: int) -> Column:

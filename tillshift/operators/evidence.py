@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import percent_change, wide
+from tillshift.functions.columns import not_null
 from tillshift.operators.periods import EventWindow, after, before
+from tillshift.operators.ranking import running_totals
 from tillshift.operators.series import calendar_weeks, observed_weeks, weekly_totals
+from tillshift.sources.scratch import materialize
 
 # Scores of two splits that agree this closely are compared again in exact arithmetic.
 _NEAR_TIE = 1e-12
 
+# The midpoint rule with this many steps gives p-values to about three significant digits.
+_INTEGRATION_STEPS = 200
+
 
 def placebo_weeks(clean: DataFrame, by: Sequence[str], weeks: int) -> DataFrame:
     """Repeat the comparison at every Monday that has `weeks` reported weeks on each side.
@@ -66,6 +72,31 @@ def welch_test(clean: DataFrame, window: EventWindow, by: Sequence[str]) -> Data
     ).drop("shift", "variance_before", "variance_after")
 
 
+def discoveries(tests: DataFrame, false_discovery_rate: float) -> DataFrame:
+    """Add a two-sided `p_value` to the rows of `welch_test` that have a statistic, and `is_discovery`.
+
+    Among thousands of groups many look significant by chance. The Benjamini-Hochberg rule marks as many
+    as it can while keeping the expected share of chance findings among them at the given rate.
+    """
+    tested = materialize(tests.where(not_null("t_statistic")).withColumn("p_value", _two_sided_p_value()))
+    levels = running_totals(tested.groupBy("p_value").count(), "p_value", ["count"])
+    passing = levels.where(F.col("p_value") * F.col("overall_count") <= F.col("running_count") * false_discovery_rate)
+    threshold = passing.agg(F.max("p_value")).scalar()
+    return tested.withColumn("is_discovery", F.coalesce(F.col("p_value") <= threshold, F.lit(False)))
+
+
+def _two_sided_p_value() -> Column:
+    """Spark has no t distribution. With t = sqrt(df) / tan(a), its density is that of sin(a)^(df - 1)."""
+    freedom = F.col("degrees_of_freedom")
+
+    def area_up_to(angle: Column) -> Column:
+        width = angle / _INTEGRATION_STEPS
+        steps = F.sequence(F.lit(1), F.lit(_INTEGRATION_STEPS))
+        return width * F.reduce(steps, F.lit(0.0), lambda area, i: area + F.sin(width * (i - 0.5)) ** (freedom - 1))
+
+    return area_up_to(F.atan2(F.sqrt(freedom), F.abs("t_statistic"))) / area_up_to(F.pi() / 2)
+
+
 def break_week(clean: DataFrame, window: EventWindow, by: Sequence[str], min_weeks: int = 3) -> DataFrame:
     """The week at which a group's observed weeks split best into two levels, of `min_weeks` or more each.
 

@@ -62,6 +62,12 @@ def impact_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.welch_test(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"])
 
 
+def impact_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's p-value, and whether its change stands out once testing so many regions is allowed for."""
+    tests = impact_significance(spark, data_dir).drop("weeks_before", "weeks_after")
+    return evidence.discoveries(tests, false_discovery_rate=0.05)
+
+
 def sales_break_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week in which each region's sales level shifted most clearly, found without using the date."""
     return evidence.break_week(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"])

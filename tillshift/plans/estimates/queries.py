@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillshift.business import CHANGE_DATE, CHANGE_EVENT_ID, CONTROL_YEARS, TWELVE_WEEKS
 from tillshift.models.bootstrap import bootstrap_interval
 from tillshift.models.change_risk import change_risk
-from tillshift.models.clustering import cluster_regions
+from tillshift.models.clustering import cluster_curves, cluster_regions
 from tillshift.models.demographic import score_families
 from tillshift.models.forecast import counterfactual_forecast, forecast_errors
 from tillshift.models.regression import event_effect
@@ -15,6 +15,8 @@ from tillshift.plans.inputs import clean_sales
 from tillshift.sources.inputs import read_input
 from tillshift.sources.schemas import BUSINESS_EVENTS, EVENT_ROLLOUTS
 
+RESPONSE_KINDS = 4
+
 
 def weekly_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly index, 100 in the week before the change, that openings, closures and gaps do not distort."""
@@ -44,7 +46,12 @@ def event_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_regions_by_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions in four kinds, by the shape of their sales after the change."""
-    return cluster_regions(clean_sales(spark, data_dir), TWELVE_WEEKS, clusters=4)
+    return cluster_regions(clean_sales(spark, data_dir), TWELVE_WEEKS, RESPONSE_KINDS).drop("profile")
+
+
+def response_kind_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical course of each of the four kinds of region by week, where 1 is the level before the change."""
+    return cluster_curves(cluster_regions(clean_sales(spark, data_dir), TWELVE_WEEKS, RESPONSE_KINDS))
 
 
 def predict_unknown_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
