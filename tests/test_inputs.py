@@ -1,11 +1,15 @@
 """Finding and checking input tables in each file format."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import write_awkward_tables
-from tests.building import frame, sale
+from tests.building import checkout, frame, monday, sale
 from tests.comparing import assert_rows, bag
+from tests.settings import session_settings
+from tillshift.plans.streams.queries import stream_checkouts_to_weeks
 from tillshift.sources.inputs import CSV_OPTIONS, SchemaError, read_input, stream_input
 from tillshift.sources.schemas import CHECKOUTS, WEEKLY_SALES
 
@@ -23,6 +27,15 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_input(spark, str(tmp_path), WEEKLY_SALES)
 
 
+def test_times_with_a_zone_are_read_as_utc_in_any_session(spark, tmp_path):
+    rows = [checkout(1, datetime(2020, 6, 14, 23, 59, 59, 999_999), 5)]
+    instants = {name: F.col(name).cast("timestamp") for name in ("paid_at", "sent_at")}
+    frame(spark, CHECKOUTS, rows).withColumns(instants).write.parquet(str(tmp_path / "checkouts.parquet"))
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert_rows(read_input(spark, str(tmp_path), CHECKOUTS), rows)
+        assert stream_checkouts_to_weeks(spark, str(tmp_path)).first().week_start == monday(24)
+
+
 def test_orc_gives_the_rows_of_parquet(spark, tmp_path):
     write_awkward_tables(tmp_path / "parquet")
     original = read_input(spark, str(tmp_path / "parquet"), CHECKOUTS)

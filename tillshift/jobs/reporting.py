@@ -24,7 +24,7 @@ def publish_reports(reports: Iterable[Report], warehouse: Warehouse, resume: boo
     of the current version is finished and is kept.
     """
     clean = clean_table(warehouse).require()
-    source = f"{clean.name} version {clean.manifest.version}"
+    source = f"{clean.name} as of {clean.manifest.load}"
     # Lists the table's files once, before the reports each ask for them.
     clean.read()
 

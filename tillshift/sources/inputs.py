@@ -44,19 +44,22 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Select the table's declared columns, after checking them.
+    """Select the table's declared columns, after checking them. Times with a zone become UTC clock times.
 
     Parquet read by a given schema fills an absent column with nulls, which would pass for real data.
     """
     found = dict(rows.dtypes)
-    faults = [
-        f"{column} should be {kind} but is {found.get(column, 'missing')}"
-        for column, kind in COLUMNS[name].items()
-        if found.get(column) != kind
-    ]
+    columns, faults = [], []
+    for column, kind in COLUMNS[name].items():
+        if found.get(column) == kind:
+            columns.append(column)
+        elif (found.get(column), kind) == ("timestamp", "timestamp_ntz"):
+            columns.append(f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01') AS {column}")
+        else:
+            faults.append(f"{column} should be {kind} but is {found.get(column, 'missing')}")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
-    return rows.selectExpr(*COLUMNS[name])
+    return rows.selectExpr(*columns)
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -66,15 +69,16 @@ def stream_input(spark: SparkSession, folder: str, name: str, batch_bytes: int =
     """
     parquet = Location.of(spark, folder) / f"{name}.parquet"
     try:
-        conform(spark.read.parquet(str(parquet)), name)
+        schema = spark.read.parquet(str(parquet)).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
+        schema = ddl(name)
     # A file stream takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
     path = Location.of(spark, folder) / f"{{{name}.parquet}}" if parquet.is_file() else parquet
     # By default Spark skips a new file whose timestamp is a week older than the newest one it has seen.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.schema(ddl(name)).parquet(str(path))
+    return conform(reader.schema(schema).parquet(str(path)), name)
 
 
 def fingerprint(spark: SparkSession, folder: str, name: str) -> str:

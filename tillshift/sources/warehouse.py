@@ -61,9 +61,14 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. `source` is the writer's note of what the rows were made from."""
+    """One version of a table.
+
+    `load` names the write that made it, and is never used again. `source` is the writer's note of what
+    the rows were made from.
+    """
 
     version: int
+    load: str
     schema: str
     partition_by: tuple[str, ...]
     folders: tuple[str, ...]
@@ -130,11 +135,13 @@ class StoredTable:
         """Put the rows in place of the whole table, or of the given partitions, in one step."""
         before = set(self.manifest.folders if self.manifest else ())
         dropped = set(_within(before, partitions))
-        added = self._write(rows)
+        load = f"load={uuid4()}"
+        added = self._write(rows, load)
         if strays := added - set(_within(added, partitions)):
             raise ValueError(f"Rows fall outside the partitions to be replaced: {sorted(map(_partition, strays))}")
         manifest = Manifest(
             version=self.manifest.version + 1 if self.manifest else 1,
+            load=load,
             schema=rows.schema.json(),
             partition_by=self.partition_by,
             folders=tuple(sorted((before - dropped) | added)),
@@ -188,8 +195,7 @@ class StoredTable:
         loads = [name for name in self.location.subfolders() if name.startswith("load=")]
         return [f"{self.location}/{folder}" for folder in sorted(self._partition_folders(loads) - live)]
 
-    def _write(self, rows: DataFrame) -> set[str]:
-        load = f"load={uuid4()}"
+    def _write(self, rows: DataFrame, load: str) -> set[str]:
         if self.partition_by:
             # Gathers each partition into well-sized files, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -226,9 +232,7 @@ class StoredTable:
         if version == 0:
             return None
         fields = json.loads(self._manifest_file(version).read_text())
-        return Manifest(
-            version, fields["schema"], tuple(fields["partition_by"]), tuple(fields["folders"]), fields["source"]
-        )
+        return Manifest(**{key: tuple(value) if isinstance(value, list) else value for key, value in fields.items()})
 
 
 def _check_name(name: str) -> None:
