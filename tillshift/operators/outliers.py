@@ -10,8 +10,8 @@ from tillshift.operators.joins import join_matching_nulls
 from tillshift.operators.ranking import running_totals
 from tillshift.sources.scratch import materialize
 
-# The largest group that is sorted inside one task, which takes some tens of megabytes.
-TASK_ROWS = 250_000
+# The largest group that is sorted inside one task. Beyond this, counting is also the cheaper way.
+TASK_ROWS = 100_000
 
 
 def median_outliers(
