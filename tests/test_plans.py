@@ -1,8 +1,11 @@
 """The shapes of physical plans that decide whether a query holds up on large, skewed data."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from tests.building import change, frame, sale, upload
 from tests.comparing import assert_same_table, run_sql
 from tests.settings import session_settings
 from tillshift import clean_weekly_sales
+from tillshift.models import bootstrap, sales_index, synthetic_control
 from tillshift.operators.corrections import apply_corrections, latest_corrections, usable_corrections
 from tillshift.operators.joins import broadcast_if_small
 from tillshift.operators.ranking import with_rank
@@ -107,3 +111,9 @@ def test_rows_are_broadcast_only_up_to_a_counted_size(spark, max_rows, join):
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, small_dir, name):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": "false"}):
         assert_same_table(QUERIES[name](spark, small_dir).toArrow(), run_sql(sql_for(QUERIES[name]), small_dir))
+
+
+def test_numpy_helpers_run_where_the_package_is_not_installed(tmp_path):
+    helpers = (bootstrap._resampled_totals, sales_index._partial_sums, synthetic_control._fit_block)
+    script = "import pickle, sys; sys.modules['tillshift'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(helpers), cwd=tmp_path, check=True)

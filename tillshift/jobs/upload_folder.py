@@ -21,6 +21,7 @@ def read_upload_folder(folder: str, warehouse: Warehouse) -> DataFrame:
 
     Files are numbered in order of arrival, and the warehouse remembers their numbers, so a line has
     the same id whenever it is read. A long file is split over many tasks like any other text.
+    Every call reads the whole folder, so files that have been loaded are best archived now and then.
     """
     text = warehouse.spark.read.text(folder).select(
         F.col("value").alias("line_text"),

@@ -2,7 +2,7 @@
 
 This is the synthetic control method (Abadie, Diamond and Hainmueller, 2010) in log sales, with a free
 level per pilot. Weighing every region for every pilot would take all pairs of them. Instead regions are
-pooled into a fixed number of cohorts that peak in the same part of the year and grow alike, and a
+pooled into a fixed number of cohorts that peak in the same month and grow alike, and a
 pilot learns weights over the cohorts. Every region outside the rollout counts in exactly one of them.
 
 A pilot may be more seasonal than any cohort's average. A ridge correction (Ben-Michael, Feller and
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import clamp
+from tillshift.functions.dates import MONTH_NAMES
 from tillshift.operators.events import enrolled_regions, started_pilots, weeks_around
 from tillshift.operators.series import weekly_totals
 from tillshift.sources.scratch import materialize
@@ -25,8 +26,8 @@ from tillshift.sources.scratch import materialize
 HISTORY_WEEKS = 104
 MIN_HISTORY_WEEKS = 4
 
-# The year is cut into this many parts. Each has a cohort of faster and one of slower growing regions.
-SEASONS = 12
+# A cohort's number is its position here. Peak and growth are relative to the whole business.
+COHORTS = [f"{month} peak, {pace} growth" for month in MONTH_NAMES for pace in ("slower", "faster")]
 
 # About this many pilots are fitted together in one task.
 BLOCK_PILOTS = 1000
@@ -82,6 +83,7 @@ def synthetic_control(
     return (
         pilots.select(*_PILOT, "start_date")
         .join(fits, _PILOT, "left")
+        .withColumn("leading_cohort", F.get(F.lit(COHORTS), "leading_cohort"))
         .withColumns({"sales_effect": effect, "percent_effect": F.try_divide(100 * effect, "synthetic_sales")})
     )
 
@@ -103,9 +105,9 @@ def _regions_in_cohorts(clean: DataFrame) -> DataFrame:
     own = clamp(F.col("relative") - F.col("common"), _MAX_PULL)
     angle = F.col("day") * (math.tau / _DAYS_PER_YEAR)
     phase = F.atan2(F.covar_pop(own, F.sin(angle)).over(region), F.covar_pop(own, F.cos(angle)).over(region))
-    season = F.pmod(F.floor(phase * (SEASONS / math.tau)), F.lit(SEASONS))
+    peak_month = F.pmod(F.floor(phase * (len(MONTH_NAMES) / math.tau)), F.lit(len(MONTH_NAMES)))
     grows_faster = (F.covar_pop(own, "day").over(region) > 0).cast("int")
-    classed = {"cohort": (2 * season + grows_faster).cast("int"), "relative": F.col("common") + own}
+    classed = {"cohort": (2 * peak_month + grows_faster).cast("int"), "relative": F.col("common") + own}
     return materialize(weekly.join(common, "day").withColumns(classed).drop("common"))
 
 
