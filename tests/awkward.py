@@ -55,6 +55,8 @@ def _weekly_sales(random: Random) -> list[tuple]:
     rows += [sale(text, 7, region=random.choice(REGIONS[:3])) for text in ODD_DATES]
     rows += random.sample(rows, 60)
     rows += weeks_of(dict.fromkeys(range(13, 37), 10), region="FLAT")
+    for year in (2018, 2019):
+        rows += weeks_of({week: week % 5 + year % 2 for week in range(18, 28)}, year, region="FLAT")
     rows += weeks_of({week: 10**14 + random.randrange(9) for week in range(13, 37)}, region="VAST")
     rows += weeks_of({week: 10**14 // week for week in (20, 30)}, year=2019, region="VAST")
     rows += weeks_of({week: 900 if week == 14 else 10 + week % 3 for week in range(13, 37)}, region="SPIKE")

@@ -8,7 +8,8 @@ from tests.building import cleaned, frame, monday, sale, weeks_of
 from tests.comparing import assert_rows
 from tillshift import ALL_YEARS, EventWindow, before_after, year_over_year
 from tillshift.business import CHANGE_DATE, CONTROL_YEARS, FOUR_WEEKS, TWELVE_WEEKS
-from tillshift.operators.comparison import before_after_grid, seasonally_adjusted
+from tillshift.operators.attribution import mix_and_rate
+from tillshift.operators.comparison import before_after_grid, pre_event_drift, seasonally_adjusted
 from tillshift.operators.events import impact_of_events, pilots_against_controls
 from tillshift.sources.schemas import BUSINESS_EVENTS, EVENT_ROLLOUTS
 
@@ -68,6 +69,18 @@ def test_seasonal_adjustment(edges):
     assert_rows(seasonally_adjusted(edges, TWELVE_WEEKS, ["region"], CONTROL_YEARS), expected)
 
 
+def test_drift_is_growth_beyond_that_of_the_control_years(spark):
+    rows = weeks_of({21: 999, 22: 100, 23: 220, 24: 484, 25: 1}) + weeks_of({22: 10, 23: 20, 24: 40, 25: 80}, 2019)
+    (drift,) = pre_event_drift(cleaned(spark, rows), FOUR_WEEKS, ["region"], [2019]).collect()
+    assert drift[1:] == pytest.approx((3, 10, 46.41))
+
+
+def test_purchases_moving_to_a_dearer_platform_are_all_mix(spark):
+    rows = [sale(24, 30, transactions=3), sale(25, 10), *weeks_of({24: 50, 25: 50}, platform="Shopify")]
+    split = mix_and_rate(cleaned(spark, [*rows, sale(25, 999, platform="Kiosk")]), FOUR_WEEKS, ["region"], "platform")
+    assert_rows(split, [("NORTH", 20, 30, 10, 0)])
+
+
 @pytest.mark.parametrize(
     ("event_date", "weeks"),
     [(date(2020, 6, 18), 3), (date(2018, 12, 31), 3), (date(2021, 1, 2), 2), (date(2020, 1, 13), 2), (CHANGE_DATE, 26)],

@@ -112,7 +112,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(str(Location.of(spark, path)).startswith(shared) for path in files)
 
 
+def session_without_a_shared_folder(master: str) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_a_shared_folder("yarn"))
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it():
+    session = session_without_a_shared_folder("local[2]")
+    folder = shared_folder(session)
+    assert Path(folder).is_dir() and shared_folder(session) == folder

@@ -29,17 +29,41 @@ def volume_and_size(clean: DataFrame, window: EventWindow, by: Sequence[str]) ->
 
     The volume effect values the purchases gained or lost at the size they had before.
     """
-    totals = (
+    totals = _sales_and_transactions(clean, window, by)
+    gained = wide("transactions_after") - F.col("transactions_before")
+    rest = wide("sales_after") - F.col("sales_before") - F.col("volume_effect")
+    volume = whole_ratio(gained * F.col("sales_before"), "transactions_before")
+    return totals.withColumn("volume_effect", volume).withColumn("size_effect", rest.cast("bigint"))
+
+
+def mix_and_rate(clean: DataFrame, window: EventWindow, by: Sequence[str], mix: str) -> DataFrame:
+    """Split the change in each group's transaction size in two.
+
+    `mix_effect` is due to purchases moving between values of the `mix` dimension, taken at their earlier
+    sizes. `rate_effect` is due to the sizes themselves. Values need transactions above 0 on both sides.
+    """
+    parts = _sales_and_transactions(clean, window, [*by, mix])
+    at_earlier_sizes = F.col("sales_before") / F.col("transactions_before") * F.col("transactions_after")
+    size_before = F.sum("sales_before") / F.sum("transactions_before")
+    size_after = F.sum("sales_after") / F.sum("transactions_after")
+    remixed = F.sum(at_earlier_sizes) / F.sum("transactions_after")
+    return parts.groupBy(*by).agg(
+        size_before.alias("size_before"),
+        size_after.alias("size_after"),
+        (remixed - size_before).alias("mix_effect"),
+        (size_after - remixed).alias("rate_effect"),
+    )
+
+
+def _sales_and_transactions(clean: DataFrame, window: EventWindow, by: Sequence[str]) -> DataFrame:
+    """Both figures on both sides, from the rows that state both, for groups with purchases on both sides."""
+    return (
         window.rows(clean)
         .where(not_null(*by, "transactions", "sales"))
         .groupBy(*by)
         .agg(*period_sums("transactions"), *period_sums("sales"))
         .where("transactions_before > 0 AND transactions_after > 0")
     )
-    gained = wide("transactions_after") - F.col("transactions_before")
-    rest = wide("sales_after") - F.col("sales_before") - F.col("volume_effect")
-    volume = whole_ratio(gained * F.col("sales_before"), "transactions_before")
-    return totals.withColumn("volume_effect", volume).withColumn("size_effect", rest.cast("bigint"))
 
 
 def like_for_like(

@@ -22,6 +22,7 @@ from tillshift.operators.periods import (
     period_name,
     period_sums,
 )
+from tillshift.operators.series import observed_weeks
 
 
 def with_change(totals: DataFrame, measure: str = "sales") -> DataFrame:
@@ -142,6 +143,35 @@ def seasonally_adjusted(
     )
 
 
+def pre_event_drift(
+    clean: DataFrame, window: EventWindow, by: Sequence[str], control_years: Sequence[int]
+) -> DataFrame:
+    """How fast each group was already parting from its control years before the event.
+
+    Seasonal adjustment assumes that it was not. `percent_per_week` is the trend of its sales relative to
+    those years, over three or more `weeks` with sales above 0 in all of them. `percent_bias` is the
+    false effect that this trend would show if it simply went on.
+    """
+    years = [window.year, *control_years]
+    in_event_year, sales = F.col("year") == window.year, F.col("total_sales")
+    gap = F.log(F.sum(F.when(in_event_year, sales))) - F.log(F.sum(F.when(~in_event_year, sales)))
+    slope = F.regr_slope("gap", "week_offset")
+    return (
+        observed_weeks(clean, window, by, years)
+        .where("week_offset < 0 AND total_sales > 0")
+        .groupBy(*by, "week_offset")
+        .agg(gap.alias("gap"), F.count("*").alias("years"))
+        .where(F.col("years") == len(years))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("weeks"),
+            (100 * F.expm1(slope)).alias("percent_per_week"),
+            (100 * F.expm1(slope * window.weeks)).alias("percent_bias"),
+        )
+        .where("weeks >= 3")
+    )
+
+
 def _event_and_control(
     clean: DataFrame, window: EventWindow, by: Sequence[str], control_years: Sequence[int]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillshift.business import CONTROL_YEARS, FOUR_WEEKS, TWELVE_WEEKS
 from tillshift.operators import attribution, evidence
-from tillshift.operators.comparison import event_study, seasonally_adjusted
+from tillshift.operators.comparison import event_study, pre_event_drift, seasonally_adjusted
 from tillshift.operators.series import fill_gaps, recovery
 from tillshift.plans.inputs import clean_sales
 
@@ -21,11 +21,21 @@ def seasonally_adjusted_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonally_adjusted(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region", "platform"], CONTROL_YEARS)
 
 
+def drift_before_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's trend against the control years before the change, and the false effect that it implies."""
+    return pre_event_drift(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"], CONTROL_YEARS)
+
+
 def impact_volume_and_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's change, split into the parts due to the number of purchases and to their size."""
     return attribution.volume_and_size(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"])
 
 
+def transaction_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's change in transaction size is only purchases moving between platforms."""
+    return attribution.mix_and_rate(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"], mix="platform")
+
+
 def like_for_like_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's change over only those customer groups that traded in all 24 weeks."""
     return attribution.like_for_like(clean_sales(spark, data_dir), TWELVE_WEEKS, ["region"])
