@@ -1,6 +1,6 @@
 """A small, made-up data set that is deliberately corrupted in every way the inputs allow.
 
-Figures are tiny, so that ties, zero divisors and rounding halves are common.
+Most figures are tiny, so that ties, zero divisors and rounding halves are common.
 """
 
 from datetime import date, datetime, time, timedelta
@@ -54,15 +54,31 @@ def _weekly_sales(random: Random) -> list[tuple]:
     rows = [_row(random, week) for week in weeks for _ in range(30)]
     rows += [sale(text, 7, region=random.choice(REGIONS[:3])) for text in ODD_DATES]
     rows += random.sample(rows, 60)
-    rows += weeks_of(dict.fromkeys(range(13, 37), 10), region="FLAT")
+    rows += _borderline_regions(random)
+    random.shuffle(rows)
+    return rows
+
+
+def _borderline_regions(random: Random) -> list[tuple]:
+    """Regions that each sit exactly on the edge of some rule."""
+    steady = dict.fromkeys(range(13, 37), 10)
+    in_2020 = {
+        "FLAT": steady,
+        "VAST": {week: 10**14 + random.randrange(9) for week in steady},
+        "SPIKE": {week: 10 + week % 3 for week in steady} | {14: 900, 17: 21},
+        "ONE IDLE WEEK": steady | {30: 0},
+        "LATE START": steady | {13: 0, 14: 0, 15: 0, 16: 0, 17: -1},
+        "SILENT": {20: None, 30: None},
+        "FROM ZERO": {20: 0, 30: 5},
+        "TO ZERO": {20: 5, 30: 0},
+        "CLOSED": {20: 4},
+        "OPENED": {30: 4},
+    }
+    rows = [row for region, sales in in_2020.items() for row in weeks_of(sales, region=region)]
     for year in (2018, 2019):
         rows += weeks_of({week: week % 5 + year % 2 for week in range(18, 28)}, year, region="FLAT")
-    rows += weeks_of({week: 10**14 + random.randrange(9) for week in range(13, 37)}, region="VAST")
-    rows += weeks_of({week: 10**14 // week for week in (20, 30)}, year=2019, region="VAST")
-    rows += weeks_of({week: 900 if week == 14 else 10 + week % 3 for week in range(13, 37)}, region="SPIKE")
-    rows += weeks_of({20: None, 30: None}, region="SILENT") + weeks_of({20: 0, 30: 5}, region="ZERO")
-    rows += weeks_of({20: 4}, region="CLOSED") + weeks_of({30: 4}, region="OPENED")
-    random.shuffle(rows)
+        rows += weeks_of({week: 10**14 // week for week in (20, 30)}, year, region="VAST")
+        rows += weeks_of({20: 5, 30: 5}, year, region="TO ZERO")
     return rows
 
 
