@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from random import Random
 
-from tests.building import deliver, monday, sale, upload, weeks_of
+from tests.support.building import deliver, monday, sale, upload, weeks_of
 from tillshift.operators.uploads import HEADER
 from tillshift.sources import schemas
 

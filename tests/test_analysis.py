@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from tests.building import checkout, deliver, sale, weeks_of
-from tests.comparing import assert_rows, assert_same_table, run_sql
-from tests.settings import stopping_at
+from tests.support.building import checkout, deliver, sale, weeks_of
+from tests.support.comparing import assert_rows, assert_same_table, run_sql
+from tests.support.settings import stopping_at
 from tillshift.cli import main
 from tillshift.jobs.tables import clean_table
 from tillshift.plans.analysis.queries import REPORTS, run_full_analysis

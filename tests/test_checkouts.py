@@ -6,8 +6,8 @@ from random import Random
 
 import pytest
 
-from tests.building import checkout, deliver, frame, monday
-from tests.comparing import assert_rows
+from tests.support.building import checkout, deliver, frame, monday
+from tests.support.comparing import assert_rows
 from tillshift.business import TWELVE_WEEKS
 from tillshift.operators.checkouts import amount_quantiles, count_customers, platform_moves
 from tillshift.plans.customers.queries import CUSTOMER_SKETCHES, approx_customers_before_after

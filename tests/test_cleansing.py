@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import cleaned, frame, sale
-from tests.comparing import assert_rows, bag
+from tests.support.building import cleaned, frame, sale
+from tests.support.comparing import assert_rows, bag
 from tillshift import Warehouse, read_input
 from tillshift.business import EXPECTATIONS
 from tillshift.jobs.rebuild import ACCEPTED, QUARANTINED, rebuild_clean_table, validate

@@ -4,8 +4,8 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.building import cleaned, frame, monday, sale, weeks_of
-from tests.comparing import assert_rows
+from tests.support.building import cleaned, frame, monday, sale, weeks_of
+from tests.support.comparing import assert_rows
 from tillshift import ALL_YEARS, EventWindow, before_after, year_over_year
 from tillshift.business import CHANGE_DATE, CONTROL_YEARS, FOUR_WEEKS, TWELVE_WEEKS
 from tillshift.operators.attribution import mix_and_rate

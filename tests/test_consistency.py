@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import bag
+from tests.support.comparing import bag
 from tillshift.plans.diagnostics import queries as diagnostics
 from tillshift.plans.exploration import queries as exploration
 from tillshift.plans.impact import queries as impact

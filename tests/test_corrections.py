@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.building import change, frame, sale
-from tests.comparing import assert_rows
-from tests.settings import stopping_at
+from tests.support.building import change, frame, sale
+from tests.support.comparing import assert_rows
+from tests.support.settings import stopping_at
 from tillshift.jobs.corrections import QUARANTINED, merge_changes
 from tillshift.jobs.rebuild import rebuild_clean_table
 from tillshift.jobs.tables import clean_table

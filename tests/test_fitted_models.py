@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from tests.building import cleaned, monday, sale, weeks_of
-from tests.comparing import bag
+from tests.support.building import cleaned, monday, sale, weeks_of
+from tests.support.comparing import bag
 from tillshift.business import CONTROL_YEARS, TWELVE_WEEKS, YEARS
 from tillshift.models.bootstrap import bootstrap_interval
 from tillshift.models.clustering import cluster_curves, cluster_regions

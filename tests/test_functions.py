@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.support.comparing import assert_rows
 from tillshift.functions import dates
 from tillshift.functions.arithmetic import clamp, percent_change, ratio, truncated_ratio, whole_ratio, wide
 
@@ -24,7 +24,7 @@ def rounded(value: Fraction, places: int) -> Fraction:
     return Fraction(units if value >= 0 else -units, 10**places)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(pairs=st.lists(st.tuples(WHOLE_NUMBERS, WHOLE_NUMBERS), min_size=100, max_size=200))
 @example(pairs=TIES + NEAR_TIES + EXTREMES)
 def test_division_is_exact_over_all_of_bigint(spark, pairs):

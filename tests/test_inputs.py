@@ -5,10 +5,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import write_awkward_tables
-from tests.building import checkout, frame, monday, sale
-from tests.comparing import assert_rows, bag
-from tests.settings import session_settings
+from tests.support.awkward import write_awkward_tables
+from tests.support.building import checkout, frame, monday, sale
+from tests.support.comparing import assert_rows, bag
+from tests.support.settings import session_settings
 from tillshift.plans.streams.queries import stream_checkouts_to_weeks
 from tillshift.sources.inputs import CSV_OPTIONS, SchemaError, read_input, stream_input
 from tillshift.sources.schemas import CHECKOUTS, WEEKLY_SALES

@@ -8,9 +8,9 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tests.awkward import write_awkward_tables
-from tests.building import deliver
-from tests.comparing import assert_same_table, run_sql
+from tests.support.awkward import write_awkward_tables
+from tests.support.building import deliver
+from tests.support.comparing import assert_same_table, run_sql
 from tillshift.plans.directory import QUERIES
 from tillshift.plans.sql import has_sql, sql_for
 from tillshift.sources.schemas import CLEAN_WEEKLY_SALES, COLUMNS

@@ -9,9 +9,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import change, frame, sale, upload
-from tests.comparing import assert_same_table, run_sql
-from tests.settings import session_settings
+from tests.support.building import change, frame, sale, upload
+from tests.support.comparing import assert_same_table, run_sql
+from tests.support.settings import session_settings
 from tillshift import clean_weekly_sales
 from tillshift.models import bootstrap, sales_index, synthetic_control
 from tillshift.operators.corrections import apply_corrections, latest_corrections, usable_corrections

@@ -6,9 +6,9 @@ from statistics import median_low
 import pyarrow as pa
 import pytest
 
-from tests.building import cleaned, frame, weeks_of
-from tests.comparing import assert_rows
-from tests.settings import session_settings
+from tests.support.building import cleaned, frame, weeks_of
+from tests.support.comparing import assert_rows
+from tests.support.settings import session_settings
 from tillshift.business import FOUR_WEEKS
 from tillshift.operators.attribution import worst_slices
 from tillshift.operators.hierarchy import roll_up

@@ -5,8 +5,8 @@ import math
 import pyarrow as pa
 import pytest
 
-from tests.building import cleaned, monday, sale, weeks_of
-from tests.comparing import assert_rows
+from tests.support.building import cleaned, monday, sale, weeks_of
+from tests.support.comparing import assert_rows
 from tillshift.business import FOUR_WEEKS, TWELVE_WEEKS
 from tillshift.operators.coverage import missing_week_ranges, missing_weeks
 from tillshift.operators.evidence import break_week, discoveries, welch_test

@@ -7,10 +7,10 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward import write_awkward_tables
-from tests.building import checkout, deliver, monday, sale, weeks_of
-from tests.comparing import assert_rows, assert_same_table, run_sql
-from tests.settings import stopping_at
+from tests.support.awkward import write_awkward_tables
+from tests.support.building import checkout, deliver, monday, sale, weeks_of
+from tests.support.comparing import assert_rows, assert_same_table, run_sql
+from tests.support.settings import stopping_at
 from tillshift.plans.impact.queries import impact_by_region
 from tillshift.plans.sql import sql_for
 from tillshift.plans.streams import queries as streams

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import cleaned, sale
-from tests.comparing import assert_rows
+from tests.support.building import cleaned, sale
+from tests.support.comparing import assert_rows
 from tillshift.operators.totals import share_of_total, top_contributors, transaction_size
 
 

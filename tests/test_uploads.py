@@ -5,9 +5,9 @@ from datetime import date
 
 import pytest
 
-from tests.building import change, frame, sale, upload
-from tests.comparing import assert_rows, bag
-from tests.settings import session_settings, stopping_at
+from tests.support.building import change, frame, sale, upload
+from tests.support.comparing import assert_rows, bag
+from tests.support.settings import session_settings, stopping_at
 from tillshift.jobs.corrections import merge_changes
 from tillshift.jobs.rebuild import rebuild_clean_table
 from tillshift.jobs.upload_folder import read_upload_folder

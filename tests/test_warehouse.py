@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.comparing import assert_rows
-from tests.settings import stopping_at
+from tests.support.comparing import assert_rows
+from tests.support.settings import stopping_at
 from tillshift import Warehouse
 from tillshift.sources import warehouse as storage
 from tillshift.sources.files import Location
