@@ -1,5 +1,6 @@
 """Checks of whether a change in sales is more than ordinary variation."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,7 +80,10 @@ def discoveries(tests: DataFrame, false_discovery_rate: float) -> DataFrame:
     as it can while keeping the expected share of chance findings among them at the given rate.
     """
     tested = materialize(tests.where(not_null("t_statistic")).withColumn("p_value", _two_sided_p_value()))
-    levels = running_totals(tested.groupBy("p_value").count(), "p_value", ["count"])
+    # P-values crowd towards 0. Their logarithms sort the same way and spread over many tasks.
+    log_p = F.log(F.greatest("p_value", F.lit(sys.float_info.min))).alias("log_p")
+    counts = tested.groupBy(log_p).agg(F.max("p_value").alias("p_value"), F.count("*").alias("count"))
+    levels = running_totals(counts, "log_p", ["count"])
     passing = levels.where(F.col("p_value") * F.col("overall_count") <= F.col("running_count") * false_discovery_rate)
     threshold = passing.agg(F.max("p_value")).scalar()
     return tested.withColumn("is_discovery", F.coalesce(F.col("p_value") <= threshold, F.lit(False)))

@@ -10,7 +10,7 @@ from tillshift.functions.columns import sums
 from tillshift.operators.joins import join_matching_nulls
 from tillshift.sources.scratch import materialize
 
-# Values are sorted in bands that are each 0.1% wide. All of bigint then takes under 90,000 bands.
+# Values are sorted in bands 0.1% wide, and no narrower than 0.001. All of bigint takes under 90,000 bands.
 _BANDS_PER_LOG_UNIT = 1000
 
 # A monotonically increasing id keeps its position within the partition in this many low bits.
