@@ -69,6 +69,7 @@ def skewed_sales(spark):
 def test_a_report_is_one_scan_in_the_jvm_with_few_shuffles(spark, small_dir, name, shuffles):
     plan = executed_plan(QUERIES[name](spark, small_dir))
     assert plan.count("FileScan") == 1
+    assert plan.count("trim(") == 1
     assert plan.count("ShuffleQueryStage") == shuffles
     assert not re.search("Python|Cartesian|NestedLoop|SortMergeJoin", plan)
 

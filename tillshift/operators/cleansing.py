@@ -55,14 +55,18 @@ def with_calendar(raw: DataFrame) -> DataFrame:
     The text is looked up in the fixed calendar instead of being parsed row by row. That is about three
     times as fast, and Spark applies later filters on year or week to the calendar, not to the sales.
     """
-    dashed = F.trim("week_date_text")
+    # If this could be null, Spark would compute it a second time just to test for that.
+    dashed = F.trim(F.coalesce("week_date_text", F.lit("")))
     for separator in "/.":
         dashed = F.replace(dashed, F.lit(separator), F.lit("-"))
-    calendar = F.broadcast(date_calendar(raw.sparkSession))
+    # A 64-bit key is looked up much faster than text. The texts are then compared with `between`, because
+    # Spark would make an equality part of the key.
+    matches = F.expr("xxhash64(dashed) = xxhash64(spelling) AND dashed BETWEEN spelling AND spelling")
     return (
         raw.withColumnRenamed("week_date", "week_date_text")
-        .join(calendar, dashed == F.col("spelling"), "left")
-        .drop("spelling")
+        .withColumn("dashed", dashed)
+        .join(F.broadcast(date_calendar(raw.sparkSession)), matches, "left")
+        .drop("dashed", "spelling")
     )
 
 
