@@ -7,7 +7,7 @@ import pytest
 from tests.support.building import checkout, deliver, sale, weeks_of
 from tests.support.comparing import assert_rows, assert_same_table, run_sql
 from tests.support.settings import stopping_at
-from tillshift.cli import main
+from tillshift.cli import run_command
 from tillshift.jobs.tables import clean_table
 from tillshift.plans.analysis.queries import REPORTS, run_full_analysis
 from tillshift.plans.directory import QUERIES
@@ -60,30 +60,30 @@ def test_an_unknown_section_is_refused(spark, data_dir):
 
 
 def test_the_command_line_lists_every_query(capsys):
-    main(["list"])
+    run_command(["list"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
 def test_the_command_line_compares_around_any_date(spark, data_dir, tmp_path):
     output = str(tmp_path / "compared")
     question = "--date 2020-06-17 --weeks 1 --years 2018 2019 --by year".split()
-    main(["compare", str(data_dir), *question, "--output", output, "--format", "csv"])
+    run_command(["compare", str(data_dir), *question, "--output", output, "--format", "csv"])
     expected = [("2018", "2018", "1000", "-1018", "-50.45"), ("2019", "2019", "1000", "-1019", "-50.47")]
     assert_rows(spark.read.csv(output, header=True), expected)
 
 
 def test_the_command_line_refuses_an_option_that_a_query_would_ignore(data_dir):
     with pytest.raises(SystemExit, match="takes no --every"):
-        main(["run", "impact_by_region", str(data_dir), "--every", "1 minute"])
+        run_command(["run", "impact_by_region", str(data_dir), "--every", "1 minute"])
 
 
 def test_the_command_line_redoes_outputs_only_when_told_to(data_dir, warehouse, capsys):
     command = ["analyse", str(data_dir), "--warehouse", warehouse.folder, "--section", "cleansing"]
     for arguments, version in ((command, 1), (command, 1), ([*command, "--afresh"], 2)):
-        main(arguments)
+        run_command(arguments)
         assert clean_table(warehouse).manifest.version == version
     capsys.readouterr()
-    main(["unused", CLEAN_WEEKLY_SALES, "--warehouse", warehouse.folder])
+    run_command(["unused", CLEAN_WEEKLY_SALES, "--warehouse", warehouse.folder])
     assert len(capsys.readouterr().out.splitlines()) == 7
 
 
@@ -94,9 +94,9 @@ def test_checkouts_and_uploads_reach_a_report_through_the_command_line(spark, wa
     (tmp_path / "uploads" / "north.csv").write_text("15-06-20,NORTH,Retail,C1,New,1,8\n")
     stored = ["--warehouse", warehouse.folder]
 
-    main(["run", "weekly_sales_from_checkouts", str(tmp_path), *stored])
-    main(["clean", warehouse.folder, "--strict", *stored])
-    main(["load-uploads", str(tmp_path / "uploads"), "--apply", *stored])
-    main(["run", "impact_by_region", warehouse.folder, "--output", str(tmp_path / "report")])
+    run_command(["run", "weekly_sales_from_checkouts", str(tmp_path), *stored])
+    run_command(["clean", warehouse.folder, "--strict", *stored])
+    run_command(["load-uploads", str(tmp_path / "uploads"), "--apply", *stored])
+    run_command(["run", "impact_by_region", warehouse.folder, "--output", str(tmp_path / "report")])
 
     assert_rows(spark.read.parquet(str(tmp_path / "report")), [("NORTH", 10, 8, -20.0)])

@@ -1,11 +1,12 @@
 """The command line: run the analysis, a single query, a comparison or a load against a data folder."""
 
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillshift.jobs.upload_folder import read_upload_folder
 from tillshift.jobs.uploads import apply_uploads, load_lines
@@ -21,7 +22,16 @@ from tillshift.sources.inputs import CSV_OPTIONS, FILE_FORMATS
 from tillshift.sources.warehouse import Warehouse
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main() -> None:
+    """Run the process's command, then stop Spark so that stream state is closed before its files go."""
+    try:
+        run_command(sys.argv[1:])
+    finally:
+        if session := SparkSession.getActiveSession():
+            session.stop()
+
+
+def run_command(arguments: Sequence[str]) -> None:
     """Run the command that the arguments name, and print or write its rows."""
     options = _parser().parse_args(arguments)
     rows = options.command(options)
