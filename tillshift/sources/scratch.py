@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,9 @@ from tillshift.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that `materialize` made for each of its results.
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -35,6 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and gives Spark their true size when it decides how to join them.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[stored] = Location.of(spark, folder)
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again. Other DataFrames are ignored."""
+    for stored in results:
+        folder = _FOLDERS.pop(stored, None)
+        if folder:
+            folder.remove()
