@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillshift.llm.suffix_array import longest_earlier_repeats
 from tillshift.llm.toolkit.batches import chunked, unpacked
-from tillshift.llm.toolkit.prefix import totals_before
 from tillshift.llm.toolkit.rows import attach, digest_of, row_key, text_of
+from tillshift.operators.ranking import with_position
 from tillshift.sources.scratch import materialize, release
 
 # A position is a document's number followed by these bits for the line. No Spark row holds more line ids.
@@ -41,16 +41,12 @@ def drop_repeated_lines(
     if min_lines < 1 or min_bytes < 1:
         raise ValueError("min_lines and min_bytes must be at least 1")
     line_ids = F.transform(F.split(text_of(text_col), "\n"), lambda line: F.substring(digest_of(line), 1, 16))
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    hashed = materialize(docs.select(row_key(id_col, text_col), row_no, line_ids.alias("line_ids")))
-    numbered = materialize(totals_before(hashed.drop("line_ids"), ["row_key", "row_no"], {"sequence": F.lit(1)}))
-    lines = (
-        hashed.join(numbered.drop("row_key"), "row_no")
-        .select("sequence", F.posexplode("line_ids").alias("line", "symbol"))
-        .select("sequence", (F.shiftleft("sequence", _LINE_BITS) + F.col("line")).alias("position"), "symbol")
-    )
-    repeats = longest_earlier_repeats(lines).where(F.col("repeated") >= min_lines)
+    hashed = materialize(docs.select(row_key(id_col, text_col), line_ids.alias("line_ids")))
+    numbered = with_position(hashed, ["row_key"], "sequence")
     release(hashed)
+    lines = numbered.select("sequence", F.posexplode("line_ids").alias("line", "symbol"))
+    lines = lines.select("sequence", "symbol", (F.shiftleft("sequence", _LINE_BITS) + F.col("line")).alias("position"))
+    repeats = longest_earlier_repeats(lines).where(F.col("repeated") >= min_lines)
 
     runs = _maximal_runs(repeats).join(numbered, "sequence", "right").select("row_key", "sequence", "runs")
     rows = attach(docs, [id_col, text_col], runs)

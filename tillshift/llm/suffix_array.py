@@ -2,9 +2,9 @@
 
 Only symbols that occur more than once can be part of a repeat, so the others are left out and break a sequence
 into *stretches*. A suffix runs from its position to the end of its stretch. Suffixes are ranked by prefix
-doubling: the rank of a prefix and that of the prefix behind it give the rank of one twice as long. A rank is the
-number of suffixes that sort strictly earlier, so it stays valid while others are refined, and a stretch takes no
-further part once the prefixes have outgrown it.
+doubling: the name of a prefix and that of the prefix behind it name one twice as long, and a sort turns such names
+into ranks. A rank is the number of suffixes that sort strictly earlier, so it stays valid while others are refined,
+and a stretch takes no further part once the prefixes have outgrown it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,102 +20,98 @@ from tillshift.llm.toolkit.prefix import totals_before
 from tillshift.llm.toolkit.skew import join_salted
 from tillshift.sources.scratch import materialize, release
 
+# Doubling needs no shuffle, but ranking the doubled prefixes does. It is put off for this many doublings, which
+# trades wider keys for fewer sorts (Dementiev, Kärkkäinen, Mehnert and Sanders, 2008).
+DOUBLINGS_PER_SORT = 4
+
 # The number of consecutive ranks that one task scans for LCP intervals.
 BLOCK_RANKS = 1 << 12
 
-# Common prefixes are measured one hexadecimal digit at a time, which needs every fourth table of ranks.
-_DIGIT_BITS = 4
 _SCANNED = pa.schema([(name, pa.int64()) for name in ("position", "repeated", "rank", "lcp")])
 _UNBOUNDED = 1 << 62
 
 
-def longest_earlier_repeats(symbols: DataFrame, block_ranks: int = BLOCK_RANKS) -> DataFrame:
+def longest_earlier_repeats(
+    symbols: DataFrame, doublings: int = DOUBLINGS_PER_SORT, block_ranks: int = BLOCK_RANKS
+) -> DataFrame:
     """For each `position`, the length (`repeated`) of the longest run from there that also starts earlier.
 
     `symbols` has `sequence`, `symbol` and a unique `position`, which is consecutive within a sequence and leaves
     a gap before the next. Runs stay inside one sequence, and a run may overlap its earlier copy. Positions
     without a repeat give no row.
     """
-    levels = _rank_by_doubling(materialize(_stretches(symbols)))
-    suffixes = _final_ranks(levels)
+    levels = {1: materialize(_doubled(_stretches(symbols), "head", 1, doublings))}
+    longest, suffix_count = levels[1].agg(F.zeroifnull(F.max("stretch_size")), F.count("*")).first()
+    finished, span = [], 1
+    while span == 1 or span < longest:
+        finished.append(levels[span].where(F.col("stretch_size") < span))
+        ranked = _ranked(levels[span].where(F.col("stretch_size") >= span))
+        span <<= doublings
+        levels[span] = materialize(_doubled(ranked, "rank", span, doublings) if span < longest else ranked)
+    suffixes = reduce(DataFrame.unionByName, finished, levels[span])
+
     # Equal suffixes share a rank. All but the first of them repeat in full, and only the first needs a search.
     array = materialize(
-        suffixes.groupBy("rank", "head", "length").agg(F.min("position").alias("position"), F.count("*").alias("size"))
+        suffixes.groupBy("rank", "head").agg(F.min("position").alias("position"), F.count("*").alias("size"))
     )
     later_copies = suffixes.join(array, "position", "left_anti").selectExpr("position", "length AS repeated")
-    (last_rank,) = array.agg(F.max("rank")).first()
-    first_copies = _search_intervals(_with_lcp(array, levels), block_ranks, last_rank or 0)
-    repeats = materialize(later_copies.unionByName(first_copies))
-    release(array, *levels)
+    with_lcp = _with_lcp(array, {width: level for width, level in levels.items() if width < span})
+    repeats = materialize(later_copies.unionByName(_search_intervals(with_lcp, block_ranks, suffix_count)))
+    release(array, *levels.values())
     return repeats
 
 
 def _stretches(symbols: DataFrame) -> DataFrame:
-    """Every suffix with its `stretch`, that stretch's size, its own `length` and the rank of its `head` symbol."""
-    counts = materialize(symbols.groupBy("symbol").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    alphabet = totals_before(counts, ["symbol"], {"head": "size"}).drop("size")
-    repeated = join_salted(symbols, alphabet, ["symbol"], "position", sizes=counts)
+    """Every suffix with its `stretch`, that stretch's size, its own `length` and a number for its `head` symbol."""
+    alphabet = symbols.groupBy("symbol").agg(F.min("position").alias("head"), F.count("*").alias("size"))
+    repeated = join_salted(symbols, materialize(alphabet.where(F.col("size") > 1)), ["symbol"], "position")
     along = Window.partitionBy("sequence").orderBy("position")
     opening = F.when(~F.lag("position").over(along).eqNullSafe(F.col("position") - 1), F.col("position"))
     return (
         repeated.withColumn("opening", opening)
         .withColumn("stretch", F.max("opening").over(along))
         .withColumn("stretch_size", F.count("*").over(Window.partitionBy("sequence", "stretch")))
-        .withColumns({"length": F.expr("stretch + stretch_size - position"), "rank": F.col("head")})
-        .select("position", "stretch", "stretch_size", "length", "head", "rank")
-        .transform(_with_following, 1)
+        .withColumns({"length": F.expr("stretch + stretch_size - position"), "rank": F.lit(0).cast("long")})
+        .select("sequence", "stretch", "position", "stretch_size", "length", "head", "rank")
     )
 
 
-def _with_following(suffixes: DataFrame, span: int) -> DataFrame:
-    """Add the rank of the suffix `span` symbols further on, or -1 beyond the end of the stretch."""
-    along = Window.partitionBy("stretch").orderBy("position")
-    return suffixes.withColumn("following", F.lead("rank", span, -1).over(along))
-
-
-def _rank_by_doubling(first_level: DataFrame) -> list[DataFrame]:
-    """Level k ranks prefixes of 2^k symbols. It ends when no rank splits, after which none ever would."""
-    levels = [first_level]
-    while True:
-        span = 1 << (len(levels) - 1)
-        active = levels[-1].where(F.col("stretch_size") >= span)
-        pairs = active.groupBy("rank", "following").agg(F.count("*").alias("size"))
-        moves = materialize(totals_before(pairs, ["following"], {"move": "size"}, ["rank"]).where(F.col("move") > 0))
-        if moves.isEmpty():
-            return levels
-        moved = join_salted(active, moves, ["rank", "following"], "position", "left")
-        ranked = moved.withColumn("rank", F.expr("rank + coalesce(move, 0)")).select(active.columns)
-        levels.append(materialize(_with_following(ranked, 2 * span)))
-        release(moves)
+def _doubled(suffixes: DataFrame, name: str, span: int, doublings: int) -> DataFrame:
+    """From a `name` for each suffix's first `span` symbols, spell out a longer `prefix` as a list of such names."""
+    along = Window.partitionBy("sequence", "stretch").orderBy("position")
+    suffixes = suffixes.withColumn("prefix", F.array(name))
+    for step in range(doublings):
+        behind = F.coalesce(F.lead("prefix", span << step).over(along), F.array())
+        suffixes = suffixes.withColumn("prefix", F.concat("prefix", behind))
+    return suffixes
 
 
-def _final_ranks(levels: list[DataFrame]) -> DataFrame:
-    """Each suffix from the last level in which it took part."""
-    retired = [level.where(F.col("stretch_size") < 1 << k) for k, level in enumerate(levels[:-1])]
-    return reduce(DataFrame.unionByName, retired, levels[-1])
+def _ranked(suffixes: DataFrame) -> DataFrame:
+    """Split each rank by the doubled prefixes. Only distinct prefixes are sorted, however often they occur."""
+    prefixes = suffixes.groupBy("rank", "prefix").agg(F.count("*").alias("size"))
+    moves = materialize(totals_before(prefixes, ["prefix"], {"move": "size"}, ["rank"]).where(F.col("move") > 0))
+    moved = join_salted(suffixes, moves.drop("rank"), ["prefix"], "position", "left")
+    return moved.withColumn("rank", F.expr("rank + coalesce(move, 0)")).select(suffixes.columns)
 
 
-def _with_lcp(array: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _with_lcp(array: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
     """Add `lcp`: how many leading symbols a suffix shares with the one before it in the array.
 
-    Two suffixes are compared in blocks by the ranks of those blocks, from the longest blocks down.
+    Two suffixes are compared by the names of their blocks, from the level with the longest blocks down.
     """
     previous = array.selectExpr("rank + size AS rank", "head", "position AS other")
     pairs = array.join(previous, ["rank", "head"]).select("position", "other", F.lit(0).cast("long").alias("lcp"))
-    along = Window.partitionBy("stretch").orderBy("position")
-    for k in reversed(range(0, len(levels), _DIGIT_BITS)):
-        ahead = F.array(*(F.lead("rank", step << k).over(along) for step in range(1 << _DIGIT_BITS)))
-        blocks = levels[k].select("position", F.array_compact(ahead).alias("blocks"))
+    for span in sorted(levels, reverse=True):
         for side in ("position", "other"):
-            wanted = blocks.selectExpr("position AS reached", f"blocks AS {side}_blocks")
-            pairs = pairs.withColumn("reached", F.col(side) + F.col("lcp")).join(wanted, "reached", "left")
-        # The suffixes differ within sixteen blocks, unless one has ended: then its list is missing.
+            blocks = levels[span].selectExpr("position AS reached", f"prefix AS {side}_blocks")
+            pairs = pairs.withColumn("reached", F.col(side) + F.col("lcp")).join(blocks, "reached", "left")
+        # The two lists differ somewhere, unless a suffix has ended: then its list is missing.
         alike = F.array_position(F.zip_with("position_blocks", "other_blocks", F.equal_null), False) - 1
-        pairs = pairs.select("position", "other", (F.col("lcp") + F.coalesce(alike, F.lit(0)) * (1 << k)).alias("lcp"))
+        pairs = pairs.select("position", "other", (F.col("lcp") + F.coalesce(alike, F.lit(0)) * span).alias("lcp"))
     return array.join(pairs, "position", "left").fillna({"lcp": 0})
 
 
-def _search_intervals(array: DataFrame, block_ranks: int, last_rank: int) -> DataFrame:
+def _search_intervals(array: DataFrame, block_ranks: int, ranks: int) -> DataFrame:
     """A suffix repeats as far as the deepest LCP interval that it shares with an earlier position.
 
     Blocks of the array are scanned apart. An interval that reaches a block's edge hands on its first position,
@@ -123,7 +119,7 @@ def _search_intervals(array: DataFrame, block_ranks: int, last_rank: int) -> Dat
     """
     schema = ", ".join(f"{name} long" for name in _SCANNED.names)
     scans, width = [], 1
-    while not scans or width <= last_rank:
+    while not scans or width < ranks:
         width *= block_ranks
         blocks = array.selectExpr(f"rank div {width} AS block", "rank", "position", "lcp").repartition("block")
         scans.append(materialize(blocks.sortWithinPartitions("rank").mapInArrow(_scan_blocks, schema)))
