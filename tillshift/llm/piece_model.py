@@ -59,7 +59,13 @@ class Normalizer:
 
     def __call__(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised UTF-8, with plain spaces, and the source offset of each of its bytes and of its end."""
-        text, origins = self._rewrite(text)
+        matches, opening = self._matches(text), 0
+        while self._squeeze_spaces:
+            end, replacement = matches.get(opening, (opening + 1, text[opening : opening + 1]))
+            if replacement != b" ":
+                break
+            opening = end
+        text, origins = _rewrite(text, matches)
         if self._squeeze_spaces:
             is_space = np.frombuffer(b" " + text + b".", np.uint8) == _SPACE
             text, origins = re.sub(b" +", b" ", text).lstrip(b" "), origins[~(is_space[1:] & is_space[:-1])]
@@ -69,28 +75,17 @@ class Normalizer:
             tails = [found.start() + step for found in re.finditer(mark, text) for step in (1, 2)]
             text, origins = text.replace(mark, b" "), np.delete(origins, tails)
         if self._dummy_prefix and origins[-1] > 0:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+            text, origins = b" " + text, np.concatenate([[opening], origins], dtype=np.int32)
         if self._squeeze_spaces:
             text = text.rstrip(b" ")
         return text, origins[: len(text) + 1]
 
-    def _rewrite(self, text: bytes) -> tuple[bytes, np.ndarray]:
-        """From left to right, replace the longest prefix that has a rule, or else copy one character."""
-        data = np.frombuffer(text, np.uint8)
-        origins = np.arange(len(data) + 1, dtype=np.int32)
-        continuing = np.flatnonzero(data & 0xC0 == 0x80)
-        for _ in range(3):
-            origins[continuing] = origins[continuing - 1]
-        matches = self._map.longest_matches(data) if self._map else {}
+    def _matches(self, text: bytes) -> dict[int, tuple[int, bytes]]:
+        """The rule that applies at each offset. A symbol that the model defines outranks the map, and stays."""
+        matches = self._map.longest_matches(np.frombuffer(text, np.uint8)) if self._map else {}
         if self._protected:
             matches |= {found.start(): (found.end(1), found[1]) for found in self._protected.finditer(text)}
-        parts, sources, done = [], [], 0
-        for start, (end, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += text[done:start], replacement
-                sources += origins[done:start], np.full(len(replacement), start, np.int32)
-                done = end
-        return b"".join([*parts, text[done:]]), np.concatenate([*sources, origins[done:]])
+        return matches
 
 
 class PieceModel:
@@ -160,6 +155,21 @@ class PieceModel:
         return flat_ids[places], widths[places]
 
 
+def _rewrite(text: bytes, matches: dict[int, tuple[int, bytes]]) -> tuple[bytes, np.ndarray]:
+    """From left to right, replace the longest prefix that has a rule, or else copy one character."""
+    origins = np.arange(len(text) + 1, dtype=np.int32)
+    continuing = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
+    for _ in range(3):
+        origins[continuing] = origins[continuing - 1]
+    parts, sources, done = [], [], 0
+    for start, (end, replacement) in sorted(matches.items()):
+        if start >= done:
+            parts += text[done:start], replacement
+            sources += origins[done:start], np.full(len(replacement), start, np.int32)
+            done = end
+    return b"".join([*parts, text[done:]]), np.concatenate([*sources, origins[done:]])
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and raw values of a protocol buffer's fields."""
     at = 0
