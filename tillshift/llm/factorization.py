@@ -16,12 +16,16 @@ SparseRow = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit: Adam on the log loss of random batches, with a step that falls linearly to zero."""
+    """Settings of the fit: Adam on the log loss of random batches, with a step that falls linearly to zero.
+
+    Factors are penalised `factor_penalty` times as much as weights, so that few labels give a simple model.
+    """
 
     rank: int = 8
-    steps: int = 800
-    batch_rows: int = 128
-    step_size: float = 0.02
+    steps: int = 500
+    batch_rows: int = 64
+    step_size: float = 0.05
+    factor_penalty: float = 20
     seed: int = 0
 
 
@@ -58,6 +62,7 @@ def fit_machine(
     parameters = [np.zeros(1), np.zeros(width), random.normal(0, 0.01, (width, training.rank))]
     machine = FactorizationMachine(*parameters)
     means, variances = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+    shrinkage = 0, penalties, training.factor_penalty * penalties[:, None]
     for step in range(1, training.steps + 1):
         drawn = random.integers(len(rows), size=training.batch_rows)
         batch = np.zeros((len(drawn), width))
@@ -65,9 +70,7 @@ def fit_machine(
             line[rows[number][0]] = rows[number][1]
         step_size = training.step_size * (1 - (step - 1) / training.steps)
         gradients = machine.gradients(batch, labels[drawn])
-        for values, gradient, penalty, mean, variance in zip(
-            parameters, gradients, (0, penalties, penalties[:, None]), means, variances
-        ):
+        for values, gradient, penalty, mean, variance in zip(parameters, gradients, shrinkage, means, variances):
             gradient += penalty * values
             mean += 0.1 * (gradient - mean)
             variance += 0.001 * (np.square(gradient) - variance)

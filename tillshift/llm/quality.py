@@ -7,7 +7,6 @@ size. Scoring reads every whole text once, where it lies, and shuffles nothing.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log1p
 from zlib import crc32
 
 import numpy as np
@@ -164,18 +163,15 @@ def _statistics(text: bytes, words: list[bytes], hashes: np.ndarray, counts: np.
     lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     triples = np.sort(hashes[:-2] << 30 ^ hashes[1:-1] << 15 ^ hashes[2:])
-    byte_shares = _IS_KIND @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
+    byte_counts = _IS_KIND @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     word_counts = (
-        np.count_nonzero(lengths <= 3),
+        np.count_nonzero(lengths <= 1),
         counts.max(initial=0),
         np.count_nonzero(hashes[1:] == hashes[:-1]),
         np.count_nonzero(triples[1:] == triples[:-1]),
     )
-    line_counts = len(lines) - len(set(lines)), sum(line[-1] not in b".?!\"" for line in lines)
-    shares = [
-        *byte_shares,
-        *(count / max(len(words), 1) for count in word_counts),
-        *(count / max(len(lines), 1) for count in line_counts),
-    ]
-    sizes = len(words), len(text) / max(len(words), 1), len(words) / max(len(lines), 1)
-    return np.concatenate([np.sqrt(shares), list(map(log1p, sizes))])
+    line_counts = len(lines) - len(set(lines)), sum(line[-1] not in b'.?!"' for line in lines)
+    # The divisors are padded, since the shares of a very short text are mostly chance.
+    all_bytes, all_words, all_lines = len(text) + 50, len(words) + 10, len(lines) + 5
+    shares = byte_counts / all_bytes, np.divide(word_counts, all_words), np.divide(line_counts, all_lines)
+    return np.concatenate([*shares, np.log([all_words, all_bytes / all_words])])
