@@ -50,10 +50,9 @@ def assign_shards(
     release(sized, group_ends)
 
     placed = layout.withColumn("shard", count_up_to(cuts, F.col("start")))
-    openings = placed.groupBy("shard").agg(F.min("place").alias("first_place"))
-    return placed.join(F.broadcast(openings), "shard").selectExpr(
-        "row_key.id", "size", "text_crc32", "shard", "place - first_place AS slot", "row_key"
-    )
+    first_places = sorted(first for _, first in placed.groupBy("shard").agg(F.min("place")).collect())
+    slot = F.col("place") - F.get(F.lit(first_places).cast("array<long>"), "shard")
+    return placed.select("row_key.id", "size", "text_crc32", "shard", slot.alias("slot"), "row_key")
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, id_col: str = "doc_id", text_col: str = "text") -> None:
