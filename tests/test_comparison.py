@@ -99,10 +99,16 @@ def test_control_years_line_up_across_new_year(spark):
     assert_rows(compared, [(2019, 1, 2, 1, 100.0), (2020, 10, 30, 20, 200.0)])
 
 
-@pytest.mark.parametrize("weeks", [0, 27])
-def test_impossible_widths_are_refused(weeks):
-    with pytest.raises(ValueError, match="weeks must be"):
-        EventWindow(CHANGE_DATE, weeks)
+def test_impossible_widths_are_refused(spark):
+    with pytest.raises(ValueError, match="weeks must be at least"):
+        EventWindow(CHANGE_DATE, 0)
+    with pytest.raises(ValueError, match="weeks must be at most"):
+        before_after(cleaned(spark, []), EventWindow(CHANGE_DATE, 27), years=[2019, 2020])
+
+
+def test_one_year_may_be_compared_over_any_width(spark):
+    rows = weeks_of({25 - 53: 1, 25 - 52: 20, 1: 300, 53: 4000, 25 + 51: 50_000, 25 + 52: 6})
+    assert_rows(before_after(cleaned(spark, rows), EventWindow(CHANGE_DATE, 52)), [(320, 54_000, 53_680, 16_775.0)])
 
 
 def test_each_event_has_its_own_width_and_platform(spark):

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillshift.functions.arithmetic import wide
 from tillshift.operators.comparison import before_after
 from tillshift.operators.periods import EventWindow
-from tillshift.sources.scratch import materialize
+from tillshift.operators.ranking import with_position
 
 RESAMPLES = 2000
 MIN_REGIONS = 8
 
-# About this many regions are resampled together in one task.
+# This many regions are resampled together in one task.
 BLOCK_REGIONS = 5000
 
 _SALES = ("sales_before", "sales_after")
@@ -34,24 +34,26 @@ def bootstrap_interval(
     Regions need sales above 0 on both sides, and a group needs `MIN_REGIONS` of them. Draws are seeded
     by the group's name, so the result does not depend on the order or partitioning of the input.
     """
-    regions = materialize(
-        before_after(clean, window, [*by, "region"])
-        .where("sales_before > 0 AND sales_after > 0")
-        .select(*by, "region", *_SALES)
-    )
+    units = before_after(clean, window, [*by, "region"]).where("sales_before > 0 AND sales_after > 0")
+    regions = with_position(units.select(*by, "region", *_SALES), [*by, "region"], "position")
     groups = (
         regions.groupBy(*by)
-        .agg(F.count("*").alias("region_count"), _percent_change().alias("percent_change"))
+        .agg(
+            F.count("*").alias("region_count"),
+            _percent_change().alias("percent_change"),
+            F.min("position").alias("first_position"),
+        )
         .where(F.col("region_count") >= MIN_REGIONS)
     )
-    block = F.pmod(F.xxhash64("region"), F.ceil(F.col("region_count") / block_regions))
-    blocks = regions.join(groups, list(by)).withColumn("seed", F.xxhash64(*by, block))
+    block = F.expr(f"(position - first_position) div {block_regions}")
+    blocks = regions.join(groups, list(by)).withColumns({"block": block, "seed": F.xxhash64(*by)})
+    groups = groups.drop("first_position")
     group_columns = groups.columns
 
     def resample(block: pa.Table) -> pa.Table:
-        return _resampled_totals(block, group_columns, resamples)
+        return _resampled_totals(block, group_columns, resamples, block_regions)
 
-    draws = blocks.groupBy(*by, "seed").applyInArrow(resample, _draw_schema(groups))
+    draws = blocks.groupBy(*by, "block").applyInArrow(resample, _draw_schema(groups))
     tail = (1 - confidence) / 2
     ranked = F.sort_array(F.collect_list("resampled"))
     return (
@@ -65,6 +67,22 @@ def bootstrap_interval(
     )
 
 
+def draws_in_block(seed: int, regions: int, block: int, block_regions: int, resamples: int) -> np.ndarray:
+    """How many of each resample's `regions` draws fall in one block.
+
+    The draws are split binomially between the two halves of the blocks, and so on down. Each split is seeded
+    by its place in that tree, so tasks agree on it without talking, and the blocks' counts add up exactly.
+    """
+    counts = np.full(resamples, regions)
+    low, high = 0, -(-regions // block_regions)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * block_regions / (min(high * block_regions, regions) - low * block_regions)
+        left = np.random.default_rng([seed, low, high]).binomial(counts, share)
+        low, high, counts = (low, middle, left) if block < middle else (middle, high, counts - left)
+    return counts
+
+
 def _percent_change() -> Column:
     old, new = (F.sum(wide(name)) for name in _SALES)
     return F.try_divide((100 * (new - old)).cast("double"), old.cast("double"))
@@ -74,19 +92,14 @@ def _draw_schema(groups: DataFrame) -> str:
     return f"{groups.schema.toNullable().toDDL()}, resample bigint, sales_before double, sales_after double"
 
 
-def _resampled_totals(block: pa.Table, group_columns: Sequence[str], resamples: int) -> pa.Table:
-    """One block's sales in each resample.
-
-    A group that fits in one block draws exactly as many regions as it has. In a larger group each block
-    draws a Poisson number, which needs no agreement between tasks. That is the same bootstrap with a
-    total that varies slightly, and a ratio over thousands of regions is insensitive to this.
-    """
+def _resampled_totals(block: pa.Table, group_columns: Sequence[str], resamples: int, block_regions: int) -> pa.Table:
+    """One block's sales in each resample."""
     size = block.num_rows
     in_order = block.sort_by("region")
     sales = np.array([in_order[name].to_numpy() for name in _SALES], dtype=float)
-    random = np.random.default_rng(abs(block["seed"][0].as_py()))
-    is_whole_group = size == block["region_count"][0].as_py()
-    counts = np.full(resamples, size) if is_whole_group else random.poisson(size, resamples)
+    seed, regions, number = (abs(block[name][0].as_py()) for name in ("seed", "region_count", "block"))
+    counts = draws_in_block(seed, regions, number, block_regions, resamples)
+    random = np.random.default_rng([seed, number, number + 1])
     totals = np.array([sales.take(random.integers(size, size=count), axis=1).sum(axis=1) for count in counts])
     result = block.select(group_columns).take(np.zeros(resamples, dtype=int))
     for name, values in zip(("resample", *_SALES), (np.arange(resamples), *totals.T)):

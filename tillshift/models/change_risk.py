@@ -1,7 +1,7 @@
 """Which regions and customer groups a future change would hurt most, learned from past events and pilots.
 
-1. Every past event is measured in every series that it reached, net of that series' own movement over
-   the same weeks a year away.
+1. Every past event is measured in every series that it reached, over its own width and net of that series'
+   movement over the same weeks of another year.
 2. An event counts as far as it hurt the same series as the event that the future one resembles.
 3. A series' prediction is that event's average effect, plus an effect of its customer group and one of
    its region. Both are shrunk towards 0 by as much as the noise calls for, and untried series get them too.
@@ -15,42 +15,49 @@ from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import clamp
 from tillshift.functions.columns import not_null
-from tillshift.functions.dates import add_weeks
-from tillshift.operators.events import started_pilots, weeks_around
+from tillshift.functions.dates import add_weeks, week_start
+from tillshift.operators.cleansing import FIRST_DATE, LAST_DATE
+from tillshift.operators.events import in_weeks_of, started_pilots, weeks_around
 from tillshift.operators.joins import broadcast_if_small
 from tillshift.operators.periods import after, before
 from tillshift.operators.ranking import with_rank
 from tillshift.operators.series import weekly_totals
 from tillshift.sources.schemas import SERIES
-from tillshift.sources.scratch import materialize
+from tillshift.sources.scratch import materialize, release
 
-# Effects are measured, and predicted, over an event's first weeks.
-HORIZON_WEEKS = 12
+MAX_EFFECT = 0.7
 
 _GROUP = ["platform", "segment", "customer_type"]
+_PERIOD = ["event_id", "start_week", "width_weeks"]
 _WEEKS_PER_YEAR = 52
 
-# A measured effect beyond this, in logarithms, is taken for an opening, a closure or a fault in the data.
-_MAX_EFFECT = 0.7
-
 
 def change_risk(
-    clean: DataFrame, events: DataFrame, rollouts: DataFrame, like_event: int, active_since: date, waves: int = 4
+    clean: DataFrame,
+    events: DataFrame,
+    rollouts: DataFrame,
+    like_event: int,
+    active_since: date,
+    waves: int = 4,
+    max_effect: float = MAX_EFFECT,
 ) -> DataFrame:
     """Predict the effect of a change that resembles `like_event` on every series selling since a date.
 
     `risk_rank` 1 is the series hurt most. `rollout_wave` 1 holds the safest series, to start with.
     `region_evidence` is about the number of measured series behind the region's part of the prediction.
+    A measured effect beyond `max_effect`, in logarithms, is taken for an opening, a closure or a fault in
+    the data, and counts as only that large.
     """
-    weekly = materialize(weekly_totals(clean, SERIES).where("total_sales > 0"))
-    typical, surprises = _surprises(materialize(past_effects(weekly, events, rollouts)), like_event)
+    effects = materialize(past_effects(clean, events, rollouts, like_event, max_effect))
+    typical, surprises = _surprises(effects, like_event)
     groups = _shrunken_means(surprises, _GROUP, "group")
     unexplained = surprises.join(groups, _GROUP).withColumn("surprise", F.col("surprise") - F.col("group_effect"))
     regions = _shrunken_means(unexplained, ["region"], "region")
 
     change = F.expm1(F.zeroifnull("group_effect") + F.zeroifnull("region_effect") + typical)
     predicted = materialize(
-        weekly.where(F.col("week_start") >= active_since)
+        _selling_weeks(clean.where(F.col("year") >= active_since.year).where(F.col("week_date") >= active_since))
+        .where(F.col("week_start") >= active_since)
         .groupBy(*SERIES)
         .agg(F.avg("total_sales").alias("weekly_sales"))
         .join(groups, _GROUP, "left")
@@ -63,50 +70,77 @@ def change_risk(
             F.round(F.col("weekly_sales") * change, 2).alias("predicted_weekly_change"),
         )
     )
+    release(effects, surprises)
     wave = waves - F.floor((F.col("risk_rank") - 1) * waves / max(predicted.count(), 1))
     ranked = with_rank(predicted, "predicted_percent", "risk_rank")
     return ranked.withColumn("rollout_wave", wave.cast("int"))
 
 
-def past_effects(weekly: DataFrame, events: DataFrame, rollouts: DataFrame) -> DataFrame:
-    """The `effect`, in logarithms, of each event on each series of the weekly totals that it reached.
+def past_effects(
+    clean: DataFrame, events: DataFrame, rollouts: DataFrame, preferred_event: int, max_effect: float = MAX_EFFECT
+) -> DataFrame:
+    """The `effect`, in logarithms, of each event on each series that it reached.
+
+    An event with pilots reached only those, each from its own date. Any other reached every region. The
+    control is the same window in the nearest earlier year in which it ends before the event begins, or else in
+    the nearest later one in which it begins after the event's weeks.
 
-    An event with pilots reached only those, each from its own date. Any other reached every region.
-    The control is the year before, or the year after for a series with no such history.
+    Events that start in a series in the same week cannot be told apart there, and are measured as one: as
+    `preferred_event` if that is among them, and otherwise as the widest.
     """
-    events = events.where("width_weeks >= 1").withColumn("width_weeks", F.least("width_weeks", F.lit(HORIZON_WEEKS)))
-    columns = ["event_id", *SERIES, "years_away", "week_offset", "total_sales"]
-    everywhere = _weeks_of_events(weekly, events.join(rollouts, "event_id", "left_anti")).select(columns)
-    piloted = _weeks_of_pilots(weekly, started_pilots(events, rollouts)).select(columns)
+    general = events.join(rollouts, "event_id", "left_anti").withColumn("start_week", week_start("event_date"))
+    general_weeks = _with_control_weeks(general.selectExpr(*_PERIOD, "platform AS scope"))
+    pilots = started_pilots(events, rollouts)
+    pilot_weeks = _with_control_weeks(pilots.select("start_week", "width_weeks").distinct())
+
+    # With the weeks of a series together, repeating them for each event that needs them takes no shuffle.
+    everywhere = (
+        _selling_weeks(in_weeks_of(clean, general_weeks))
+        .repartition(*SERIES)
+        .join(broadcast_if_small(general_weeks), "week_start")
+        .where("scope IS NULL OR scope = platform")
+    )
+    piloted = (
+        _selling_weeks(in_weeks_of(clean, pilot_weeks))
+        .join(_with_controls(pilots), "region")
+        .withColumn("week_offset", F.datediff("week_start", "opening") / 7)
+        .where("week_offset >= -width_weeks AND week_offset < width_weeks")
+    )
+    precedence = F.struct(F.col("event_id") != preferred_event, -F.col("width_weeks"), "event_id", "effect")
+    return (
+        _measured(everywhere)
+        .union(_measured(piloted))
+        .groupBy(*SERIES, "start_week")
+        .agg(F.min(precedence).alias("one"))
+        .select("one.event_id", *SERIES, clamp("one.effect", max_effect).alias("effect"))
+    )
 
-    def movement(years_away: int) -> Column:
-        log_sales = F.when(F.col("years_away") == years_away, F.log("total_sales"))
-        return F.avg(after(log_sales)) - F.avg(before(log_sales))
 
-    effect = movement(0) - F.coalesce(movement(-1), movement(1))
-    effects = everywhere.union(piloted).groupBy("event_id", *SERIES).agg(clamp(effect, _MAX_EFFECT).alias("effect"))
-    return effects.where(not_null("effect"))
+def _selling_weeks(clean: DataFrame) -> DataFrame:
+    return weekly_totals(clean, SERIES).where("total_sales > 0")
 
 
-def _weeks_of_events(weekly: DataFrame, events: DataFrame) -> DataFrame:
-    event_weeks = (
-        weeks_around(events, "event_date")
-        .withColumn("years_away", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("week_start", add_weeks("week_start", F.col("years_away") * _WEEKS_PER_YEAR))
-        .select("event_id", "week_start", "years_away", "week_offset", F.col("platform").alias("event_platform"))
+def _with_controls(periods: DataFrame) -> DataFrame:
+    """Repeat each period for its own year and its two control years, as `years_away` and that year's `opening`."""
+    years = F.col("width_weeks") / _WEEKS_PER_YEAR
+    return (
+        periods.withColumn("years_away", F.explode(F.array(-F.ceil(years), F.lit(0), F.ceil(2 * years))))
+        .where(F.abs("years_away") <= LAST_DATE.year - FIRST_DATE.year)
+        .withColumn("opening", add_weeks("start_week", F.col("years_away") * _WEEKS_PER_YEAR))
     )
-    matched = weekly.join(broadcast_if_small(event_weeks), "week_start")
-    return matched.where("event_platform IS NULL OR event_platform = platform")
 
 
-def _weeks_of_pilots(weekly: DataFrame, pilots: DataFrame) -> DataFrame:
-    weeks_away = F.datediff("week_start", "start_week") / 7
-    years_away = F.rint(weeks_away / _WEEKS_PER_YEAR)
-    return (
-        weekly.join(pilots, "region")
-        .withColumns({"years_away": years_away, "week_offset": weeks_away - years_away * _WEEKS_PER_YEAR})
-        .where("abs(years_away) <= 1 AND week_offset >= -width_weeks AND week_offset < width_weeks")
-    )
+def _with_control_weeks(periods: DataFrame) -> DataFrame:
+    return weeks_around(_with_controls(periods), "opening")
+
+
+def _measured(weeks: DataFrame) -> DataFrame:
+    def movement(side: int) -> Column:
+        log_sales = F.when(F.signum("years_away") == side, F.log("total_sales"))
+        return F.avg(after(log_sales)) - F.avg(before(log_sales))
+
+    effect = (movement(0) - F.coalesce(movement(-1), movement(1))).alias("effect")
+    return weeks.groupBy(*SERIES, *_PERIOD).agg(effect).where(not_null("effect"))
 
 
 def _surprises(effects: DataFrame, like_event: int) -> tuple[float, DataFrame]:

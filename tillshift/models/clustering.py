@@ -10,7 +10,6 @@ from tillshift.operators.series import observed_weeks
 
 # The grouping is final once no more than this share of the regions has a nearer centre than its own.
 SETTLED_SHARE = 0.02
-_MAX_PASSES = 200
 
 
 def response_profiles(clean: DataFrame, window: EventWindow) -> DataFrame:
@@ -37,13 +36,18 @@ def cluster_regions(clean: DataFrame, window: EventWindow, clusters: int) -> Dat
 
     The search starts from equal runs of the regions in order of `profile_mean`, so it needs no random
     numbers, can only improve on that simple grouping, and tends to number the worst-hit kind 0.
-    Each pass is one aggregate, and only the group means are collected.
+    Each pass is one aggregate, and only the group means are collected. Passes go on until the grouping is
+    settled, which each brings nearer. Should rounding ever lead back to earlier means, that is an error.
     """
     profiles = with_position(response_profiles(clean, window), ["profile_mean", "region"], "position")
     count = profiles.count()
     grouping = _equal_runs(F.col("position"), count, clusters)
     centres, _ = _regroup(profiles, grouping, grouping, window.weeks)
-    for _ in range(_MAX_PASSES):
+    visited = []
+    while True:
+        if centres in visited:
+            raise ArithmeticError("The grouping of the regions does not settle.")
+        visited.append(centres)
         nearest = _nearest(centres)
         next_centres, moved = _regroup(profiles, grouping, nearest, window.weeks)
         if moved <= SETTLED_SHARE * count:

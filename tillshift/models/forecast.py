@@ -1,7 +1,7 @@
 """What each region would have sold after an event if nothing had changed.
 
 A forecast is the region's current level times a seasonal factor. The factor is the whole business's
-pattern in the same weeks of earlier years, plus the region's own departure from it, smoothed over
+pattern in the same weeks of all earlier years, plus the region's own departure from it, smoothed over
 neighbouring weeks and shrunk where there is little history. Everything is in logarithms, and levels
 are medians, so that a spike or an outage does not carry into the forecast.
 """
@@ -13,32 +13,30 @@ from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import clamp
 from tillshift.functions.columns import not_null, sums
-from tillshift.operators.periods import EventWindow, before
+from tillshift.operators.periods import ALL_YEARS, EventWindow, before
 from tillshift.operators.series import observed_weeks
 from tillshift.sources.scratch import materialize
 
-HISTORY_YEARS = 2
-
 # A region's own pattern is the median over this many weeks on each side.
 _SMOOTHING_WEEKS = 2
 
 # The common pattern counts for as much as this many weeks of a region's own history.
 _PRIOR_WEEKS = 0.5
 
-# No single region pulls the common pattern by more than this, in logarithms.
-_MAX_PULL = 0.5
-
 
-def counterfactual_forecast(clean: DataFrame, window: EventWindow, years: Sequence[int]) -> DataFrame:
+def counterfactual_forecast(
+    clean: DataFrame, window: EventWindow, years: Sequence[int], max_pull: float = 0.5
+) -> DataFrame:
     """Forecast the weeks from the event on, in each of `years`, from what was known before that week.
 
     A year without the event is a backtest. A region needs totals in half of the weeks before.
-    `baseline_sales`, their plain mean, is the simple forecast to compare with.
+    `baseline_sales`, their plain mean, is the simple forecast to compare with. No single region pulls the
+    common pattern by more than `max_pull`, in logarithms.
     """
-    history = range(min(years) - HISTORY_YEARS, max(years) + 1)
-    weeks = materialize(_weeks_with_history(observed_weeks(clean, window, ["region"], history), window, years))
+    history = observed_weeks(clean, window, ["region"], ALL_YEARS).where(F.col("year") <= max(years))
+    weeks = materialize(_weeks_with_history(history, window, years))
 
-    pull = clamp("past_shape", _MAX_PULL)
+    pull = clamp("past_shape", max_pull)
     # Decimals add up the same in any order. There is one row per forecast year and week of the window.
     common = (
         weeks.where(not_null("past_shape"))
@@ -105,7 +103,7 @@ def _weeks_with_history(observed: DataFrame, window: EventWindow, years: Sequenc
     age = F.col("forecast_year") - F.col("year")
     known = (
         shaped.withColumn("forecast_year", F.explode(F.lit(list(years))))
-        .where(age.between(0, HISTORY_YEARS))
+        .where(age >= 0)
         .groupBy("region", "forecast_year", "week_offset")
         .agg(
             F.max(F.when(age == 0, F.col("total_sales"))).alias("actual_sales"),

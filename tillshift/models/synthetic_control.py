@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import clamp
 from tillshift.functions.dates import MONTH_NAMES
-from tillshift.operators.events import enrolled_regions, started_pilots, weeks_around
+from tillshift.operators.events import enrolled_regions, started_pilots
 from tillshift.operators.series import weekly_totals
-from tillshift.sources.scratch import materialize
+from tillshift.sources.scratch import materialize, release
 
-# Weights are learned on the observed weeks among this many before the start, and need a few of them.
-HISTORY_WEEKS = 104
+# Weights are learned on all observed weeks before the start, and need a few of them.
 MIN_HISTORY_WEEKS = 4
 
 # A cohort's number is its position here. Peak and growth are relative to the whole business.
@@ -35,9 +34,6 @@ BLOCK_PILOTS = 1000
 _DAYS_PER_YEAR = 365.25
 _PILOT = ["event_id", "region"]
 
-# No spike or outage of one region pulls its cohort by more than this, in logarithms.
-_MAX_PULL = 1.0
-
 # Weeks that miss by more than this, in logarithms, count for less in the fit (Huber's loss).
 _USUAL_MISS = 0.1
 
@@ -52,15 +48,16 @@ _FIT_SCHEMA = (
 
 
 def synthetic_control(
-    clean: DataFrame, events: DataFrame, rollouts: DataFrame, block_pilots: int = BLOCK_PILOTS
+    clean: DataFrame, events: DataFrame, rollouts: DataFrame, block_pilots: int = BLOCK_PILOTS, max_pull: float = 1.0
 ) -> DataFrame:
     """One row per started pilot, with what it sold over the event's width and what its blend would have.
 
     Only weeks with sales above 0 count, so an outage is not taken for an effect. `fit_error` is the
     blend's typical relative miss before the start, and says how far to trust `sales_effect` and
-    `percent_effect`. They are null for pilots with too little to learn from.
+    `percent_effect`. They are null for pilots with too little to learn from. No spike or outage of one
+    region pulls its cohort by more than `max_pull`, in logarithms.
     """
-    weekly = _regions_in_cohorts(clean)
+    weekly = _regions_in_cohorts(clean, max_pull)
     pilots = started_pilots(events, rollouts)
     block_counts = pilots.groupBy("event_id").agg(F.ceil(F.count("*") / block_pilots).alias("blocks"))
     pilots = materialize(
@@ -70,7 +67,7 @@ def synthetic_control(
     week_offset = (F.datediff("week_start", "start_week") / 7).cast("int")
     pilot_weeks = (
         pilots.join(weekly, "region")
-        .where(week_offset.between(-HISTORY_WEEKS, F.col("width_weeks") - 1))
+        .where(week_offset < F.col("width_weeks"))
         .select(*_PILOT, "block", "day", week_offset.alias("week_offset"), "total_sales")
     )
     cohort_weeks = _cohort_series(weekly, pilots, enrolled_regions(rollouts))
@@ -88,7 +85,7 @@ def synthetic_control(
     )
 
 
-def _regions_in_cohorts(clean: DataFrame) -> DataFrame:
+def _regions_in_cohorts(clean: DataFrame, max_pull: float) -> DataFrame:
     """Weekly totals above 0 with the region's `cohort` and `relative`, their logarithm less its average one.
 
     The cohort follows from the phase of the region's yearly cycle and from its growth, both measured
@@ -102,13 +99,15 @@ def _regions_in_cohorts(clean: DataFrame) -> DataFrame:
     )
     # One row per calendar week.
     common = F.broadcast(weekly.groupBy("day").agg(F.avg("relative").alias("common")))
-    own = clamp(F.col("relative") - F.col("common"), _MAX_PULL)
+    own = clamp(F.col("relative") - F.col("common"), max_pull)
     angle = F.col("day") * (math.tau / _DAYS_PER_YEAR)
     phase = F.atan2(F.covar_pop(own, F.sin(angle)).over(region), F.covar_pop(own, F.cos(angle)).over(region))
     peak_month = F.pmod(F.floor(phase * (len(MONTH_NAMES) / math.tau)), F.lit(len(MONTH_NAMES)))
     grows_faster = (F.covar_pop(own, "day").over(region) > 0).cast("int")
     classed = {"cohort": (2 * peak_month + grows_faster).cast("int"), "relative": F.col("common") + own}
-    return materialize(weekly.join(common, "day").withColumns(classed).drop("common"))
+    in_cohorts = materialize(weekly.join(common, "day").withColumns(classed).drop("common"))
+    release(weekly)
+    return in_cohorts
 
 
 def _cohort_series(weekly: DataFrame, pilots: DataFrame, enrolled: DataFrame) -> DataFrame:
@@ -124,14 +123,13 @@ def _cohort_series(weekly: DataFrame, pilots: DataFrame, enrolled: DataFrame) ->
     overall = weekly.groupBy("cohort", "day").agg(*total_and_regions("all"))
     inside = weekly.join(enrolled, "region").groupBy(*keys).agg(*total_and_regions("enrolled"))
 
-    reach = F.greatest("width_weeks", F.lit(HISTORY_WEEKS)).alias("width_weeks")
-    starts = pilots.select("event_id", "block", "start_week", reach).distinct()
-    days = weeks_around(starts, "start_week").select("event_id", "block", F.unix_date("week_start").alias("day"))
+    first_day, last_day = weekly.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
+    every_week = F.explode(F.sequence(F.lit(first_day), F.lit(last_day), F.lit(7)))
+    days = pilots.select("event_id", "block").distinct().withColumn("day", every_week)
 
     donors = F.col("all_regions") - F.zeroifnull("enrolled_regions")
     return (
-        days.distinct()
-        .join(overall, "day")
+        days.join(overall, "day")
         .join(inside, keys, "left")
         .where(donors > 0)
         .withColumn("relative", (F.col("all_total") - F.zeroifnull("enrolled_total")) / donors)

@@ -16,7 +16,7 @@ from tillshift.functions.dates import add_weeks, week_start
 from tillshift.operators.cleansing import FIRST_DATE, LAST_DATE
 from tillshift.operators.comparison import compare_periods
 from tillshift.operators.joins import broadcast_if_small
-from tillshift.operators.periods import period_sums
+from tillshift.operators.periods import in_weeks, period_sums
 from tillshift.operators.series import weekly_totals
 from tillshift.sources.scratch import materialize
 
@@ -39,13 +39,18 @@ def weeks_around(periods: DataFrame, start: str) -> DataFrame:
     )
 
 
+def in_weeks_of(clean: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The clean rows dated in any `week_start` of a table. The calendar bounds the number that is collected."""
+    return in_weeks(clean, (monday for (monday,) in weeks.select("week_start").distinct().collect()))
+
+
 def impact_of_events(clean: DataFrame, events: DataFrame, by: Sequence[str]) -> DataFrame:
     """The comparison per group for every event, each with its own date, width and platform, from one scan."""
-    dated = clean.where(not_null(*by, "week_date")).withColumn("week_start", week_start("week_date"))
-    weekly = dated.groupBy(*dict.fromkeys([*by, "platform", "week_start"])).agg(*sums("sales"))
     event_weeks = weeks_around(events, "event_date").select(
         "event_id", "week_start", "week_offset", F.col("platform").alias("event_platform")
     )
+    dated = in_weeks_of(clean, event_weeks).where(not_null(*by)).withColumn("week_start", week_start("week_date"))
+    weekly = dated.groupBy(*dict.fromkeys([*by, "platform", "week_start"])).agg(*sums("sales"))
     affected = weekly.join(broadcast_if_small(event_weeks), "week_start").where(
         "event_platform IS NULL OR event_platform = platform"
     )

@@ -1,6 +1,7 @@
 """The weeks before and after an event, and their counterparts in other years."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Literal
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tillshift.functions.columns import ColumnOrName, as_column
 from tillshift.functions.dates import add_weeks
+from tillshift.operators.cleansing import FIRST_DATE, LAST_DATE
 
 ALL_YEARS = "all"
 
 # Which years a comparison pools: None for the event's own, a list of years, or ALL_YEARS.
 Years = Sequence[int] | Literal["all"] | None
 
-# Any wider, and the windows of neighbouring years would overlap.
-MAX_WEEKS = 26
+# Any wider, and the windows of neighbouring years would overlap. One year's window may have any width.
+MAX_POOLED_WEEKS = 26
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ class EventWindow:
     weeks: int
 
     def __post_init__(self):
-        if not 1 <= self.weeks <= MAX_WEEKS:
-            raise ValueError(f"weeks must be from 1 to {MAX_WEEKS}, not {self.weeks}.")
+        if self.weeks < 1:
+            raise ValueError(f"weeks must be at least 1, not {self.weeks}.")
 
     @property
     def year(self) -> int:
@@ -65,16 +67,47 @@ class EventWindow:
         return inside if years == ALL_YEARS else inside.where(F.col("year").isin(*years))
 
     def _across_new_year(self, clean: DataFrame, years: Years) -> DataFrame:
-        """Shift the calendar until the event is in mid-year, where week numbers do not wrap."""
+        """Count weeks by dates for one year. For more, shift the calendar until the event is in mid-year."""
         if years != ALL_YEARS:
-            clean = clean.where(F.col("year").between(min(years) - 1, max(years) + 1))
-        middle = MAX_WEEKS + 1
+            clean = in_weeks(clean, (monday for year in years for monday in self._mondays(year)))
+            if len(years) == 1:
+                offset = F.floor(F.datediff("week_date", F.lit(self._opening(years[0]))) / 7).cast("int")
+                return clean.withColumns({"year": F.lit(years[0]), "week_offset": offset})
+        if self.weeks > MAX_POOLED_WEEKS:
+            raise ValueError(f"weeks must be at most {MAX_POOLED_WEEKS} for several years, not {self.weeks}.")
+        middle = MAX_POOLED_WEEKS + 1
         shifted = add_weeks("week_date", middle - self.week_number)
         aligned = clean.withColumns(
             {"year": F.extract(F.lit("yearofweek"), shifted), "week_offset": F.weekofyear(shifted) - middle}
         )
         return aligned.where(F.col("week_offset").between(-self.weeks, self.weeks - 1))
 
+    def _opening(self, year: int) -> date:
+        """The Monday of the event's week number in a year."""
+        return date.fromisocalendar(year, 1, 1) + timedelta(weeks=self.week_number - 1)
+
+    def _mondays(self, year: int) -> list[date]:
+        """The weeks of a year's window in which a report can be dated."""
+        opening = self._opening(year)
+        first, last = ((day - opening).days // 7 for day in (FIRST_DATE, LAST_DATE))
+        return [opening + timedelta(weeks=step) for step in range(max(-self.weeks, first), min(self.weeks, last + 1))]
+
+
+def in_weeks(clean: DataFrame, mondays: Iterable[date]) -> DataFrame:
+    """The clean rows dated in the weeks of these Mondays. A stored table is read only in their partitions."""
+    numbers, days = defaultdict(set), set()
+    for monday in mondays:
+        days.add(f"DATE '{monday}'")
+        for day in (monday, monday + timedelta(days=6)):
+            numbers[day.year].add(day.isocalendar().week)
+    if not days:
+        return clean.where("false")
+    partitions = (
+        f"year = {year} AND week_number IN ({', '.join(map(str, sorted(weeks)))})" for year, weeks in numbers.items()
+    )
+    # The first and last days of a calendar year can share a week number, so the dates have the last word.
+    return clean.where(" OR ".join(partitions)).where(f"next_day(week_date - 7, 'MO') IN ({', '.join(sorted(days))})")
+
 
 def before(value: ColumnOrName) -> Column:
     """The value in rows before the event and null in the others, for use inside an aggregate."""
