@@ -3,24 +3,30 @@
 import re
 import subprocess
 import sys
+from datetime import date
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support.building import change, frame, sale, upload
+from tests.support.building import change, frame, sale, upload, weeks_of
 from tests.support.comparing import assert_same_table, run_sql
 from tests.support.settings import session_settings
-from tillshift import clean_weekly_sales
+from tillshift import EventWindow, Warehouse, before_after, clean_weekly_sales
+from tillshift.jobs.rebuild import rebuild_clean_table
 from tillshift.models import bootstrap, sales_index, synthetic_control
+from tillshift.models.demographic import score_families
+from tillshift.operators import outliers
 from tillshift.operators.corrections import apply_corrections, latest_corrections, usable_corrections
+from tillshift.operators.events import impact_of_events
 from tillshift.operators.joins import broadcast_if_small
+from tillshift.operators.quality import repeated_keys
 from tillshift.operators.ranking import with_rank
 from tillshift.operators.uploads import parse_lines, replace_weeks, uploaded_sales
 from tillshift.plans.directory import QUERIES
 from tillshift.plans.sql import sql_for
-from tillshift.sources.schemas import SALES_CHANGES, UPLOAD_LINES
+from tillshift.sources.schemas import BUSINESS_EVENTS, SALES_CHANGES, SERIES, UPLOAD_LINES, WEEKLY_SALES
 from tillshift.sources.scratch import materialize
 
 # Settings under which a few thousand rows behave like a table too large to broadcast.
@@ -84,6 +90,52 @@ def test_a_stored_table_is_read_only_in_the_weeks_and_columns_needed(spark, smal
     assert "Join" not in plan
 
 
+@pytest.fixture(scope="module")
+def stored_weeks(spark):
+    rows = weeks_of(dict.fromkeys(range(-8, 30), 5))
+    return rebuild_clean_table(frame(spark, WEEKLY_SALES, rows), Warehouse.scratch(spark)).read()
+
+
+def partitions_read(rows: DataFrame) -> int:
+    """How many partitions the plan's first scan selects."""
+    return rows._jdf.queryExecution().sparkPlan().collectLeaves().head().selectedPartitions().partitionCount()
+
+
+@pytest.mark.parametrize(("day", "weeks"), [(date(2020, 3, 11), 12), (date(2019, 12, 30), 4)], ids=str)
+def test_a_window_that_crosses_new_year_reads_only_its_own_weeks(stored_weeks, day, weeks):
+    compared = before_after(stored_weeks, EventWindow(day, weeks))
+    assert partitions_read(compared) == 2 * weeks
+    assert compared.first() == (5 * weeks, 5 * weeks, 0, 0.0)
+
+
+def test_a_list_of_events_reads_only_their_weeks(spark, stored_weeks):
+    listed = [(1, "one", date(2020, 6, 15), 4, None), (2, "two", date(2020, 1, 1), 1, None)]
+    events = frame(spark, BUSINESS_EVENTS, listed)
+    assert partitions_read(impact_of_events(stored_weeks, events, ["region"])) == 10
+
+
+def test_outliers_take_two_scans_and_no_list_even_with_a_hot_series(skewed_sales, monkeypatch):
+    monkeypatch.setattr(outliers, "materialize", lambda rows: rows)
+    plan = executed_plan(outliers.median_outliers(skewed_sales, SERIES, "avg_transactions", 10))
+    assert plan.count("FileScan") == 2 and "collect_list" not in plan
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda clean: outliers.median_outliers(clean, SERIES, "avg_transactions", 1),
+        lambda clean: score_families(clean, [2020], 2020),
+        lambda clean: replace_weeks(clean.limit(0), clean.withColumn("file_id", F.col("year"))),
+        repeated_keys,
+    ],
+    ids=["outliers", "demographic", "uploaded rows", "repeated keys"],
+)
+def test_a_hot_series_is_split_when_it_is_joined_to_its_summary(spark, skewed_sales, operator):
+    mixed = skewed_sales.withColumn("demographic", F.expr("IF(transactions % 3 = 0, 'Couples', 'Families')"))
+    with session_settings(spark, AS_IF_LARGE):
+        assert "skew=true" in executed_plan(operator(mixed))
+
+
 def test_a_hot_key_is_split_when_corrections_are_too_many_to_broadcast(spark, skewed_sales):
     changes = frame(spark, SALES_CHANGES, [change(1, "upsert", 1, sale(25, 5))])
     latest = materialize(latest_corrections(usable_corrections(changes)))

@@ -47,8 +47,7 @@ def test_slices_that_tie_for_last_place_all_stay(spark):
     assert_rows(worst.select("region", "loss_rank"), [("A", 1), ("B", 2), ("C", 2), ("D", 2)])
 
 
-@pytest.mark.parametrize("task_rows", [0, 50, 10_000], ids=["all counted", "mixed", "all sorted"])
-def test_outliers_are_the_same_whichever_way_a_group_goes(spark, task_rows):
+def test_outliers_follow_from_exact_medians_in_groups_of_any_size(spark):
     random = Random(2)
     sizes = {"hot": 300, None: 61, "even": 20, "odd": 21, "lone": 1}
     groups = {name: [int(20 * random.paretovariate(1)) - 30 for _ in range(size)] for name, size in sizes.items()}
@@ -59,7 +58,7 @@ def test_outliers_are_the_same_whichever_way_a_group_goes(spark, task_rows):
         spread = median_low(abs(value - middle) for value in values)
         expected += [(name, value, middle, spread) for value in values if 0 < 3 * spread < abs(value - middle)]
     rows = [(name, value) for name, values in groups.items() for value in (*values, None)]
-    assert_rows(median_outliers(table_of(spark, rows, "name", "value"), ["name"], "value", 3, task_rows), expected)
+    assert_rows(median_outliers(table_of(spark, rows, "name", "value"), ["name"], "value", 3), expected)
 
 
 def chain(length: int) -> dict[int, int]:

@@ -2,74 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillshift.functions.columns import not_null, sums
+from tillshift.functions.columns import not_null
 from tillshift.operators.joins import join_matching_nulls
-from tillshift.operators.ranking import running_totals
 from tillshift.sources.scratch import materialize
 
-# The largest group that is sorted inside one task. Beyond this, counting is also the cheaper way.
-TASK_ROWS = 100_000
 
-
-def median_outliers(
-    rows: DataFrame, by: Sequence[str], value: str, deviations: int, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def median_outliers(rows: DataFrame, by: Sequence[str], value: str, deviations: int) -> DataFrame:
     """The rows more than `deviations` median absolute deviations from their group's median.
 
     Adds `median` and `median_deviation`, each the lower middle value. Null keys form groups, and a
     group whose median deviation is 0 has no outliers.
 
-    The groups are counted first. Those of up to `task_rows` rows are then settled in one shuffle. Larger
-    ones are reduced to counts per value, which are ranked over many tasks. Both ways give the same answer.
+    One scan counts each group's values, and both medians follow from these counts. A task therefore sorts a
+    group's distinct values, which for amounts of money stay few however many rows it has. A second scan
+    picks the outliers.
     """
-    large = materialize(rows.groupBy(*by).count().where(F.col("count") > task_rows).select(*by))
     rows = rows.where(not_null(value))
-    if large.isEmpty():
-        return _outliers_by_sorting(rows, by, value, deviations)
-    in_small = _outliers_by_sorting(join_matching_nulls(rows, large, by, "left_anti"), by, value, deviations)
-    spreads = _spreads_by_counting(join_matching_nulls(rows, large, by, "left_semi"), by, value)
-    return in_small.unionByName(join_matching_nulls(rows, spreads, by).where(_is_outlier(F.col(value), deviations)))
-
-
-def _distance(value: Column) -> Column:
-    return F.abs(value - F.col("median"))
-
-
-def _is_outlier(value: Column, deviations: int) -> Column:
-    spread = F.col("median_deviation")
-    return (spread > 0) & (_distance(value) > spread * deviations)
-
-
-def _outliers_by_sorting(rows: DataFrame, by: Sequence[str], value: str, deviations: int) -> DataFrame:
-    def lower_middle(values: Column) -> Column:
-        return F.get(F.sort_array(values), F.shiftright(F.size("members") - 1, 1))
-
-    member = F.struct(*(name for name in rows.columns if name not in by))
-    values = F.col("members")[value]
-    # Lists do not shrink when they are combined early, so the rows are shuffled as they are.
-    return (
-        rows.repartition(*by)
-        .groupBy(*by)
-        .agg(F.collect_list(member).alias("members"))
-        .withColumn("median", lower_middle(values))
-        .withColumn("median_deviation", lower_middle(F.transform(values, _distance)))
-        .select("*", F.inline(F.filter("members", lambda row: _is_outlier(row[value], deviations))))
-        .select(*rows.columns, "median", "median_deviation")
+    distance = F.abs(F.col(value) - F.col("median"))
+    spreads = materialize(
+        rows.groupBy(*by, value)
+        .count()
+        .withColumn("median", _lower_middle(by, value))
+        .withColumn("distance", distance)
+        .withColumn("median_deviation", _lower_middle(by, "distance"))
+        .where((F.col("distance") == 0) & (F.col("median_deviation") > 0))
+        .select(*by, "median", "median_deviation")
     )
+    return join_matching_nulls(rows, spreads, by).where(distance > F.col("median_deviation") * deviations)
 
 
-def _spreads_by_counting(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    def lower_middle(levels: DataFrame, within: Sequence[str], of: str, name: str) -> DataFrame:
-        upper_half = running_totals(levels, of, ["count"], within).where("running_count * 2 >= overall_count")
-        return materialize(upper_half.groupBy(*within).agg(F.min(of).alias(name)))
-
-    counts = materialize(rows.groupBy(*by, value).count())
-    distances = (
-        join_matching_nulls(counts, lower_middle(counts, by, value, "median"), by)
-        .groupBy(*by, "median", _distance(F.col(value)).alias("distance"))
-        .agg(*sums("count"))
-    )
-    return lower_middle(distances, [*by, "median"], "distance", "median_deviation")
+def _lower_middle(by: Sequence[str], value: str) -> Column:
+    """The group's median, where each row stands for `count` equal values."""
+    rising = Window.partitionBy(*by).orderBy(value)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.min(F.when(2 * F.sum("count").over(so_far) >= F.sum("count").over(whole), F.col(value))).over(whole)

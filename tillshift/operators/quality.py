@@ -78,8 +78,13 @@ def rule_report(faulty: DataFrame, expectations: Expectations) -> DataFrame:
 
 
 def repeated_keys(clean: DataFrame) -> DataFrame:
-    """The dated weekly keys reported more than once, with their sales with and without exact copies."""
-    versions = clean.where(not_null("week_date")).groupBy(*WEEKLY_KEY, "transactions", "sales").count()
+    """The dated weekly keys reported more than once, with their sales with and without exact copies.
+
+    Most keys occur once. They are ruled out by counting hashes, and only the rest are grouped by the full key.
+    """
+    hashed = clean.where(not_null("week_date")).withColumn("key_hash", F.xxhash64(*WEEKLY_KEY))
+    suspects = materialize(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    versions = hashed.join(suspects, "key_hash", "left_semi").groupBy(*WEEKLY_KEY, "transactions", "sales").count()
     keys = versions.groupBy(*WEEKLY_KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),
