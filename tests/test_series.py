@@ -41,7 +41,8 @@ def test_gaps_are_filled_on_a_line_with_halves_away_from_zero(spark):
 
 def test_recovery_counts_from_the_lowest_week(spark):
     rows = weeks_of({23: 9, 24: 11, 25: 12, 26: 6, 27: 9, 28: 10}) + weeks_of({24: 10, 25: 9}, region="DOWN")
-    expected = [("NORTH", 26, -40.0, 28), ("DOWN", 25, -10.0, None)]
+    rows += weeks_of({24: 10, 25: 10, 26: 12}, region="STEADY")
+    expected = [("NORTH", 26, -40.0, True, 28), ("DOWN", 25, -10.0, True, None), ("STEADY", 25, 0.0, False, None)]
     assert_rows(recovery(cleaned(spark, rows), FOUR_WEEKS, ["region"]), expected)
 
 

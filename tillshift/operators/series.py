@@ -77,7 +77,8 @@ def recovery(clean: DataFrame, window: EventWindow, by: Sequence[str]) -> DataFr
     """How far each group fell below its average week before the event, and when it got back there.
 
     `lowest_week` is the earliest of its worst weeks after the event. `recovered_week` is the first week
-    from then on at or above that average, and is null if there is none in the window.
+    from then on at or above that average, and is null if there is none in the window. It is also null for a
+    group that never `fell` below the average.
     """
     group, offset, sales = Window.partitionBy(*by), F.col("week_offset"), F.col("total_sales")
     weeks = observed_weeks(clean, window, by).withColumns(
@@ -89,13 +90,15 @@ def recovery(clean: DataFrame, window: EventWindow, by: Sequence[str]) -> DataFr
         }
     )
     lowest, is_back = F.col("lowest"), F.col("scaled") >= F.col("usual")
+    fell = ~F.bool_and(is_back)
     return (
         weeks.where((F.col("usual") > 0) & (offset >= lowest))
         .groupBy(*by)
         .agg(
             window.week_number_at(F.min(offset)).alias("lowest_week"),
             percent_change(F.min("usual"), F.min("scaled")).alias("lowest_percent"),
-            window.week_number_at(F.min(F.when(is_back, offset))).alias("recovered_week"),
+            fell.alias("fell"),
+            window.week_number_at(F.when(fell, F.min(F.when(is_back, offset)))).alias("recovered_week"),
         )
     )
 
