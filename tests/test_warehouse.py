@@ -8,9 +8,10 @@ import pytest
 from tests.support.comparing import assert_rows
 from tests.support.settings import stopping_at
 from tillshift import Warehouse
+from tillshift.operators.hierarchy import roll_up
 from tillshift.sources import warehouse as storage
 from tillshift.sources.files import Location
-from tillshift.sources.scratch import materialize, shared_folder
+from tillshift.sources.scratch import materialize, release, shared_folder, temporary_results
 
 
 def rows_of(spark, *rows):
@@ -91,11 +92,26 @@ def test_the_catalog_follows_each_version(spark, tmp_path, partition_by):
     assert table.read().dtypes == [("year", "int"), ("value", "int")]
 
 
+def test_a_sql_reader_finds_a_whole_version_at_every_moment(spark, tmp_path, monkeypatch):
+    table = Warehouse(spark, str(tmp_path), "watched").table("t", ["year"]).replace(rows_of(spark, (2019, 1)))
+    newer, run, seen = rows_of(spark, (2019, 2), (2020, 3)), spark.sql, set()
+
+    def run_and_look(statement: str):
+        result = run(statement)
+        seen.add(run("SELECT sum(value) FROM watched.t").first()[0])
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    table.replace(newer).replace(newer)
+    assert seen == {1, 5}
+    assert {entry.name for entry in spark.catalog.listTables("watched")} == {"t", "t__2", "t__3"}
+
+
 def test_a_managed_table_of_the_same_name_is_replaced_but_keeps_its_rows(spark, tmp_path):
     spark.sql("CREATE NAMESPACE occupied")
     rows_of(spark, (2019, 1)).write.saveAsTable("occupied.t")
     Warehouse(spark, str(tmp_path), "occupied").table("t").replace(rows_of(spark, (2020, 2)))
-    (earlier,) = {table.name for table in spark.catalog.listTables("occupied")} - {"t"}
+    (earlier,) = (table.name for table in spark.catalog.listTables("occupied") if table.tableType == "MANAGED")
     assert_rows(spark.table("occupied.t"), [(2020, 2)])
     assert_rows(spark.table(f"occupied.{earlier}"), [(2019, 1)])
 
@@ -112,6 +128,20 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(str(Location.of(spark, path)).startswith(shared) for path in files)
 
 
+def test_intermediate_results_are_released_after_their_last_use(spark):
+    shared = Location.of(spark, shared_folder(spark))
+    kept = materialize(spark.range(3))
+    before = set(shared.subfolders())
+    with temporary_results():
+        materialize(kept)
+    release(materialize(kept), kept.select("id"))
+    assert set(shared.subfolders()) == before and kept.count() == 3
+
+    chain = spark.range(9).selectExpr("string(id) AS area", "string(id + 1) AS parent_area", "1 AS figure")
+    assert roll_up(chain, chain, ["figure"]).where("area = '9'").first().figure == 9
+    assert len(set(shared.subfolders()) - before) == 1
+
+
 def session_without_a_shared_folder(master: str) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillshift.functions.arithmetic import percent_change, wide
 from tillshift.functions.columns import not_null, sums
 from tillshift.operators.periods import EventWindow, period_sums
-from tillshift.sources.scratch import materialize
+from tillshift.sources.scratch import materialize, release
 
 
 def impact_by_area(clean: DataFrame, areas: DataFrame, window: EventWindow) -> DataFrame:
@@ -43,13 +43,16 @@ def roll_up(figures: DataFrame, areas: DataFrame, measures: Sequence[str]) -> Da
     state = start.withColumn("first_name", F.col("area"))
     targets = None
     while targets != 0:
-        state = materialize(_double(state, measures))
+        previous, state = state, materialize(_double(state, measures))
+        release(previous)
         previous_targets = targets
         targets, renamed = state.agg(F.count_distinct("above"), F.count_if("is_renamed")).first()
         # Once doubling reaches the same areas again, only loops are left.
         if targets == previous_targets and renamed == 0:
-            state = _settle_loops(start, state, measures)
+            previous, state = state, materialize(_settle_loops(start, state, measures))
+            release(previous)
             break
+    release(start)
     return state.select("area", *(F.col(name).cast("bigint") for name in measures))
 
 

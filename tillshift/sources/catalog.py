@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 # What Spark writes in a folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Replacing a catalog entry takes several statements, which threads must not interleave.
+# Publishing a version takes several statements, which threads must not interleave.
 _REGISTERING = Lock()
 
 
@@ -24,35 +24,50 @@ def register_table(
     root: str,
     folders: Mapping[str, str],
 ) -> None:
-    """Declare an external Parquet table, in place of any earlier table of that name.
+    """Show a version of a table under its name, in place of any earlier one.
+
+    The name is a view. Each version is first declared whole, as the external table `<name>__<number>`, and the
+    view is then switched to it in one step, so that a reader never finds the name missing or half filled.
 
     `folders` says where each partition, such as 'year=2020/week_number=25', lies. A table without
     partitions has one entry, under the empty name.
     """
-    table = f"`{namespace}`.`{name}`"
     if partition_by:
         layout = f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_quoted(root)}"
     else:
         layout = f"LOCATION {_quoted(folders[''])}"
-    statements = [
-        f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(posixpath.dirname(root))}",
-        f"DROP TABLE IF EXISTS {table}",
-        f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet {layout}",
-    ]
-    if partition_by and folders:
-        entries = (f"PARTITION ({_values(key)}) LOCATION {_quoted(path)}" for key, path in folders.items())
-        statements.append(f"ALTER TABLE {table} ADD {' '.join(entries)}")
     with _REGISTERING:
-        _set_managed_table_aside(spark, namespace, name)
-        for statement in statements:
-            spark.sql(statement)
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(posixpath.dirname(root))}")
+        numbers = _version_numbers(spark, namespace, name)
+        version = f"`{namespace}`.`{name}__{max(numbers, default=0) + 1}`"
+        spark.sql(f"CREATE TABLE {version} ({schema.toNullable().toDDL()}) USING parquet {layout}")
+        if partition_by and folders:
+            entries = (f"PARTITION ({_values(key)}) LOCATION {_quoted(path)}" for key, path in folders.items())
+            spark.sql(f"ALTER TABLE {version} ADD {' '.join(entries)}")
+        _point_view(spark, namespace, name, version)
+        # The version before stays declared for readers that are still at work.
+        for number in numbers[:-1]:
+            if _kind(spark, outdated := f"`{namespace}`.`{name}__{number}`") == "EXTERNAL":
+                spark.sql(f"DROP TABLE {outdated}")
+
+
+def _version_numbers(spark: SparkSession, namespace: str, name: str) -> list[int]:
+    listed = spark.sql(f"SHOW TABLES IN `{namespace}` LIKE '{name}__*'").collect()
+    endings = (table.tableName[len(name) + 2 :] for table in listed)
+    return sorted(int(ending) for ending in endings if ending.isdecimal())
+
+
+def _point_view(spark: SparkSession, namespace: str, name: str, version: str) -> None:
+    """A table of the view's name is renamed and kept, since dropping it could delete someone's files."""
+    view = f"`{namespace}`.`{name}`"
+    kind = _kind(spark, view)
+    if kind not in (None, "VIEW"):
+        spark.sql(f"ALTER TABLE {view} RENAME TO `{namespace}`.`{name}_replaced_{uuid4().hex[:8]}`")
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {view} AS SELECT * FROM {version}")
 
 
-def _set_managed_table_aside(spark: SparkSession, namespace: str, name: str) -> None:
-    """Dropping a managed table would delete files that someone else wrote, so it is renamed and kept."""
-    table = f"`{namespace}`.`{name}`"
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-        spark.sql(f"ALTER TABLE {table} RENAME TO `{namespace}`.`{name}_replaced_{uuid4().hex[:8]}`")
+def _kind(spark: SparkSession, table: str) -> str | None:
+    return spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
 
 
 def _values(partition: str) -> str:

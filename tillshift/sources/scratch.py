@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -13,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The folder that `materialize` made for each of its results.
 _FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
+# Those folders that are to go when the innermost `temporary_results` block of this thread ends.
+_TEMPORARY: ContextVar[list[Location]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -43,6 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _FOLDERS[stored] = Location.of(spark, folder)
+    _TEMPORARY.get([]).append(_FOLDERS[stored])
     return stored
 
 
@@ -52,3 +59,16 @@ def release(*results: DataFrame) -> None:
         folder = _FOLDERS.pop(stored, None)
         if folder:
             folder.remove()
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Release all that this thread materializes inside the block, for a job whose outcome is stored elsewhere."""
+    folders = []
+    token = _TEMPORARY.set(folders)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for folder in folders:
+            folder.remove()
