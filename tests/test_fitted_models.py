@@ -1,4 +1,6 @@
-"""The index, regression, bootstrap and clustering, each against a brute-force version in NumPy."""
+"""The index, regression, bootstrap, clustering and pairing, each against a brute-force version in NumPy."""
+
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -6,8 +8,10 @@ import pytest
 from tests.support.building import cleaned, monday, sale, weeks_of
 from tests.support.comparing import bag
 from tillshift.business import CONTROL_YEARS, TWELVE_WEEKS, YEARS
-from tillshift.models.bootstrap import bootstrap_interval
+from tillshift.models import clustering
+from tillshift.models.bootstrap import bootstrap_interval, draws_in_block
 from tillshift.models.clustering import cluster_curves, cluster_regions
+from tillshift.models.pilot_design import design_pilot
 from tillshift.models.regression import event_effect
 from tillshift.models.sales_index import sales_index
 
@@ -117,3 +121,44 @@ def test_clusters_find_planted_shapes_whatever_the_order_of_rows(spark):
     curves = np.reshape([row.relative_sales for row in sorted(cluster_curves(forwards).collect())], (4, 12))
     for shape, cluster in pairings:
         assert 100 * curves[cluster] == pytest.approx(list(shapes.values())[shape], abs=3)
+
+
+@pytest.mark.parametrize("block_regions", [1, 7, 50, 5000])
+def test_every_resample_draws_exactly_as_many_regions_as_there_are(block_regions):
+    sizes = [min(block_regions, 123 - start) for start in range(0, 123, block_regions)]
+    counts = np.array([draws_in_block(5, 123, block, block_regions, 4000) for block in range(len(sizes))])
+    assert set(counts.sum(axis=0)) == {123}
+    assert list(counts.mean(axis=1)) == pytest.approx(sizes, rel=0.07)
+    assert list(counts.var(axis=1)) == pytest.approx([size * (1 - size / 123) for size in sizes], rel=0.15)
+
+
+def test_a_grouping_that_never_settles_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SETTLED_SHARE", -1)
+    rows = as_rows(np.random.default_rng(9).integers(50, 150, (6, 24)))
+    with pytest.raises(ArithmeticError, match="does not settle"):
+        cluster_regions(cleaned(spark, rows), TWELVE_WEEKS, 4)
+
+
+@pytest.mark.parametrize(("count", "block_regions", "allowed"), [(1, 64, 1), (41, 64, 1 + 1e-9), (300, 32, 1.1)])
+def test_pilots_are_paired_about_as_closely_as_by_always_taking_the_closest_two(spark, count, block_regions, allowed):
+    random = np.random.default_rng(10)
+    seasons = random.normal(0, 1, (count, 3)) @ random.normal(0, 40, (3, 24))
+    sales = (1000 + seasons + random.normal(0, 30, (count, 24))).astype(int)
+    profiles = sales / sales.mean(axis=1, keepdims=True)
+    gaps = {pair: np.linalg.norm(profiles[pair[0]] - profiles[pair[1]]) for pair in combinations(range(count), 2)}
+    free, greedy = set(range(count)), 0
+    for pair in sorted(gaps, key=gaps.get):
+        if free >= set(pair):
+            free, greedy = free - set(pair), greedy + gaps[pair]
+
+    design = design_pilot(cleaned(spark, as_rows(sales) + UNUSABLE), TWELVE_WEEKS, block_regions=block_regions)
+
+    regions = {row.region: row for row in design.collect()}
+    assert [regions[name].mean_sales for name in sorted(regions)] == pytest.approx(list(sales.mean(axis=1)))
+    assert [row[2:] for row in regions.values() if row.role == "spare"] == [("spare", None, None)] * (count % 2)
+    pilots = [row for row in regions.values() if row.role == "pilot"]
+    for pilot in pilots:
+        assert regions[pilot.partner_region][2:] == ("control", pilot.region, pilot.pair_distance)
+        first, second = sorted(int(name[1:]) for name in (pilot.region, pilot.partner_region))
+        assert pilot.pair_distance == pytest.approx(gaps[first, second])
+    assert len(pilots) == count // 2 and sum(pilot.pair_distance for pilot in pilots) <= allowed * greedy

@@ -9,7 +9,7 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.arithmetic import percent, whole_ratio
@@ -55,6 +55,37 @@ def arrival_delays(checkouts: DataFrame) -> DataFrame:
     return running_totals(arrivals, "days_after_week", ["checkout_count"]).select(*arrivals.columns, complete)
 
 
+def retention_cohorts(checkouts: DataFrame, event_week: date) -> DataFrame:
+    """How many of the customers first seen in each week bought in each later one, and what they spent.
+
+    Purchases are summed per customer and week first, so no window holds more rows than there are weeks.
+    """
+    visits = (
+        checkouts.where(not_null("customer_id", "paid_at"))
+        .select("checkout_id", "customer_id", week_start("paid_at").alias("week_start"), "amount_cents")
+        .distinct()
+        .groupBy("customer_id", "week_start")
+        .agg(F.sum("amount_cents").alias("cents"))
+        .withColumn("cohort_week", F.min("week_start").over(Window.partitionBy("customer_id")))
+    )
+    return (
+        visits.groupBy("cohort_week", "week_start")
+        .agg(F.count("*").alias("active_customers"), F.zeroifnull(F.sum("cents")).alias("total_cents"))
+        # The whole cohort is active in its first week.
+        .withColumn("cohort_customers", F.max("active_customers").over(Window.partitionBy("cohort_week")))
+        .select(
+            "cohort_week",
+            "week_start",
+            (F.datediff("week_start", "cohort_week") / 7).cast("int").alias("weeks_since"),
+            (F.col("week_start") >= event_week).alias("is_after"),
+            "cohort_customers",
+            "active_customers",
+            percent("active_customers", "cohort_customers").alias("retention_percent"),
+            "total_cents",
+        )
+    )
+
+
 def purchases_around(checkouts: DataFrame, window: EventWindow, columns: Sequence[str]) -> DataFrame:
     """Each purchase paid inside the window, once, with the given columns and its `week_offset`."""
     paid_at = F.col("paid_at")

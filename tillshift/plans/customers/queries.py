@@ -16,6 +16,11 @@ def customer_moves_across_event(spark: SparkSession, data_dir: str) -> DataFrame
     return checkouts.platform_moves(read_input(spark, data_dir, CHECKOUTS), TWELVE_WEEKS)
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers first seen in each week, followed through all later weeks before and after the change."""
+    return checkouts.retention_cohorts(read_input(spark, data_dir, CHECKOUTS), TWELVE_WEEKS.monday())
+
+
 def checkout_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of a week's purchases that is in by each day after it, to decide when to close its books."""
     return checkouts.arrival_delays(read_input(spark, data_dir, CHECKOUTS))

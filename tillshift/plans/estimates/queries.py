@@ -8,6 +8,7 @@ from tillshift.models.change_risk import change_risk
 from tillshift.models.clustering import cluster_curves, cluster_regions
 from tillshift.models.demographic import score_families
 from tillshift.models.forecast import counterfactual_forecast, forecast_errors
+from tillshift.models.pilot_design import design_pilot
 from tillshift.models.regression import event_effect
 from tillshift.models.sales_index import sales_index
 from tillshift.models.synthetic_control import synthetic_control
@@ -72,3 +73,8 @@ def predict_next_change_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     events, rollouts = (read_input(spark, data_dir, name) for name in (BUSINESS_EVENTS, EVENT_ROLLOUTS))
     clean = clean_sales(spark, data_dir)
     return change_risk(clean, events, rollouts, like_event=CHANGE_EVENT_ID, active_since=CHANGE_DATE)
+
+
+def design_next_pilot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fair trial of the next change: regions whose sales move alike in pairs, one drawn as pilot, one as control."""
+    return design_pilot(clean_sales(spark, data_dir), TWELVE_WEEKS)
