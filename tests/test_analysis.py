@@ -4,15 +4,16 @@ from datetime import datetime
 
 import pytest
 
-from tests.support.building import checkout, deliver, sale, weeks_of
+from tests.support.building import change, checkout, deliver, sale, upload, weeks_of
 from tests.support.comparing import assert_rows, assert_same_table, run_sql
 from tests.support.settings import stopping_at
 from tillshift.cli import run_command
 from tillshift.jobs.tables import clean_table
-from tillshift.plans.analysis.queries import REPORTS, run_full_analysis
+from tillshift.plans.analysis.queries import REPORTS, refresh_analysis_from_feeds, run_full_analysis
 from tillshift.plans.directory import QUERIES
 from tillshift.plans.sql import sql_for
-from tillshift.sources.schemas import CHECKOUTS, CLEAN_WEEKLY_SALES, WEEKLY_SALES
+from tillshift.sources.schemas import CHECKOUTS, CLEAN_WEEKLY_SALES, SALES_CHANGES, UPLOAD_LINES, WEEKLY_SALES
+from tillshift.streaming.feeds import catch_up
 
 OUTPUTS = {CLEAN_WEEKLY_SALES: "cleansing"}
 OUTPUTS |= {report.__name__: section for section, reports in REPORTS.items() for report in reports}
@@ -54,6 +55,61 @@ def test_a_section_runs_alone_against_the_stored_table_and_follows_it(spark, dat
     assert sales_after() == 1005
 
 
+def test_the_stream_the_rebuild_and_corrections_share_one_clean_table(spark, tmp_path, warehouse):
+    def run(name: str):
+        return QUERIES[name](spark, str(tmp_path), warehouse)
+
+    def reported_change(*sections: str) -> float:
+        run_full_analysis(spark, str(tmp_path), warehouse, sections)
+        return warehouse.table("impact_by_region").read().first().percent_change
+
+    deliver(tmp_path, WEEKLY_SALES, weeks_of({24: 100, 25: 50}))
+    run("stream_clean_weekly_sales")
+    deliver(tmp_path, WEEKLY_SALES, [sale(26, 70)])
+    assert reported_change("cleansing", "impact") == 20.0
+    deliver(tmp_path, SALES_CHANGES, [change(1, "upsert", 1, sale(25, 10))])
+    run("merge_sales_changes")
+    assert reported_change("impact") == -20.0
+    deliver(tmp_path, WEEKLY_SALES, weeks_of({25: 999, 27: 5}))
+    assert_rows(run("stream_clean_weekly_sales").select("sales"), [(100,), (10,), (70,), (5,)])
+
+
+FEEDS = {
+    WEEKLY_SALES: [*weeks_of({23: 1, 24: 100, 25: 2, 26: 3, 27: 4}), sale(25, 5, platform="Shopify"), sale("junk", 6)],
+    UPLOAD_LINES: upload(2, "15-06-20,NORTH,Retail,C1,New,1,20", "22-06-20,NORTH,Retail,C1,New,1,30")
+    + upload(1, "22-06-20,NORTH,Retail,C1,New,1,31", "junk"),
+    SALES_CHANGES: [change(1, "upsert", 1, sale(25, 50)), change(2, "delete", 1, sale(23, None))],
+}
+
+
+@pytest.mark.parametrize(
+    "order", [(SALES_CHANGES, UPLOAD_LINES, WEEKLY_SALES), (WEEKLY_SALES, SALES_CHANGES, UPLOAD_LINES)]
+)
+def test_corrections_outrank_uploads_and_those_reported_rows_in_any_order(tmp_path, warehouse, order):
+    deliver(tmp_path, WEEKLY_SALES, [])
+    for feed in order:
+        deliver(tmp_path, feed, FEEDS[feed])
+        table = catch_up(str(tmp_path), warehouse)
+    assert_rows(table.read().select("week_number", "sales"), [(24, 100), (25, 50), (26, 30), (27, 4), (None, 6)])
+
+
+def test_a_stopped_refresh_resumes_and_no_report_stays_behind(spark, tmp_path, warehouse):
+    for feed, rows in FEEDS.items():
+        deliver(tmp_path, feed, rows)
+    refresh_analysis_from_feeds(spark, str(tmp_path), warehouse)
+    deliver(tmp_path, WEEKLY_SALES, [sale(28, 7)])
+    with stopping_at(CLEAN_WEEKLY_SALES, after_commit=True):
+        refresh_analysis_from_feeds(spark, str(tmp_path), warehouse)
+    deliver(tmp_path, SALES_CHANGES, [*FEEDS[SALES_CHANGES], change(3, "upsert", 2, sale(25, 49))])
+
+    reports = refresh_analysis_from_feeds(spark, str(tmp_path), warehouse)
+
+    assert_rows(reports.drop("report_name", "value"), [(100, 90, -10.0)] * 5)
+    load = clean_table(warehouse).manifest.load
+    assert all(warehouse.table(name).source.endswith(load) for name in OUTPUTS if name != CLEAN_WEEKLY_SALES)
+    assert_rows(warehouse.table("quarantined_upload_lines").read().select("line_text"), [("junk",)])
+
+
 def test_an_unknown_section_is_refused(spark, data_dir):
     with pytest.raises(ValueError, match="sections must be"):
         run_full_analysis(spark, str(data_dir), sections=["exploring"])

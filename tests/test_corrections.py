@@ -43,7 +43,7 @@ def test_the_latest_correction_wins_however_the_feed_arrives(merge, warehouse, f
     for feed in feeds:
         merged = merge(feed)
     assert_rows(merged, MERGED)
-    quarantined = warehouse.table(QUARANTINED).read()
+    quarantined = warehouse.table(QUARANTINED).read({"changed_month=2021-01-01"}).drop("changed_month")
     reasons = {5: "bad_change_type", 6: "bad_date"}
     assert_rows(quarantined, [(*row, reasons[row[0]]) for row in max(feeds, key=len) if row[0] in reasons])
 

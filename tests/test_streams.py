@@ -89,5 +89,7 @@ def test_a_running_stream_drops_copies_that_come_in_later_batches(spark, warehou
     query = start_weekly_checkout_totals(one_file_at_a_time, warehouse, every="10 milliseconds")
     query.processAllAvailable()
     query.stop()
+    remembered = spark.read.format("statestore").load(f"{warehouse.folder}/_streams/{CHECKOUT_WEEKS}")
+    assert_rows(remembered.select("key.*"), [(1,), (2,)])
     assert warehouse.table(CHECKOUT_WEEKS).source == "batch 2"
     assert_rows(warehouse.table(CHECKOUT_WEEKS).read(), [(monday(25), "NORTH", "Retail", 1, 100, 1, 0)])

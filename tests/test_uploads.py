@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 
 from tests.support.building import change, frame, sale, upload
-from tests.support.comparing import assert_rows, bag
+from tests.support.comparing import assert_rows
 from tests.support.settings import session_settings, stopping_at
 from tillshift.jobs.corrections import merge_changes
 from tillshift.jobs.rebuild import rebuild_clean_table
-from tillshift.jobs.upload_folder import read_upload_folder
+from tillshift.jobs.tables import clean_table
+from tillshift.jobs.upload_folder import load_upload_folder
 from tillshift.jobs.uploads import LOADED, QUARANTINED, apply_uploads, load_lines
 from tillshift.operators.uploads import HEADER, parse_lines
 from tillshift.sources.schemas import RAW_COLUMNS, SALES_CHANGES, UPLOAD_LINES, WEEKLY_SALES
@@ -70,7 +71,7 @@ def test_loading_again_adds_only_new_lines(spark, warehouse):
     for lines in (first, first, upload(2, GOOD, "junk")):
         load_lines(frame(spark, UPLOAD_LINES, lines), warehouse)
     assert_rows(warehouse.table(LOADED).read().select("line_id", "sales"), [(1002, 10), (1003, 10), (2001, 10)])
-    quarantined = warehouse.table(QUARANTINED).read().drop("line_id")
+    quarantined = warehouse.table(QUARANTINED).read().drop("line_id", "file_group")
     assert_rows(quarantined, [(1, 4, "junk", "bad_shape"), (2, 2, "junk", "bad_shape")])
 
 
@@ -95,25 +96,49 @@ def test_a_stopped_refresh_can_be_repeated_and_then_corrected(spark, warehouse):
     assert_rows(table.read().select("sales", "file_id", "change_id"), expected)
 
 
-def test_a_folder_is_numbered_by_arrival_and_keeps_its_numbers(spark, warehouse, tmp_path):
-    folder = tmp_path / "uploads"
-    folder.mkdir()
+def arrive(folder, name: str, second: int, lines: list[str], ending: str = "\n") -> None:
+    (folder / name).write_bytes(ending.join(lines).encode())
+    os.utime(folder / name, (second, second))
 
-    def arrive(name: str, second: int, lines: list[str], ending: str = "\n") -> None:
-        (folder / name).write_bytes(ending.join(lines).encode())
-        os.utime(folder / name, (second, second))
 
-    long_file = [HEADER, "", *(f"{GOOD}{number}" for number in range(200))]
-    arrive("z.csv", 100, long_file, ending="\r\n")
-    arrive("a b.csv", 200, [GOOD, "junk"])
+@pytest.fixture
+def folder(tmp_path):
+    (tmp_path / "uploads").mkdir()
+    return tmp_path / "uploads"
+
+
+def test_a_folder_is_numbered_by_arrival_and_keeps_its_numbers_after_a_stop(spark, warehouse, folder):
+    arrive(folder, "z.csv", 100, [HEADER, "", *(f"{GOOD}{number}" for number in range(200))], ending="\r\n")
+    arrive(folder, "a b.csv", 200, [GOOD, "junk"])
+    with stopping_at(QUARANTINED):
+        load_upload_folder(str(folder), warehouse)
+    arrive(folder, "late.csv", 50, [GOOD])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        first = bag(read_upload_folder(str(folder), warehouse))
-    arrive("late.csv", 50, [GOOD])
-    lines = read_upload_folder(str(folder), warehouse)
-
-    files = {1: long_file, 2: [GOOD, "junk"], 3: [GOOD]}
-    expected = [(file_id, *line) for file_id, texts in files.items() for line in enumerate(texts, start=1)]
-    assert_rows(lines.drop("line_id"), expected)
-    assert first < bag(lines)
-    statuses = load_lines(lines, warehouse).groupBy("status").count()
-    assert_rows(statuses, [("ok", 202), ("header", 1), ("blank", 1), ("bad_shape", 1)])
+        statuses = load_upload_folder(str(folder), warehouse).statuses
+
+    assert_rows(statuses.groupBy("status").count(), [("ok", 202), ("header", 1), ("blank", 1), ("bad_shape", 1)])
+    expected = [(1, number + 3, int(f"10{number}")) for number in range(200)] + [(2, 1, 10), (3, 1, 10)]
+    assert_rows(warehouse.table(LOADED).read().selectExpr("file_id", "line_id % 1024", "sales"), expected)
+    assert_rows(warehouse.table(QUARANTINED).read().select("file_id", "line_no", "line_text"), [(2, 2, "junk")])
+
+
+def test_only_a_changed_file_is_a_new_upload_and_untouched_ones_are_not_read(spark, warehouse, folder):
+    rebuild_clean_table(frame(spark, WEEKLY_SALES, []), warehouse)
+    for second, name in enumerate(("touched.csv", "changed.csv", "left alone.csv"), start=1):
+        arrive(folder, name, second, [f"{GOOD}{second}"])
+    load_upload_folder(str(folder), warehouse, apply=True)
+
+    arrive(folder, "touched.csv", 9, [f"{GOOD}1"])
+    arrive(folder, "changed.csv", 8, [f"{GOOD}4"])
+    # With its size and time as they were, this difference would show only if the file were opened again.
+    arrive(folder, "left alone.csv", 3, [f"{GOOD}9"])
+    arrive(folder, "_b.csv", 7, [GOOD])
+    statuses, skipped = load_upload_folder(str(folder), warehouse, apply=True)
+
+    assert skipped == ["_b.csv"]
+    assert_rows(statuses.select("file_id", "sales"), [(4, 104)])
+    assert_rows(warehouse.table(LOADED).read().select("file_id", "sales"), [(1, 101), (2, 102), (3, 103), (4, 104)])
+    assert_rows(clean_table(warehouse).read().select("file_id", "sales"), [(4, 104)])
+    assert load_upload_folder(str(folder), warehouse).statuses.isEmpty()
+    with pytest.raises(ValueError, match="cannot also take upload_lines"):
+        load_lines(frame(spark, UPLOAD_LINES, EARLY), warehouse)

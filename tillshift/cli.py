@@ -8,8 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillshift.jobs.upload_folder import read_upload_folder
-from tillshift.jobs.uploads import apply_uploads, load_lines
+from tillshift.jobs.upload_folder import load_upload_folder
 from tillshift.operators.comparison import before_after
 from tillshift.operators.periods import EventWindow
 from tillshift.plans.analysis.queries import SECTIONS, run_full_analysis
@@ -145,12 +144,10 @@ def _compare(options: Namespace) -> DataFrame:
 
 
 def _load_uploads(options: Namespace) -> DataFrame:
-    """Load a folder of uploaded CSV files, and count its lines by status."""
-    warehouse = _warehouse(options)
-    lines = read_upload_folder(options.folder, warehouse)
-    statuses = load_lines(lines, warehouse)
-    if options.apply:
-        apply_uploads(lines, warehouse)
+    """Load a folder's new and changed CSV files, and count their lines by status."""
+    statuses, skipped = load_upload_folder(options.folder, _warehouse(options), options.apply)
+    for name in skipped:
+        print(f"Skipped {name}: a name that begins with '_' or '.' counts as hidden.", file=sys.stderr)
     return statuses.groupBy("status").count().orderBy("status")
 
 

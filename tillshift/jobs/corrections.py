@@ -1,20 +1,23 @@
 """Merging a feed of corrections into the stored clean table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillshift.jobs.tables import clean_table, corrections_table
+from tillshift.jobs.tables import BY_MONTH, clean_table, corrections_table
 from tillshift.operators.corrections import (
     apply_corrections,
     ignored_changes,
     latest_corrections,
     usable_corrections,
 )
+from tillshift.operators.history import correction_history, corrections_in
 from tillshift.operators.joins import join_matching_nulls
 from tillshift.sources.schemas import WEEKLY_KEY
-from tillshift.sources.scratch import materialize
+from tillshift.sources.scratch import materialize, temporary_results
 from tillshift.sources.warehouse import StoredTable, Warehouse
 
 QUARANTINED = "quarantined_changes"
+HISTORY = "sales_correction_history"
 
 
 def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -22,6 +25,7 @@ def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return latest_corrections(stored.unionByName(arrived))
 
 
+@temporary_results()
 def merge_changes(changes: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Apply a feed to the clean table, rewriting only the weeks that it names.
 
@@ -29,7 +33,13 @@ def merge_changes(changes: DataFrame, warehouse: Warehouse) -> StoredTable:
     there. So a correction older than one merged on an earlier day loses, as it would within one feed.
     """
     clean = clean_table(warehouse).require()
-    warehouse.table(QUARANTINED).upsert(ignored_changes(changes), "change_id")
+    return clean.merge(record_changes(changes, warehouse), apply_corrections)
+
+
+def record_changes(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Quarantine what cannot be used, store the rest, and return the current correction of each key in the feed."""
+    ignored = ignored_changes(changes).withColumn("changed_month", F.trunc(F.col("changed_at").cast("date"), "month"))
+    warehouse.table(QUARANTINED, ["changed_month"]).upsert(ignored, "change_id")
 
     winners = materialize(latest_corrections(usable_corrections(changes)))
     history = corrections_table(warehouse)
@@ -37,4 +47,15 @@ def merge_changes(changes: DataFrame, warehouse: Warehouse) -> StoredTable:
         earlier = join_matching_nulls(history.read(history.partitions_of(winners)), winners, WEEKLY_KEY, "left_semi")
         winners = materialize(keep_latest(earlier, winners))
     history.merge(winners, keep_latest)
-    return clean.merge(winners, apply_corrections)
+    return winners
+
+
+@temporary_results()
+def update_history(reported: DataFrame, changes: DataFrame, warehouse: Warehouse) -> StoredTable:
+    """Add a feed to the audit table of versions. The months that it names are numbered anew, late changes in place."""
+    table = warehouse.table(HISTORY, BY_MONTH)
+    known = materialize(usable_corrections(changes))
+    months = table.partitions_of(known)
+    if table.exists:
+        known = known.unionByName(corrections_in(table.read(months)))
+    return table.replace(correction_history(reported, known), months)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillshift.jobs.tables import clean_table
-from tillshift.sources.warehouse import Warehouse
+from tillshift.sources.warehouse import StoredTable, Warehouse
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, StoredTable], DataFrame]
 
 # Reports run side by side, so that the last tasks of one do not leave the cluster idle.
 PARALLEL_REPORTS = 6
@@ -20,7 +20,7 @@ PARALLEL_REPORTS = 6
 def publish_reports(reports: Iterable[Report], warehouse: Warehouse, resume: bool = True) -> None:
     """Store each report under its function's name.
 
-    A report notes the version of the clean table that it was made from. With `resume`, one that is
+    All are handed one version of the clean table, and note which it was. With `resume`, one that is
     of the current version is finished and is kept.
     """
     clean = clean_table(warehouse).require()
@@ -33,7 +33,7 @@ def publish_reports(reports: Iterable[Report], warehouse: Warehouse, resume: boo
         if resume and table.source == source:
             table.register()
         else:
-            table.replace(report(warehouse.spark, warehouse.folder), source=source)
+            table.replace(report(warehouse.spark, clean), source=source)
 
     with ThreadPoolExecutor(PARALLEL_REPORTS) as pool:
         running = [pool.submit(inheritable_thread_target(warehouse.spark)(publish), report) for report in reports]

@@ -18,3 +18,8 @@ def clean_table(warehouse: Warehouse) -> StoredTable:
 def corrections_table(warehouse: Warehouse) -> StoredTable:
     """The latest correction of every weekly key that has had one, deletes included."""
     return warehouse.table("current_corrections", BY_MONTH)
+
+
+def uploads_table(warehouse: Warehouse) -> StoredTable:
+    """The uploaded rows that have been applied, cleaned and with their `file_id`."""
+    return warehouse.table("current_uploads", BY_MONTH)

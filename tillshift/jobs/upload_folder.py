@@ -1,55 +1,93 @@
-"""A folder of uploaded CSV files, read as numbered lines like those of the upload table."""
+"""A folder of uploaded CSV files, loaded as numbered lines like those of the upload table.
+
+A register holds each path's latest content, as a digest, with the id that it was given and how far it got. Only
+files whose size or time differs from the register are opened, and only a changed digest makes a new upload.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillshift.jobs.uploads import load_and_apply_lines, load_lines
 from tillshift.operators.ranking import with_position
-from tillshift.sources.scratch import materialize
+from tillshift.sources.files import Location
+from tillshift.sources.scratch import materialize, release
 from tillshift.sources.warehouse import Warehouse
 
 REGISTER = "upload_files"
 
-# A file that is sent again under the same name is a new upload.
-_FILE = ["modified_at", "file_path"]
+# How far a file has got.
+_NUMBERED, _LOADED, _APPLIED = range(3)
+
+_LISTING = ["file_path", "file_size", "file_modification_time"]
 
 # A line's id holds its number in these low bits, and its file's id above them.
 _LINE_BITS = 31
 
 
-def read_upload_folder(folder: str, warehouse: Warehouse) -> DataFrame:
-    """`line_id`, `file_id`, `line_no` and `line_text` for every line of the folder's files.
+class FolderLoad(NamedTuple):
+    """The `statuses` of the lines that were read, and the names in the folder that were `skipped`."""
+
+    statuses: DataFrame
+    skipped: list[str]
 
-    Files are numbered in order of arrival, and the warehouse remembers their numbers, so a line has
-    the same id whenever it is read. A long file is split over many tasks like any other text.
-    Every call reads the whole folder, so files that have been loaded are best archived now and then.
+
+def load_upload_folder(folder: str, warehouse: Warehouse, apply: bool = False) -> FolderLoad:
+    """Load the folder's new and changed files, and with `apply` replace their weeks in the clean table.
+
+    Files are numbered in order of arrival before anything is loaded, so a stopped load can be repeated. A long
+    file is split over many tasks. Spark takes names that begin with '_' or '.' for hidden; they are skipped.
     """
-    text = warehouse.spark.read.text(folder).select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    lines = materialize(text)
-    blocks = lines.groupBy(*_FILE, "block").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
-    earlier_blocks = Window.partitionBy(*_FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.zeroifnull(F.sum("lines").over(earlier_blocks)) - F.col("first") + 1
-    placed = blocks.withColumn("shift", shift).join(_numbered(blocks.select(*_FILE).distinct(), warehouse), _FILE)
-    line_no = (F.col("position") + F.col("shift")).cast("int")
-    return lines.join(materialize(placed), [*_FILE, "block"]).select(
-        (F.shiftleft("file_id", _LINE_BITS) + line_no).alias("line_id"),
-        "file_id",
-        line_no.alias("line_no"),
-        "line_text",
+    wanted = _APPLIED if apply else _LOADED
+    lines = _read_lines(folder, warehouse, wanted)
+    files = materialize(_identify(lines, warehouse))
+    warehouse.table(REGISTER).upsert(files, "file_path")
+
+    pending = files.where(F.col("stage") < wanted)
+    line_id = (F.shiftleft("file_id", _LINE_BITS) + F.col("line_no")).alias("line_id")
+    numbered = lines.join(pending, "file_path").select(line_id, "file_id", "line_no", "line_text")
+    statuses = (load_and_apply_lines if apply else load_lines)(numbered, warehouse, "a folder of files")
+    warehouse.table(REGISTER).upsert(pending.withColumn("stage", F.lit(wanted)), "file_path")
+    release(lines, files)
+    return FolderLoad(statuses, Location.of(warehouse.spark, folder).names_like("[_.]*"))
+
+
+def _read_lines(folder: str, warehouse: Warehouse, wanted: int) -> DataFrame:
+    """`line_no` and `line_text` of the files that the register does not show as done in their present state."""
+    text, register = warehouse.spark.read.text(folder), warehouse.table(REGISTER)
+    listed = [f"_metadata.{name}" for name in _LISTING]
+    if register.exists:
+        listing = warehouse.spark.read.format("binaryFile").load(folder).select(listed)
+        unread = listing.join(register.read().where(F.col("stage") >= wanted), _LISTING, "left_anti")
+        # One number per new file. Spark applies this filter to its listing, and opens no other file.
+        hashes = [str(number) for (number,) in unread.select(F.xxhash64("file_path")).collect()]
+        text = text.where(f"xxhash64(_metadata.file_path) IN ({', '.join(hashes) or 'NULL'})")
+    text = materialize(
+        text.select(*listed, "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("position"))
     )
+    block = ["file_path", "file_block_start"]
+    blocks = text.groupBy(block).agg(F.min("position").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first") + 1).alias("shift")
+    placed = text.join(blocks.select(*block, shift), block)
+    lines = materialize(placed.selectExpr(*_LISTING, "int(position + shift) AS line_no", "value AS line_text"))
+    release(text)
+    return lines
 
 
-def _numbered(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Enter unseen files in the register, after all those that it holds, and return the register."""
+def _identify(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The register's entries for the files that were read. Unchanged content keeps its `file_id` and `stage`."""
+    files = lines.groupBy(_LISTING).agg(F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest"))
     register = warehouse.table(REGISTER)
-    last_id = 0
-    if register.exists:
-        files = files.join(register.read(), _FILE, "left_anti")
-        (last_id,) = register.read().agg(F.zeroifnull(F.max("file_id"))).first()
-    numbered = with_position(files, _FILE, "file_id").withColumn("file_id", F.col("file_id") + (last_id + 1))
-    return register.upsert(numbered, "file_id").read()
+    if not register.exists:
+        return _number(files, last_id=0)
+    known = register.read().select("file_path", "digest", "file_id", "stage")
+    (last_id,) = known.agg(F.zeroifnull(F.max("file_id"))).first()
+    content = ["file_path", "digest"]
+    return files.join(known, content).unionByName(_number(files.join(known, content, "left_anti"), last_id))
+
+
+def _number(files: DataFrame, last_id: int) -> DataFrame:
+    in_order = with_position(files, ["file_modification_time", "file_path"], "file_id")
+    return in_order.withColumns({"file_id": F.col("file_id") + (last_id + 1), "stage": F.lit(_NUMBERED)})

@@ -3,32 +3,68 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillshift.jobs.tables import BY_MONTH, clean_table
+from tillshift.jobs.precedence import overruled
+from tillshift.jobs.tables import BY_MONTH, clean_table, uploads_table
 from tillshift.operators.uploads import BAD_STATUSES, OK, parse_lines, replace_weeks, uploaded_sales
-from tillshift.sources.schemas import RAW_COLUMNS
-from tillshift.sources.scratch import materialize
+from tillshift.sources.schemas import RAW_COLUMNS, UPLOAD_LINES
+from tillshift.sources.scratch import materialize, temporary_results
 from tillshift.sources.warehouse import StoredTable, Warehouse
 
 LOADED = "uploaded_weekly_sales"
 QUARANTINED = "quarantined_upload_lines"
 
+# Files are numbered as they arrive, so a load touches only the last few partitions of the quarantine.
+_FILES_PER_PARTITION = 10_000
 
-def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+
+def load_lines(lines: DataFrame, warehouse: Warehouse, numbered_by: str = UPLOAD_LINES) -> DataFrame:
     """Add good lines to the typed table and bad ones to the quarantine, and return all with their status.
 
-    Lines are matched by `line_id`, so loading them again adds no rows.
+    Lines are matched by `line_id`, so loading them again adds no rows. `numbered_by` names who gave the files
+    their ids. Ids of different origin cannot be put in order, so a warehouse refuses a second one.
+    """
+    return _statuses(_load(lines, warehouse, numbered_by))
+
+
+def load_and_apply_lines(lines: DataFrame, warehouse: Warehouse, numbered_by: str = UPLOAD_LINES) -> DataFrame:
+    """`load_lines`, after which the newest file for each date and region replaces those rows of the clean table.
+
+    Only the uploaded weeks are rewritten, and corrected keys stay as they were corrected.
     """
+    clean = clean_table(warehouse).require()
+    parsed = record_uploads(lines, warehouse, numbered_by)
+    clean.merge(uploaded_sales(parsed), lambda stored, uploaded: overruled(stored, warehouse, weeks_of=uploaded))
+    return _statuses(parsed)
+
+
+@temporary_results()
+def apply_uploads(lines: DataFrame, warehouse: Warehouse) -> StoredTable:
+    """The clean table after `load_and_apply_lines`."""
+    load_and_apply_lines(lines, warehouse)
+    return clean_table(warehouse)
+
+
+def record_uploads(lines: DataFrame, warehouse: Warehouse, numbered_by: str = UPLOAD_LINES) -> DataFrame:
+    """Load the lines, enter them among the uploads that outrank reported rows, and return them parsed."""
+    parsed = _load(lines, warehouse, numbered_by)
+    uploads_table(warehouse).merge(uploaded_sales(parsed), replace_weeks)
+    return parsed
+
+
+def _load(lines: DataFrame, warehouse: Warehouse, numbered_by: str) -> DataFrame:
+    loaded = warehouse.table(LOADED, BY_MONTH)
+    if loaded.source not in (None, numbered_by):
+        raise ValueError(f"This warehouse takes uploads from {loaded.source}, and cannot also take {numbered_by}.")
     is_bad = F.col("status").isin(*BAD_STATUSES)
     parsed = materialize(parse_lines(lines).withColumn("line_text", F.when(is_bad, F.col("line_text"))))
     good = parsed.where(F.col("status") == OK).select("line_id", "file_id", *RAW_COLUMNS, *BY_MONTH)
-    bad = parsed.where(is_bad).select("line_id", "file_id", "line_no", "line_text", "status")
-    warehouse.table(LOADED, BY_MONTH).upsert(good, "line_id")
-    warehouse.table(QUARANTINED).upsert(bad, "line_id")
-    return parsed.select("line_id", "file_id", "status", *RAW_COLUMNS)
+    loaded.upsert(good, "line_id", numbered_by)
 
+    file_group = f"file_id div {_FILES_PER_PARTITION} AS file_group"
+    bad = parsed.where(is_bad).selectExpr("line_id", "file_id", "line_no", "line_text", "status", file_group)
+    warehouse.table(QUARANTINED, ["file_group"]).upsert(bad, "line_id")
+    return parsed
 
-def apply_uploads(lines: DataFrame, warehouse: Warehouse) -> StoredTable:
-    """Let the newest file for each date and region replace those rows, rewriting only the uploaded weeks."""
-    clean = clean_table(warehouse).require()
-    parsed = materialize(parse_lines(lines).drop("line_id", "line_no", "line_text"))
-    return clean.merge(uploaded_sales(parsed), replace_weeks)
+
+def _statuses(parsed: DataFrame) -> DataFrame:
+    return parsed.select("line_id", "file_id", "status", *RAW_COLUMNS)

@@ -1,8 +1,10 @@
 """The whole analysis: rebuild the clean table, then store the 21 standard reports from it."""
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillshift.jobs.rebuild import rebuild_clean_table
 from tillshift.jobs.reporting import publish_reports, stored_row_counts
@@ -13,6 +15,7 @@ from tillshift.plans.inputs import raw_sales
 from tillshift.sources.inputs import fingerprint
 from tillshift.sources.schemas import CLEAN_WEEKLY_SALES, WEEKLY_SALES
 from tillshift.sources.warehouse import Warehouse
+from tillshift.streaming.feeds import catch_up
 
 CLEANSING = "cleansing"
 
@@ -75,6 +78,23 @@ def run_full_analysis(
     return stored_row_counts(warehouse, outputs)
 
 
+def refresh_analysis_from_feeds(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Take new reported rows, uploads and corrections into the clean table, and store every report from it anew.
+
+    Uploads outrank reported rows and corrections outrank both, whichever came first. Given the same warehouse
+    again, it reads only new files and resumes after a stop. Returns the five impact reports, one below the other.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    catch_up(data_dir, warehouse)
+    publish_reports([report for reports in REPORTS.values() for report in reports], warehouse)
+
+    def labelled(name: str) -> DataFrame:
+        rows = warehouse.table(name).read()
+        return rows.withColumnRenamed(rows.columns[0], "value").select(F.lit(name).alias("report_name"), "*")
+
+    return reduce(DataFrame.unionByName, (labelled(report.__name__) for report in REPORTS["impact"]))
+
+
 def _refresh_clean_table(spark: SparkSession, data_dir: str, warehouse: Warehouse, resume: bool) -> None:
     source = fingerprint(spark, data_dir, WEEKLY_SALES)
     table = clean_table(warehouse)

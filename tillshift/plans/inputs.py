@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillshift.operators.cleansing import clean_weekly_sales, with_customer_columns
-from tillshift.sources.inputs import has_input, read_input
+from tillshift.sources.inputs import conform, has_files, read_input
 from tillshift.sources.schemas import CLEAN_WEEKLY_SALES, WEEKLY_SALES
+from tillshift.sources.warehouse import StoredTable, Warehouse
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,15 +13,24 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, WEEKLY_SALES)
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's stored clean table if it has one, and otherwise its raw report, cleaned on the fly."""
-    if has_input(spark, data_dir, CLEAN_WEEKLY_SALES):
-        return read_input(spark, data_dir, CLEAN_WEEKLY_SALES)
-    return clean_weekly_sales(raw_sales(spark, data_dir))
+def clean_sales(spark: SparkSession, data_dir: str | StoredTable) -> DataFrame:
+    """The folder's clean table if it has one, and otherwise its raw report, cleaned on the fly.
 
+    Given an opened clean table in place of a folder, it reads exactly that version.
+    """
+    stored = _stored_sales(spark, data_dir)
+    return clean_weekly_sales(raw_sales(spark, data_dir)) if stored is None else stored
 
-def undated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def undated_sales(spark: SparkSession, data_dir: str | StoredTable) -> DataFrame:
     """`clean_sales` for reports that use no date, which need not pay for reading one."""
-    if has_input(spark, data_dir, CLEAN_WEEKLY_SALES):
-        return read_input(spark, data_dir, CLEAN_WEEKLY_SALES)
-    return with_customer_columns(raw_sales(spark, data_dir)).drop("week_date")
+    stored = _stored_sales(spark, data_dir)
+    return with_customer_columns(raw_sales(spark, data_dir)).drop("week_date") if stored is None else stored
+
+
+def _stored_sales(spark: SparkSession, data_dir: str | StoredTable) -> DataFrame | None:
+    """The table that the jobs keep comes before any plain files of its name."""
+    table = data_dir if isinstance(data_dir, StoredTable) else Warehouse(spark, data_dir).table(CLEAN_WEEKLY_SALES)
+    if table.exists or table is data_dir:
+        return conform(table.read(), CLEAN_WEEKLY_SALES)
+    return read_input(spark, data_dir, CLEAN_WEEKLY_SALES) if has_files(spark, data_dir, CLEAN_WEEKLY_SALES) else None

@@ -1,12 +1,16 @@
 """Checking, cleaning and correcting the weekly report."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillshift.business import EXPECTATIONS, TWELVE_WEEKS
-from tillshift.jobs.corrections import merge_changes
+from tillshift.jobs.corrections import merge_changes, record_changes, update_history
+from tillshift.jobs.precedence import overruled
 from tillshift.jobs.rebuild import rebuild_clean_table, validate
 from tillshift.jobs.tables import clean_table
-from tillshift.jobs.uploads import apply_uploads, load_lines
+from tillshift.jobs.uploads import apply_uploads, load_lines, record_uploads
+from tillshift.operators import cleansing
 from tillshift.operators.checkouts import weekly_report
 from tillshift.operators.corrections import latest_corrections, restated_impact, usable_corrections
 from tillshift.operators.quality import name_variants, repeated_keys
@@ -14,7 +18,8 @@ from tillshift.operators.uploads import file_summary, parse_lines
 from tillshift.plans.inputs import clean_sales, raw_sales
 from tillshift.sources.inputs import read_input
 from tillshift.sources.schemas import CHECKOUTS, CLEAN_COLUMNS, SALES_CHANGES, UPLOAD_LINES, WEEKLY_SALES
-from tillshift.sources.warehouse import SCRATCH_NAMESPACE, Warehouse
+from tillshift.sources.scratch import temporary_results
+from tillshift.sources.warehouse import SCRATCH_NAMESPACE, StoredTable, Warehouse
 
 
 def clean_weekly_sales(
@@ -52,18 +57,23 @@ def load_upload_files(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def replace_uploaded_weeks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The clean table after the newest upload for each region and date has replaced what it held."""
-    lines = read_input(spark, data_dir, UPLOAD_LINES)
-    table = apply_uploads(lines, _with_clean_table(spark, data_dir, warehouse))
+    table = _take_feed(data_dir, UPLOAD_LINES, warehouse or Warehouse.scratch(spark), apply_uploads, record_uploads)
     return table.read().select(*CLEAN_COLUMNS, "file_id")
 
 
 def merge_sales_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The clean table after the latest correction of each weekly key has been merged into it."""
-    changes = read_input(spark, data_dir, SALES_CHANGES)
-    table = merge_changes(changes, _with_clean_table(spark, data_dir, warehouse))
+    table = _take_feed(data_dir, SALES_CHANGES, warehouse or Warehouse.scratch(spark), merge_changes, record_changes)
     return table.read().select(*CLEAN_COLUMNS, "change_id")
 
 
+def sales_correction_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep an audit table of every version of each corrected weekly figure: when it held, and what it moved."""
+    reported = cleansing.clean_weekly_sales(raw_sales(spark, data_dir))
+    table = update_history(reported, read_input(spark, data_dir, SALES_CHANGES), warehouse or Warehouse.scratch(spark))
+    return table.read().drop(*table.partition_by)
+
+
 def restated_impact_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's 12-week change as published, beside what the corrections make of it."""
     latest = latest_corrections(usable_corrections(read_input(spark, data_dir, SALES_CHANGES)))
@@ -78,9 +88,11 @@ def weekly_sales_from_checkouts(
     return (warehouse or Warehouse.scratch(spark)).table(WEEKLY_SALES).replace(rows).read()
 
 
-def _with_clean_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
-    """The warehouse, after building its clean table if it has none yet."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    if not clean_table(warehouse).exists:
-        rebuild_clean_table(raw_sales(spark, data_dir), warehouse)
-    return warehouse
+@temporary_results()
+def _take_feed(data_dir: str, feed: str, warehouse: Warehouse, apply: Callable, record: Callable) -> StoredTable:
+    """Apply a feed to the clean table. If there is none yet, record the feed first and write the table just once."""
+    rows, table = read_input(warehouse.spark, data_dir, feed), clean_table(warehouse)
+    if table.exists:
+        return apply(rows, warehouse)
+    record(rows, warehouse)
+    return table.replace(overruled(cleansing.clean_weekly_sales(raw_sales(warehouse.spark, data_dir)), warehouse))

@@ -9,21 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillshift.business import TWELVE_WEEKS
 from tillshift.jobs.tables import corrections_table
 from tillshift.sources.inputs import stream_input
-from tillshift.sources.schemas import CHECKOUTS, SALES_CHANGES, WEEKLY_KEY, WEEKLY_SALES
+from tillshift.sources.schemas import CHECKOUTS, CLEAN_COLUMNS, SALES_CHANGES, WEEKLY_KEY, WEEKLY_SALES
 from tillshift.sources.warehouse import Warehouse
 from tillshift.streaming import sales
 from tillshift.streaming.checkouts import CHECKOUT_WEEKS, start_weekly_checkout_totals
 from tillshift.streaming.corrections import start_tracking_corrections
+from tillshift.streaming.feeds import stream_reported_rows
 
 
 def stream_clean_weekly_sales(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Clean raw rows as their files arrive and append each to the clean table exactly once."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    raw = stream_input(spark, data_dir, WEEKLY_SALES)
-    sales.start_cleaning(raw, warehouse, every=every).awaitTermination()
-    return sales.read_streamed_clean_sales(warehouse)
+    return stream_reported_rows(data_dir, warehouse or Warehouse.scratch(spark), every).read().select(*CLEAN_COLUMNS)
 
 
 def stream_impact_monitor(

@@ -41,6 +41,11 @@ class Location:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The names of the files and folders directly inside this one that match a glob pattern."""
+        entries = self._file_system.globStatus(self._path.suffix(f"/{pattern}")) or ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._file_system.open(self._path)) as stream:

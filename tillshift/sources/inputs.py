@@ -26,9 +26,9 @@ class SchemaError(ValueError):
     """A table lacks a column, or has it with another type."""
 
 
-def has_input(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the folder holds the table, in any form."""
-    return _find(spark, folder, name)[0] is not None or Warehouse(spark, folder).table(name).exists
+def has_files(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table as plain files."""
+    return _find(spark, folder, name)[0] is not None
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

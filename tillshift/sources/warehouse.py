@@ -64,7 +64,7 @@ class Manifest:
     """One version of a table.
 
     `load` names the write that made it, and is never used again. `source` is the writer's note of what
-    the rows were made from.
+    the rows were made from. `last_batch` names the last stream batch that is in them.
     """
 
     version: int
@@ -73,6 +73,7 @@ class Manifest:
     partition_by: tuple[str, ...]
     folders: tuple[str, ...]
     source: str | None
+    last_batch: str | None = None
 
 
 class StoredTable:
@@ -100,6 +101,11 @@ class StoredTable:
         """What the last writer said the rows were made from."""
         return self.manifest.source if self.manifest else None
 
+    @property
+    def last_batch(self) -> str | None:
+        """The last stream batch that was added since the table was replaced as a whole."""
+        return self.manifest.last_batch if self.manifest else None
+
     def require(self) -> StoredTable:
         """This table, after making sure that it has been written."""
         if not self.exists:
@@ -130,7 +136,11 @@ class StoredTable:
         return self.replace(rows)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, source: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        source: str | None = None,
+        batch: str | None = None,
     ) -> StoredTable:
         """Put the rows in place of the whole table, or of the given partitions, in one step."""
         before = set(self.manifest.folders if self.manifest else ())
@@ -146,6 +156,7 @@ class StoredTable:
             partition_by=self.partition_by,
             folders=tuple(sorted((before - dropped) | added)),
             source=source,
+            last_batch=batch or (None if partitions is None else self.last_batch),
         )
         self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
         self.manifest = manifest
@@ -168,9 +179,9 @@ class StoredTable:
         partitions = self.partitions_of(rows)
         return self.replace(combine(self.read(partitions), rows), partitions, source)
 
-    def upsert(self, rows: DataFrame, key: str) -> StoredTable:
+    def upsert(self, rows: DataFrame, key: str, source: str | None = None) -> StoredTable:
         """Add the rows, in place of stored rows of the same partition that have the same key."""
-        return self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, key, "left_anti")))
+        return self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, key, "left_anti")), source)
 
     def register(self) -> None:
         """Show the current version in the session's catalog, if the warehouse has a namespace."""

@@ -14,6 +14,7 @@ CHECKOUT_WEEKS = "checkout_weekly_totals"
 # A week's books close at the start of the Thursday after it, this many days from its Monday.
 CLOSING_DAYS = 10
 
+_SALTS = 256
 _KEY = ("week_start", "region", "platform")
 _FIGURES = ("transactions", "total_cents", "late_transactions", "late_cents")
 
@@ -24,19 +25,18 @@ def start_weekly_checkout_totals(
     """Keep on-time and late totals per week, region and platform, counting each purchase once."""
     table = warehouse.table(CHECKOUT_WEEKS, ["week_start"])
 
-    def add(sightings: DataFrame, batch_id: int) -> None:
-        with cached(_summed(_figures(sightings.where("first_seen = last_seen")))) as arrived:
+    def add(purchases: DataFrame, batch_id: int) -> None:
+        with cached(_summed(_figures(purchases))) as arrived:
             merge_once(table, arrived, batch_id, lambda stored, new: _summed(stored.unionByName(new)))
 
-    writer = _sightings(checkouts, closing_days).writeStream.outputMode("update").foreachBatch(add)
-    return start(writer, warehouse, CHECKOUT_WEEKS, every)
+    return start(new_purchases(checkouts, closing_days).writeStream.foreachBatch(add), warehouse, CHECKOUT_WEEKS, every)
 
 
-def _sightings(checkouts: DataFrame, closing_days: int) -> DataFrame:
-    """Each purchase with the times of the first and the last batch that held it. A new one has them equal.
+def new_purchases(checkouts: DataFrame, closing_days: int = CLOSING_DAYS) -> DataFrame:
+    """Each purchase the first time that its id is seen.
 
-    `dropDuplicates` would send all copies of a purchase to one task. An aggregate merges them before
-    the shuffle. Copies may be any time apart, so there is no watermark and ids are never forgotten.
+    Copies may be any time apart, so there is no watermark; only the ids are remembered. Copies are dropped
+    per salt first, so that those of one purchase do not all go to one task.
     """
     monday = week_start("paid_at")
     purchase = [
@@ -49,9 +49,10 @@ def _sightings(checkouts: DataFrame, closing_days: int) -> DataFrame:
     ]
     return (
         checkouts.where(not_null("paid_at"))
-        .withColumn("seen", F.current_timestamp())
-        .groupBy(*purchase)
-        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+        .select(*purchase, (F.spark_partition_id() % _SALTS).alias("salt"))
+        .dropDuplicates(["checkout_id", "salt"])
+        .dropDuplicates(["checkout_id"])
+        .drop("salt")
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillshift.functions.arithmetic import percent_change, wide
 from tillshift.functions.columns import ColumnOrName, not_null, sums
 from tillshift.functions.dates import add_weeks
-from tillshift.jobs.tables import BY_WEEK
+from tillshift.jobs.precedence import overruled
+from tillshift.jobs.tables import clean_table
 from tillshift.operators.cleansing import clean_weekly_sales
 from tillshift.operators.periods import EventWindow, after, before, period_sums
 from tillshift.operators.series import sales_drops, weekly_totals
-from tillshift.sources.schemas import CLEAN_COLUMNS, CLEAN_WEEKLY_SALES, ddl
+from tillshift.sources.scratch import temporary_results
 from tillshift.sources.warehouse import Warehouse
 from tillshift.streaming.runner import cached, merge_once, start
 
@@ -21,19 +22,32 @@ DROP_ALERTS = "sales_drop_alerts"
 
 
 def start_cleaning(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append cleaned rows to the warehouse's `clean_weekly_sales.parquet`, where every report finds them.
+    """Add cleaned rows to the warehouse's one clean table, except where an upload or correction outranks them.
 
-    Spark's file sink logs the files of each batch, which makes the append exactly-once.
+    A batch is noted in the table in the same step as its rows, and the note outlasts uploads and corrections,
+    so no batch is added twice. A rebuild may hold files that the stream has not seen. The stream therefore starts
+    over after one, and its first batch takes the place of the rebuilt rows.
     """
-    clean = clean_weekly_sales(raw).hint("rebalance", *BY_WEEK)
-    writer = clean.writeStream.format("parquet").partitionBy(*BY_WEEK).option("path", _clean_path(warehouse))
-    return start(writer, warehouse, CLEAN_WEEKLY_SALES, every)
-
-
-def read_streamed_clean_sales(warehouse: Warehouse) -> DataFrame:
-    """The rows that `start_cleaning` has stored so far."""
-    reader = warehouse.spark.read.schema(ddl(CLEAN_WEEKLY_SALES))
-    return reader.parquet(_clean_path(warehouse)).select(*CLEAN_COLUMNS)
+    table = clean_table(warehouse)
+    if table.last_batch:
+        run = table.last_batch.split()[0]
+    else:
+        run = f"{table.name}_after_{table.manifest.version}" if table.exists else table.name
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if table.last_batch == f"{run} {batch_id}":
+            return
+        with temporary_results():
+            arrived = clean_weekly_sales(batch)
+            if table.last_batch is None:
+                rows, weeks = overruled(arrived, warehouse), None
+            else:
+                weeks = table.partitions_of(arrived)
+                rows = table.read(weeks).unionByName(arrived, allowMissingColumns=True)
+                rows = overruled(rows, warehouse, weeks_of=arrived)
+            table.replace(rows, weeks, batch=f"{run} {batch_id}")
+
+    return start(raw.writeStream.foreachBatch(add), warehouse, run, every)
 
 
 def running_impact(clean: DataFrame, window: EventWindow) -> DataFrame:
@@ -42,6 +56,8 @@ def running_impact(clean: DataFrame, window: EventWindow) -> DataFrame:
     Averages make the sides comparable while weeks are still missing. The weeks seen are the bits of
     one number, which keeps each group's state at a fixed size.
     """
+    if window.weeks > 32:
+        raise ValueError("The weeks of a running comparison must fit in 64 bits, so 32 on each side are the most.")
     position = F.col("week_offset") + window.weeks
     week_bit = F.when(F.isnotnull("sales"), F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
     totals = (
@@ -110,7 +126,3 @@ def _months(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Every `month` that some row's span of days reaches into."""
     spans = rows.select(_month(first_day).alias("first"), _month(last_day).alias("last")).distinct()
     return spans.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")).distinct()
-
-
-def _clean_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.folder}/{CLEAN_WEEKLY_SALES}.parquet"
