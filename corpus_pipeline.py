@@ -5,6 +5,8 @@ repeats a row as often as it takes it. Nulls, empty texts, ties and repeated row
 operator describes, further columns are handed on, and no documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillshift.llm import queries
@@ -12,6 +14,7 @@ from tillshift.llm.exact_dedup import drop_exact_copies
 from tillshift.llm.mixing import cycled_weights, mix_sources
 from tillshift.llm.quality import keep_good_documents
 from tillshift.llm.simhash import drop_near_copies
+from tillshift.session import build_session
 from tillshift.sources.scratch import materialize, release
 
 
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = kept
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    with build_session() as spark:
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
