@@ -18,7 +18,8 @@ CLASHING_NAMES = ("id", "row", "row_key", "size", "salt", "digest", "winner", "c
 def prose(seed: int, words: int, line_words: int = 20) -> str:
     """Sentences of invented words, one per line."""
     draw = random.Random(seed)
-    made = ["".join(draw.choices(["an", "the", "ré", "ing", "ou", "st", "ble"], k=draw.randint(1, 4))) for _ in range(words)]
+    syllables = ["an", "the", "ré", "ing", "ou", "st", "ble"]
+    made = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words)]
     return "\n".join(" ".join(made[at : at + line_words]).capitalize() + "." for at in range(0, words, line_words))
 
 

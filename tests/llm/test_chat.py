@@ -15,7 +15,8 @@ from tillshift.llm.queries import audited_chats, read_table
 SCHEMA = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
 CONTROLS = [TEMPLATE.begin, TEMPLATE.body, TEMPLATE.end, *TEMPLATE.reserved]
-HOSTILE = st.lists(st.sampled_from([*CONTROLS, *"&#;<[/|s>\n\\😀", "&#60;", "60", "<|", "INST]"]), max_size=8).map("".join)
+FRAGMENTS = [*CONTROLS, *"&#;<[/|s>\n\\😀", "&#60;", "60", "<|", "INST]"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
 def expected_audit(rows) -> list[tuple]:
@@ -76,7 +77,8 @@ def test_a_conversation_split_over_tasks_keeps_its_system_turn_history_and_masks
     for window in later:
         turns = TEMPLATE.parse(window.text)
         assert window.repeated_turns == 3 and turns == [said[0], *said[window.first_turn - 2 :][: len(turns) - 1]]
-        assert [window.text[start:end] for start, end in window.loss_spans] == [text for role, text in turns[3:] if role == "assistant"]
+        targets = [text for role, text in turns[3:] if role == "assistant"]
+        assert [window.text[start:end] for start, end in window.loss_spans] == targets
         counted = sum(len(piece_model.processor.encode("".join(TEMPLATE.render(*turn)))) for turn in turns)
         assert window.n_tokens == counted <= 200
 
@@ -97,7 +99,8 @@ def test_odd_turns_read_back(spark, piece_model):
         (5, 2, "user", ""),
         (None, None, None, None),
     ]
-    assert_reads_back(audit_windows(format_chats(with_clashing_columns(stored(spark, rows, SCHEMA)), piece_model)), rows)
+    windows = format_chats(with_clashing_columns(stored(spark, rows, SCHEMA)), piece_model)
+    assert_reads_back(audit_windows(windows), rows)
 
 
 def test_no_turns_give_no_windows(spark):

@@ -34,7 +34,7 @@ def test_list_decoding_gives_exactly_the_directions_above_the_threshold():
     code = ProductCode(CapFilters(parts=3, codewords=12, min_filters=5, full_share=0.5), 40)
     units = unit_vectors(np.random.default_rng(0).standard_normal((30, 40)))
     scores = code.scores(units)
-    products = np.array([sum(scores[part, :, word] for part, word in enumerate(words)) for words in product(range(12), repeat=3)]).T
+    products = np.array([scores[range(3), :, words].sum(axis=0) for words in product(range(12), repeat=3)]).T
     passes = products >= np.minimum(code.threshold, np.sort(products)[:, -5])[:, None]
     assert sorted(zip(*code.list_decode(units))) == list(zip(*np.nonzero(passes)))
     assert passes.sum(axis=1).min() == 5 < passes.sum(axis=1).max()
@@ -53,7 +53,7 @@ def test_recall_is_high_and_no_link_is_below_the_threshold(spark):
     seeds = unit_vectors(random.standard_normal((400, 64)))
     units = np.vstack([seeds, at_cosine(seeds[:300], 0.9801, random), at_cosine(seeds[300:], 0.9799, random)])
     labels = np.where(np.arange(800) < 20, 1, 0)
-    found = {row.id: row.n_links for row in near_vector_groups(table(spark, units, labels), within_col="label").collect()}
+    found = dict(near_vector_groups(table(spark, units, labels), within_col="label").select("id", "n_links").collect())
     true = {at: links for at, links, *_ in all_pairs(units, labels)}
     assert all(found[at] <= links for at, links in true.items())
     assert sum(found.values()) >= 0.95 * sum(true.values()) == 0.95 * 560
@@ -66,14 +66,16 @@ def test_a_crowd_with_a_clique_and_a_fringe_is_counted_exactly(spark):
     units = random.permutation(np.vstack([centre[:40], *rings, unit_vectors(random.standard_normal((50, 64)))]))
     labels = np.zeros(len(units), int)
     generous = CapFilters(parts=2, codewords=128, min_filters=24)
-    assert_rows(near_vector_groups(table(spark, units, labels), filters=generous, block_rows=32), all_pairs(units, labels))
+    groups = near_vector_groups(table(spark, units, labels), filters=generous, block_rows=32)
+    assert_rows(groups, all_pairs(units, labels))
 
 
 def test_odd_vectors_link_with_nothing_and_scale_does_not_matter(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 2.0], [-math.inf, 2.0]] * 2
     rows = [(10 + at, vector, 0) for at, vector in enumerate(alone)]
     rows += [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [1e300, 2e300], 0), (3, [1e-300, 2e-300], 0)]
-    rows += [(4, [1.0, 2.0], None), (5, [1.0, 2.0], None), (6, [1.0, 2.0, 0.0], 0), (7, [1.0, 2.0], 1), (None, [1.0, 2.0], 0)]
+    rows += [(4, [1.0, 2.0], None), (5, [1.0, 2.0], None), (None, [1.0, 2.0], 0)]
+    rows += [(6, [1.0, 2.0, 0.0], 0), (7, [1.0, 2.0], 1)]
     groups = near_vector_groups(with_clashing_columns(stored(spark, rows, SCHEMA)), within_col="label")
     unlinked = [(number, 0, number, True) for number in [4, 5, 6, 7, None, *range(10, 24)]]
     assert_rows(groups, [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *unlinked])

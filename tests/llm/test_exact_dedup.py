@@ -20,8 +20,8 @@ def grouped_by_text(rows) -> list[tuple]:
     groups = defaultdict(list)
     for number, text, *_ in rows:
         groups[text or ""].append(number)
-    winners = {text: max((number for number in ids if number is not None), default=None) for text, ids in groups.items()}
-    return [(number, winners[text], len(ids), number == winners[text]) for text, ids in groups.items() for number in ids]
+    winners = {text: max(set(ids) - {None}, default=None) for text, ids in groups.items()}
+    return [(own, winners[text], len(ids), own == winners[text]) for text, ids in groups.items() for own in ids]
 
 
 def test_the_sample_corpus_matches_its_sql(spark, medium_dir):

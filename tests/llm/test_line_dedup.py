@@ -29,7 +29,7 @@ def test_the_suffix_array_finds_every_longest_earlier_repeat(spark, doublings):
     sequences = ["".join(draw.choices("abcd", k=draw.randint(1, 14))) for _ in range(40)]
     sequences += [passage, "d" + passage[3:40] + "d", passage[:20] + "!" + passage[21:], passage, "a" * 70, "ab" * 18]
     draw.shuffle(sequences)
-    rows = [(number, number * 100 + at, symbol) for number, own in enumerate(sequences) for at, symbol in enumerate(own)]
+    rows = [(doc, doc * 100 + at, symbol) for doc, own in enumerate(sequences) for at, symbol in enumerate(own)]
     symbols = stored(spark, rows, "sequence long, position long, symbol string")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = longest_earlier_repeats(symbols, doublings, block_ranks=10)

@@ -51,7 +51,7 @@ def test_excess_is_reshared_until_no_source_is_over_and_reruns_agree(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         plan = plan_mix(docs, weights)
         assert_meets_targets(plan, weights)
-    assert_rows(plan.select("source", "target").distinct(), [("tiny", 18), ("small", 540), ("hot", 714), ("other", 714)])
+    assert dict(plan.select("source", "target").collect()) == {"tiny": 18, "small": 540, "hot": 714, "other": 714}
     assert bag(plan_mix(docs.repartition(5), weights)) == bag(plan)
     assert bag(plan_mix(docs, weights, seed=1)) != bag(plan)
 
@@ -65,7 +65,8 @@ def test_odd_rows_are_planned_and_emitted_unchanged(odd_docs):
 
     mixed = mix_sources(odd_docs, weights)
     assert mixed.columns == odd_docs.columns and set(bag(mixed)) <= set(bag(odd_docs))
-    assert_rows(mixed.select("doc_id", "source"), [(row.id, row.source) for row in plan.collect() for _ in range(row.copies)])
+    planned = [(row.id, row.source) for row in plan.collect() for _ in range(row.copies)]
+    assert_rows(mixed.select("doc_id", "source"), planned)
     assert not re.search("Python|Arrow|Pandas", plan_of(mixed))
 
 

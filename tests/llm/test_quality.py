@@ -37,7 +37,8 @@ def test_gradients_match_finite_differences():
         for place in np.ndindex(parameters.shape):
             loss = -np.log(machine.probability((np.arange(6), values)))
             parameters[place] += 1e-7
-            assert (-np.log(machine.probability((np.arange(6), values))) - loss) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
+            slope = (-np.log(machine.probability((np.arange(6), values))) - loss) / 1e-7
+            assert slope == pytest.approx(gradient[place], abs=1e-4)
 
 
 def test_interactions_learn_what_no_linear_model_can():
@@ -52,7 +53,8 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and labels.get(row.doc_id) == label]) >= 0.9
+        unseen = [row for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) >= 0.9
 
 
 def test_held_out_labels_and_origin_do_not_reach_the_model(spark, small_dir):

@@ -63,7 +63,8 @@ def test_a_hot_group_stays_whole_and_no_shard_is_left_empty(spark):
 def test_odd_rows_are_sized_and_equal_texts_share_a_shard(odd_docs):
     index = assign_shards(odd_docs, 24)
     encoded = [(number, (text or "").encode()) for number, text, _ in ODD_ROWS]
-    assert_rows(index.select("id", "size", "text_crc32"), [(number, len(text) + 8, crc32(text)) for number, text in encoded])
+    expected = [(number, len(text) + 8, crc32(text)) for number, text in encoded]
+    assert_rows(index.select("id", "size", "text_crc32"), expected)
     shards = by_shard(index)
     assert sorted(shards) == list(range(len({text for _, text in encoded})))
     assert all(len({row.text_crc32 for row in rows}) == 1 for rows in shards.values())

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -36,7 +37,8 @@ def test_some_signature_survives_any_allowed_flips(spare, flipped):
 
 def test_the_sample_corpus_matches_all_pairs(spark, small_dir):
     prints = {row.doc_id: plain_fingerprint(row.text) for row in read_table(spark, small_dir, "documents").collect()}
-    roots = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2])
+    links = [(one, other) for one, other in combinations(prints, 2) if distance(prints[one], prints[other]) <= 2]
+    roots = smallest_reachable(prints, links)
     expected = [(number, f"{value:016x}", roots[number]) for number, value in prints.items()]
     assert_rows(near_copies(spark, small_dir).drop("component_size"), expected)
 
@@ -56,7 +58,7 @@ def test_odd_rows_get_fingerprints_and_components(odd_docs):
     groups = near_copy_groups(odd_docs).collect()
     components = [1, 1, 3, 3, 3, 6, 7, 7, 8, 8, None, 1, -9]
     expected = [(number, plain_fingerprint(text), root) for (number, text, _), root in zip(ODD_ROWS, components)]
-    assert sorted(((row.id, row.fingerprint % WRAP, row.component_id) for row in groups), key=str) == sorted(expected, key=str)
+    assert Counter((row.id, row.fingerprint % WRAP, row.component_id) for row in groups) == Counter(expected)
 
 
 def test_one_unchanged_row_of_each_component_stays(odd_docs):

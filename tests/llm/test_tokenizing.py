@@ -16,7 +16,8 @@ from tillshift.llm.tokenizing import DEFAULT_MODEL, decode_pieces, encode_pieces
 
 # Spaces, the space mark, ligatures, combining marks, control characters and characters without a piece.
 AWKWARD = [*"  aeA▁　 \t\n\x00\x01ﬁ①㍿ｶﾞ́̈¨😀\U00020000�", "the", "<s>", "<0x41>"]
-TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join) | st.text(max_size=20), min_size=1, max_size=4)
+TEXT = st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join) | st.text(max_size=20)
+TEXTS = st.lists(TEXT, min_size=1, max_size=4)
 
 
 def message(field: int, content: bytes) -> bytes:
@@ -51,7 +52,10 @@ def test_ids_and_byte_spans_are_the_librarys(any_model, texts):
 def test_the_sample_corpus_has_the_librarys_digests(spark, small_dir, piece_model):
     library = piece_model.processor
     encoded = [(row.doc_id, library.encode(row.text)) for row in read_table(spark, small_dir, "documents").collect()]
-    expected = [(number, len(ids), sha256_hex(",".join(map(str, ids))), sha256_hex(library.decode(ids))) for number, ids in encoded]
+    expected = [
+        (number, len(ids), sha256_hex(",".join(map(str, ids))), sha256_hex(library.decode(ids)))
+        for number, ids in encoded
+    ]
     assert_rows(tokenized_documents(spark, small_dir), expected)
 
 

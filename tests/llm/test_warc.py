@@ -33,9 +33,10 @@ def test_files_are_sorted_rolled_listed_and_the_same_on_every_run(spark, tmp_pat
     write_warc(pages.repartition(5), str(tmp_path / "two"), shards=3, file_bytes=20_000)
     files = files_in(tmp_path / "one")
     assert files == files_in(tmp_path / "two") and not list(tmp_path.glob("*/.*.open"))
-    assert {row.file: (row.bytes, row.sha256) for row in manifest} == {name: (len(data), sha256(data).hexdigest()) for name, data in files.items()}
+    listed = {row.file: (row.bytes, row.sha256) for row in manifest}
+    assert listed == {name: (len(data), sha256(data).hexdigest()) for name, data in files.items()}
     assert {row.shard for row in manifest} == {0, 1, 2}
-    assert all(len(data) <= 20_000 for data in files.values()) and sum(len(data) < 18_500 for data in files.values()) <= 3
+    assert max(map(len, files.values())) <= 20_000 and sum(len(data) < 18_500 for data in files.values()) <= 3
 
     records = [page for name in files for page in read_pages(gzip.open(tmp_path / "one" / name))]
     assert [record["url"] for record in records] == sorted(url for _, url, _ in CRAWL)
@@ -84,4 +85,5 @@ def test_an_archive_counts_only_once_committed_and_damage_is_noticed(spark, tmp_
 
 
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
-    assert write_warc(stored(spark, [], SCHEMA), str(tmp_path)).collect() == read_warc(spark, str(tmp_path)).collect() == []
+    assert write_warc(stored(spark, [], SCHEMA), str(tmp_path)).collect() == []
+    assert read_warc(spark, str(tmp_path)).collect() == []

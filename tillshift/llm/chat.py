@@ -102,7 +102,9 @@ def audit_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
 
 
-def choose_windows(tokens: list[int], start: int, has_system: bool, budget: WindowBudget) -> Iterator[tuple[list, range]]:
+def choose_windows(
+    tokens: list[int], start: int, has_system: bool, budget: WindowBudget
+) -> Iterator[tuple[list[int], range]]:
     """The repeated and the new turns of each window, as places in `tokens`. Turns before `start` are not new."""
     before = [0, *accumulate(tokens)]
     while start < len(tokens):

@@ -61,8 +61,8 @@ def near_vector_groups(
 
     in_cliques = members.where(F.col("clique").isNotNull()).selectExpr("id AS node", "clique AS target")
     clique_sizes = in_cliques.groupBy("target").agg(F.count("*").alias("size"))
-    implied = join_salted(in_cliques, clique_sizes, ["target"], "node").selectExpr("node", "target", "size - 1 AS links")
-    links = materialize(verified.unionByName(implied))
+    implied = join_salted(in_cliques, clique_sizes, ["target"], "node").withColumn("links", F.col("size") - 1)
+    links = materialize(verified.unionByName(implied.drop("size")))
     release(candidates, members, verified)
 
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(connected_components(links), "node")

@@ -141,8 +141,8 @@ class PieceModel:
             is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
-        parts = parts.dictionary_encode()
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         distinct = parts.dictionary.to_pylist()
         ids = pa.array(self._segmenter.encode(distinct, num_threads=1), pa.list_(pa.int32()))
         flat_ids = ids.values.to_numpy()

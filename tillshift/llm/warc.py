@@ -150,7 +150,9 @@ def _revisits(outline: DataFrame, min_bytes: int) -> DataFrame:
     return copies.where(~F.equal_null("page_id", "original.page_id")).select("key", "original")
 
 
-def _write_shards(batches: Iterable[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    batches: Iterable[pa.RecordBatch], folder: str, file_bytes: int, date: str
+) -> Iterator[pa.RecordBatch]:
     for shard, pages in groupby(unpacked(batches), itemgetter("shard")):
         repeats = chain.from_iterable(enumerate(alike) for _, alike in groupby(pages, itemgetter("key")))
         members = (_compress(page_record(page, repeat, date)) for repeat, page in repeats)
