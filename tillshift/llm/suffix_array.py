@@ -1,10 +1,12 @@
 """A distributed suffix array over sequences of symbols, and the repeats that its LCP intervals reveal.
 
 Only symbols that occur more than once can be part of a repeat, so the others are left out and break a sequence
-into *stretches*. A suffix runs from its position to the end of its stretch. Suffixes are ranked by prefix
-doubling: the name of a prefix and that of the prefix behind it name one twice as long, and a sort turns such names
-into ranks. A rank is the number of suffixes that sort strictly earlier, so it stays valid while others are refined,
-and a stretch takes no further part once the prefixes have outgrown it.
+into *stretches*. A suffix runs from its position to the end of its stretch. Equal stretches have equal suffixes,
+so a text enters the array once however many copies it has.
+
+Suffixes are ranked by prefix doubling: the name of a prefix and that of the prefix behind it name one twice as
+long, and a sort turns such names into ranks. A rank is the number of suffixes that sort strictly earlier, so it
+stays valid while others are refined, and a stretch takes no further part once the prefixes have outgrown it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -40,7 +42,9 @@ def longest_earlier_repeats(
     a gap before the next. Runs stay inside one sequence, and a run may overlap its earlier copy. Positions
     without a repeat give no row.
     """
-    levels = {1: materialize(_doubled(_stretches(symbols), "head", 1, doublings))}
+    stretches = materialize(_stretches(symbols))
+    distinct = stretches.groupBy("heads").agg(F.min("stretch").alias("stretch"))
+    levels = {1: materialize(_doubled(_suffixes(distinct), "head", 1, doublings))}
     longest, suffix_count = levels[1].agg(F.zeroifnull(F.max("stretch_size")), F.count("*")).first()
     finished, span = [], 1
     while span == 1 or span < longest:
@@ -54,15 +58,15 @@ def longest_earlier_repeats(
     array = materialize(
         suffixes.groupBy("rank", "head").agg(F.min("position").alias("position"), F.count("*").alias("size"))
     )
-    later_copies = suffixes.join(array, "position", "left_anti").selectExpr("position", "length AS repeated")
+    later = _suffixes(stretches).join(array, "position", "left_anti").selectExpr("position", "length AS repeated")
     with_lcp = _with_lcp(array, {width: level for width, level in levels.items() if width < span})
-    repeats = materialize(later_copies.unionByName(_search_intervals(with_lcp, block_ranks, suffix_count)))
-    release(array, *levels.values())
+    repeats = materialize(later.unionByName(_search_intervals(with_lcp, block_ranks, suffix_count)))
+    release(stretches, array, *levels.values())
     return repeats
 
 
 def _stretches(symbols: DataFrame) -> DataFrame:
-    """Every suffix with its `stretch`, that stretch's size, its own `length` and a number for its `head` symbol."""
+    """Each `stretch`, named by its first position, with a number for each of its symbols as `heads`."""
     alphabet = symbols.groupBy("symbol").agg(F.min("position").alias("head"), F.count("*").alias("size"))
     repeated = join_salted(symbols, materialize(alphabet.where(F.col("size") > 1)), ["symbol"], "position")
     along = Window.partitionBy("sequence").orderBy("position")
@@ -70,15 +74,23 @@ def _stretches(symbols: DataFrame) -> DataFrame:
     return (
         repeated.withColumn("opening", opening)
         .withColumn("stretch", F.max("opening").over(along))
-        .withColumn("stretch_size", F.count("*").over(Window.partitionBy("sequence", "stretch")))
-        .withColumns({"length": F.expr("stretch + stretch_size - position"), "rank": F.lit(0).cast("long")})
-        .select("sequence", "stretch", "position", "stretch_size", "length", "head", "rank")
+        .groupBy("sequence", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "head")))["head"].alias("heads"))
+        .drop("sequence")
+    )
+
+
+def _suffixes(stretches: DataFrame) -> DataFrame:
+    """Every suffix with its `position`, `length` and `head` symbol. To begin with, all have the same `rank`."""
+    spelt = stretches.select("stretch", F.size("heads").alias("stretch_size"), "heads")
+    return spelt.select("stretch", "stretch_size", F.posexplode("heads").alias("step", "head")).selectExpr(
+        "stretch", "stretch_size", "head", "stretch + step AS position", "stretch_size - step AS length", "0L AS rank"
     )
 
 
 def _doubled(suffixes: DataFrame, name: str, span: int, doublings: int) -> DataFrame:
     """From a `name` for each suffix's first `span` symbols, spell out a longer `prefix` as a list of such names."""
-    along = Window.partitionBy("sequence", "stretch").orderBy("position")
+    along = Window.partitionBy("stretch").orderBy("position")
     suffixes = suffixes.withColumn("prefix", F.array(name))
     for step in range(doublings):
         behind = F.coalesce(F.lead("prefix", span << step).over(along), F.array())
