@@ -48,7 +48,8 @@ def drop_repeated_lines(
     lines = lines.select("sequence", "symbol", (F.shiftleft("sequence", _LINE_BITS) + F.col("line")).alias("position"))
     repeats = longest_earlier_repeats(lines).where(F.col("repeated") >= min_lines)
 
-    runs = _maximal_runs(repeats).join(numbered, "sequence", "right").select("row_key", "sequence", "runs")
+    runs = materialize(_maximal_runs(repeats).join(numbered, "sequence", "right").select("row_key", "sequence", "runs"))
+    release(numbered)
     rows = attach(docs, [id_col, text_col], runs)
     text = F.col("row")[text_col]
     affected = F.when(F.col("runs").isNotNull(), text.cast("binary"))
