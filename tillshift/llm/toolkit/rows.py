@@ -27,15 +27,22 @@ def row_key(id_col: str, *content_cols: str) -> Column:
     return F.struct(column(id_col).alias("id"), content.alias("content")).alias("row_key")
 
 
-def attach(docs: DataFrame, key_cols: Sequence[str], results: DataFrame, how: str = "inner") -> DataFrame:
+def attach(docs: DataFrame, key_cols: Sequence[str], results: DataFrame) -> DataFrame:
     """Pair documents, as the struct `row`, with results that carry `row_key(*key_cols)`.
 
-    Repeated rows are paired one to one with the results that have their key, so no row is multiplied.
-    The documents are shuffled once.
+    Repeated rows meet in one task and are paired one to one with the results that have their key, so no row is
+    multiplied. One that finds no result is left out. A join after numbering the repeats would shuffle the
+    documents twice; sent together with the results, they are shuffled once.
     """
     others = F.struct(*(column(name) for name in docs.columns if name not in key_cols)).cast("string")
     rows = docs.select(row_key(*key_cols), F.xxhash64(others).alias("others"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("row_key")
-    rows = rows.withColumn("repeat", F.row_number().over(repeats.orderBy("others")))
-    results = results.withColumn("repeat", F.row_number().over(repeats.orderBy(*results.columns)))
-    return rows.join(results, ["row_key", "repeat"], how).drop("row_key", "repeat", "others")
+    packed = results.select("row_key", F.struct(*results.drop("row_key").columns).alias("result"))
+    among_its_kind = Window.partitionBy("row_key", F.col("row").isNull()).orderBy("others", "result")
+    return (
+        rows.unionByName(packed, allowMissingColumns=True)
+        .repartition("row_key")
+        .withColumn("repeat", F.row_number().over(among_its_kind))
+        .withColumn("paired", F.first("result", ignorenulls=True).over(Window.partitionBy("row_key", "repeat")))
+        .where(F.col("row").isNotNull() & F.col("paired").isNotNull())
+        .select("row", "paired.*")
+    )
