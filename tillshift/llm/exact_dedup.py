@@ -30,7 +30,7 @@ def exact_copy_groups(
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
     members = materialize(texts.drop("text"))
-    groups = _combine(texts.withColumnRenamed("id", "winner"), members, F.max("winner"))
+    groups = _combine(texts.withColumnRenamed("id", "winner"), members, F.max("winner")).drop("text")
     groups = materialize(groups.withColumn("rivals", F.count("*").over(Window.partitionBy("digest")) - 1))
 
     found = join_salted(members, groups.where(F.col("rivals") == 0), ["digest"], "id")
