@@ -5,8 +5,9 @@ size. Scoring reads every whole text once, where it lies, and shuffles nothing.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -55,7 +56,8 @@ class QualityModel:
     def inputs(self, present: np.ndarray, values: np.ndarray, statistics: np.ndarray) -> SparseRow:
         """A document's hashed features followed by its statistics, whose extremes are softened."""
         standard = np.arcsinh((statistics - self.centre) / self.spread)
-        return np.concatenate([present, _HASHED + np.arange(len(standard))]), np.concatenate([values, standard])
+        places = np.arange(_HASHED, _HASHED + len(standard), dtype=present.dtype)
+        return np.concatenate([present, places]), np.concatenate([values, standard], dtype=values.dtype)
 
 
 def fit_quality_model(
@@ -72,7 +74,7 @@ def fit_quality_model(
     """Learn labels 0 and 1, which are matched to documents by id. The id is never a feature.
 
     Documents are drawn by a hash of their id until there are `max_rows` of them or they hold `max_features`
-    hashed features between them; only these features leave the executors. Null ids and other labels are
+    hashed features between them; one task then fits the model to these. Null ids and other labels are
     ignored, and a document with several labels takes their mean. Without any labelled document nothing speaks
     against a text, and the model scores all as 1.
     """
@@ -89,15 +91,21 @@ def fit_quality_model(
     sample = rows.join(F.broadcast(drawn), "id")
     sample = materialize(sample.select(draw.alias("draw"), "label", describe("text", "metadata").alias("features")))
     in_turn = Window.orderBy("draw", "features").rowsBetween(Window.unboundedPreceding, 0)
-    table = (
+    fitted = (
         sample.withColumn("rows", F.count("*").over(in_turn))
         .withColumn("held", F.sum(F.size("features.present")).over(in_turn))
         .where((F.col("rows") <= max_rows) & (F.col("held") <= max_features))
         .select("label", "features.*")
-        .toArrow()
+        .coalesce(1)
+        .mapInArrow(partial(_fit, training=training), "numbers array<double>")
+        .collect()
     )
     release(sample)
-    return _fit(table, tuple(metadata_cols), training)
+    if not fitted:
+        return QualityModel(None, np.empty(0), np.empty(0), tuple(metadata_cols))
+    bias, weights, factors, centre, spread = (np.array(row.numbers) for row in fitted)
+    machine = FactorizationMachine(bias, weights, factors.reshape(len(weights), training.rank))
+    return QualityModel(machine, centre, spread, tuple(metadata_cols))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
@@ -138,15 +146,17 @@ def _arguments(docs: DataFrame, text_col: str, metadata_cols: Sequence[str]) ->
     return text_of(text_col).cast("binary").alias("text"), metadata.alias("metadata")
 
 
-def _fit(sample: pa.Table, metadata_cols: tuple[str, ...], training: Training) -> QualityModel:
-    if not sample.num_rows:
-        return QualityModel(None, np.empty(0), np.empty(0), metadata_cols)
+def _fit(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """Fit to the sample in one task, and return the model's arrays as one row each."""
+    if not (batches := [batch for batch in batches if batch.num_rows]):
+        return
+    sample = pa.Table.from_batches(batches)
     present, values, statistics = ([own.values.to_numpy() for own in sample[field.name]] for field in _FEATURES)
     centre, spread = np.mean(statistics, axis=0), np.std(statistics, axis=0) + 0.01
-    inputs = list(map(QualityModel(None, centre, spread, metadata_cols).inputs, present, values, statistics))
+    inputs = list(map(QualityModel(None, centre, spread, ()).inputs, present, values, statistics))
     penalties = np.repeat([_HASHED_PENALTY, _STATISTIC_PENALTY], [_HASHED, len(centre)])
     machine = fit_machine(inputs, sample["label"].to_numpy(), penalties, training)
-    return QualityModel(machine, centre, spread, metadata_cols)
+    yield pa.record_batch({"numbers": [machine.bias, machine.weights, machine.factors.ravel(), centre, spread]})
 
 
 def _features(text: bytes, metadata: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
