@@ -87,8 +87,15 @@ def _candidates(rows: DataFrame, filters: CapFilters) -> DataFrame:
     passed = rows.select("id", "space", F.explode(_decoder(filters)("vector")).alias("filter"))
     listed = materialize(passed.select("id", F.xxhash64("space", "filter").alias("bucket")))
     shared = materialize(listed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    met = materialize(join_salted(listed, shared, ["bucket"], "id"))
+    release(listed, shared)
+
+    # Near copies pass mostly the same filters. Of buckets with the very same members, one is enough.
+    roster = F.array(*(F.sum(F.xxhash64("id", F.lit(seed)).cast("decimal(20, 0)")) for seed in range(2)))
+    rosters = met.groupBy("bucket", "size").agg(roster.alias("roster"))
+    distinct = materialize(rosters.groupBy("roster", "size").agg(F.min("bucket").alias("bucket")).drop("roster"))
     in_company = (
-        join_salted(listed, shared, ["bucket"], "id")
+        join_salted(met.drop("size"), distinct, ["bucket"], "id")
         .groupBy("id")
         .agg(F.collect_set("bucket").alias("buckets"), F.max(F.struct("size", "bucket")).alias("fullest"))
     )
