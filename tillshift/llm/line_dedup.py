@@ -42,7 +42,7 @@ def drop_repeated_lines(
         raise ValueError("min_lines and min_bytes must be at least 1")
     line_ids = F.transform(F.split(text_of(text_col), "\n"), lambda line: F.substring(digest_of(line), 1, 16))
     hashed = materialize(docs.select(row_key(id_col, text_col), line_ids.alias("line_ids")))
-    numbered = with_position(hashed, ["row_key"], "sequence")
+    numbered = with_position(hashed.withColumn("task", F.spark_partition_id()), ["row_key", "task"], "sequence")
     release(hashed)
     lines = numbered.select("sequence", F.posexplode("line_ids").alias("line", "symbol"))
     lines = lines.select("sequence", "symbol", (F.shiftleft("sequence", _LINE_BITS) + F.col("line")).alias("position"))

@@ -99,7 +99,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
     plan = plan_mix(docs, weights, share, max_epochs, seed, id_col, text_col, source_col)
-    taken = attach(docs, [id_col, text_col, source_col], plan.where(F.col("copies") > 0).select("row_key", "copies"))
+    drawn = plan.where(F.col("copies") > 0).select("row_key", "copies")
+    taken = attach(docs, [id_col, text_col, source_col], drawn, row_keys=plan)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -64,9 +64,9 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Exactly one row of `docs`, unchanged, for each component of `near_copy_groups`: that of its smallest id."""
-    _, classes = _classify(docs, shingle_words, max_distance, id_col, text_col)
+    members, classes = _classify(docs, shingle_words, max_distance, id_col, text_col)
     firsts = classes.where(F.col("fingerprint") == F.col("root")).select("first.row_key")
-    return attach(docs, [id_col, text_col], firsts).select("row.*")
+    return attach(docs, [id_col, text_col], firsts, row_keys=members).select("row.*")
 
 
 def fingerprint_components(fingerprints: DataFrame, max_distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:

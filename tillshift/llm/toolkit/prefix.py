@@ -17,10 +17,11 @@ def totals_before(
 
     The rows are cut into ranges of about equal size, right through any large group. Each range is summed by
     itself and then raised by what its group gathered in the ranges before. Only the first group of a range can
-    have begun earlier, so at most one row per range is broadcast. Amounts must not be null, and `rows` is
-    read twice.
+    have begun earlier, so at most one row per range is broadcast. Rows that tie are told apart by the task that
+    read them, so ranges cut through those too. Amounts must not be null, and `rows` is read twice.
     """
-    ranged = materialize(rows.repartitionByRange(*within, *order).withColumn("range_no", F.spark_partition_id()))
+    ranged = rows.withColumn("range_no", F.spark_partition_id()).repartitionByRange(*within, *order, "range_no")
+    ranged = materialize(ranged.withColumn("range_no", F.spark_partition_id()))
     carries = {name: f"carried_{name}" for name in amounts}
     earlier_ranges = Window.partitionBy(*within).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillshift.llm.toolkit.skew import hot_keys, with_parts
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -27,22 +29,31 @@ def row_key(id_col: str, *content_cols: str) -> Column:
     return F.struct(column(id_col).alias("id"), content.alias("content")).alias("row_key")
 
 
-def attach(docs: DataFrame, key_cols: Sequence[str], results: DataFrame) -> DataFrame:
+def attach(
+    docs: DataFrame, key_cols: Sequence[str], results: DataFrame, row_keys: DataFrame | None = None
+) -> DataFrame:
     """Pair documents, as the struct `row`, with results that carry `row_key(*key_cols)`.
 
-    Repeated rows meet in one task and are paired one to one with the results that have their key, so no row is
-    multiplied. One that finds no result is left out. A join after numbering the repeats would shuffle the
-    documents twice; sent together with the results, they are shuffled once.
+    Repeated rows are paired one to one with the results that have their key, so no row is multiplied. One that
+    finds no result is left out. A join after numbering the repeats would shuffle the documents twice; sent
+    together with the results, they are shuffled once.
+
+    A row that repeats very often is first split into parts, and so are its results. Such rows are found in
+    `row_keys`, which has the `row_key` of every document and defaults to the results.
     """
     others = F.struct(*(column(name) for name in docs.columns if name not in key_cols)).cast("string")
     rows = docs.select(row_key(*key_cols), F.xxhash64(others).alias("others"), F.struct("*").alias("row"))
-    packed = results.select("row_key", F.struct(*results.drop("row_key").columns).alias("result"))
-    among_its_kind = Window.partitionBy("row_key", F.col("row").isNull()).orderBy("others", "result")
+    names = results.drop("row_key").columns
+    packed = results.select("row_key", (F.struct(*names) if names else F.lit(True)).alias("result"))
+    hot = hot_keys(results if row_keys is None else row_keys, "row_key")
+    among_its_kind = Window.partitionBy("row_key", "part", F.col("row").isNull()).orderBy("others", "result")
+    pair = Window.partitionBy("row_key", "part", "repeat")
     return (
-        rows.unionByName(packed, allowMissingColumns=True)
-        .repartition("row_key")
+        with_parts(rows, "row_key", hot, ["others"])
+        .unionByName(with_parts(packed, "row_key", hot, ["result"]), allowMissingColumns=True)
+        .repartition("row_key", "part")
         .withColumn("repeat", F.row_number().over(among_its_kind))
-        .withColumn("paired", F.first("result", ignorenulls=True).over(Window.partitionBy("row_key", "repeat")))
+        .withColumn("paired", F.first("result", ignorenulls=True).over(pair))
         .where(F.col("row").isNotNull() & F.col("paired").isNotNull())
-        .select("row", "paired.*")
+        .select("row", *(F.col("paired")[name].alias(name) for name in names))
     )

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillshift.llm.toolkit.prefix import totals_before
+from tillshift.sources.scratch import materialize
+
 # A key that is not among the thousand largest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 64
@@ -16,8 +19,8 @@ def with_salt_counts(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) ->
 
     `sizes` gives the `size` of each key in rows. At most `MAX_HOT_KEYS` of them are broadcast.
     """
-    largest = sizes.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), *keys).limit(MAX_HOT_KEYS)
-    hot = largest.select(*keys, F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("salts"))
+    salts = F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = _largest(sizes, keys).select(*keys, salts.alias("salts"))
     return rows.join(F.broadcast(hot), list(keys), "left").withColumn("salts", F.coalesce("salts", F.lit(1)))
 
 
@@ -31,16 +34,36 @@ def join_salted(
 ) -> DataFrame:
     """Look rows up in a table that has one row per key, by an inner or left join.
 
-    The rows of a hot key are dealt over several tasks by a hash of `spread_by`, and the key's table row is sent
-    to each of them. Hot keys are known by the column `size` of `sizes`, which defaults to the table itself.
+    The rows of a hot key are dealt over several tasks by a hash of `spread_by` and of the task that read them,
+    which parts even equal rows, and the key's table row is sent to each. Hot keys are known by the column `size`
+    of `sizes`, which defaults to the table itself.
     """
     sizes = table if sizes is None else sizes
-    dealt = with_salt_counts(rows, keys, sizes).withColumn("salt", F.pmod(F.xxhash64(spread_by), F.col("salts")))
+    draw = F.xxhash64(spread_by, F.spark_partition_id())
+    dealt = with_salt_counts(rows, keys, sizes).withColumn("salt", F.pmod(draw, F.col("salts")))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     copied = with_salt_counts(table, keys, sizes).withColumn("salt", every_salt)
     return dealt.drop("salts").join(copied.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of a column that are frequent enough to be split. There are at most `MAX_HOT_KEYS`."""
+    return materialize(_largest(rows.groupBy(key).agg(F.count("*").alias("size")), [key]).select(key))
+
+
+def with_parts(rows: DataFrame, key: str, hot: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Add `part`: from 0, one more for every `ROWS_PER_SALT` rows of a `hot` key in `order`, and 0 for other keys.
+
+    Unlike a salt, the part depends on a row's place alone, so the n-th rows of a key in two tables get the same.
+    """
+    unsplit = rows.withColumn("part", F.lit(0).cast("long"))
+    if hot.isEmpty():
+        return unsplit
+    numbered = totals_before(rows.join(F.broadcast(hot), key, "left_semi"), order, {"part": F.lit(1)}, [key])
+    split = numbered.withColumn("part", F.expr(f"part div {ROWS_PER_SALT}"))
+    return unsplit.join(F.broadcast(hot), key, "left_anti").unionByName(split)
+
+
 def into_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> DataFrame:
     """Copy each member of a bucket to the tiles in which its `block` meets the blocks below `partner_blocks`.
 
@@ -51,3 +74,7 @@ def into_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> Dat
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     return paired.withColumns(tile).drop("partner", "partners")
+
+
+def _largest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sizes.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), *keys).limit(MAX_HOT_KEYS)

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillshift.llm.toolkit.batches import chunked, unpacked
 from tillshift.llm.toolkit.prefix import count_up_to, totals_before
 from tillshift.llm.toolkit.rows import column, digest_of, text_of
-from tillshift.llm.toolkit.skew import join_salted
+from tillshift.llm.toolkit.skew import hot_keys, join_salted, with_parts
 from tillshift.llm.warc_records import DamagedArchive, info_record, page_record, read_pages
 from tillshift.sources.files import Location
 from tillshift.sources.scratch import materialize, release
@@ -80,7 +80,9 @@ def write_warc(
     if (place / COMMIT_FILE).exists():
         raise FileExistsError(f"{folder} already holds an archive")
     records = _records(pages, id_col, url_col, html_col)
-    outline = materialize(records.withColumn("bytes", F.length("payload").cast("long")).drop("payload"))
+    measured = materialize(records.withColumn("bytes", F.length("payload").cast("long")).drop("payload"))
+    hot = hot_keys(measured, "key")
+    records, outline = _part_repeats(records, hot), _part_repeats(measured, hot)
     splits = _split_keys(outline, shards)
 
     # A revisit's note is sorted next to its page, which saves joining the payloads to the notes.
@@ -96,7 +98,7 @@ def write_warc(
     manifest = f"manifest-{uuid4().hex}"
     in_order.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.json(str(place / manifest))
     (place / COMMIT_FILE).create_text(manifest)
-    release(outline)
+    release(measured, hot)
     return read_manifest(spark, folder)
 
 
@@ -131,6 +133,12 @@ def _records(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> Data
     return records.withColumn("key", F.concat_ws(" ", "url", page_id, F.hex(F.substring("digest", 1, 8))))
 
 
+def _part_repeats(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Give each part of a row that repeats very often its own key, so that a shard can end between them."""
+    suffix = F.nullifzero("part").cast("string")
+    return with_parts(rows, "key", hot).withColumn("key", F.concat_ws(" ", "key", suffix)).drop("part")
+
+
 def _split_keys(outline: DataFrame, shards: int | None) -> list[str]:
     """The first key of each shard but the first. Exact prefix sums, unlike a sample, give the same on every run."""
     weight = F.col("bytes") + F.length("key")
