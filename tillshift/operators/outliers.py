@@ -22,21 +22,32 @@ def median_outliers(rows: DataFrame, by: Sequence[str], value: str, deviations:
     """
     rows = rows.where(not_null(value))
     distance = F.abs(F.col(value) - F.col("median"))
-    spreads = materialize(
-        rows.groupBy(*by, value)
-        .count()
-        .withColumn("median", _lower_middle(by, value))
-        .withColumn("distance", distance)
-        .withColumn("median_deviation", _lower_middle(by, "distance"))
-        .where((F.col("distance") == 0) & (F.col("median_deviation") > 0))
-        .select(*by, "median", "median_deviation")
+    # Led by a hash, most comparisons of a sort are decided without reading the keys.
+    group = ["group_hash", *by]
+    counts = rows.groupBy(*by, value).count().withColumn("group_hash", F.xxhash64(*by))
+    whole = Window.partitionBy(*group)
+    centred = (
+        _with_rows_up_to(counts, group, value, with_total=True)
+        .withColumn("median", F.first(F.when(_is_middle(), F.col(value)), ignorenulls=True).over(whole))
+        .select(*group, "count", "total", distance.alias("distance"), "median")
     )
+    middles = _with_rows_up_to(centred, group, "distance").where(_is_middle() & (F.col("distance") > 0))
+    spreads = materialize(middles.select(*by, "median", F.col("distance").alias("median_deviation")))
     return join_matching_nulls(rows, spreads, by).where(distance > F.col("median_deviation") * deviations)
 
 
-def _lower_middle(by: Sequence[str], value: str) -> Column:
-    """The group's median, where each row stands for `count` equal values."""
-    rising = Window.partitionBy(*by).orderBy(value)
-    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.min(F.when(2 * F.sum("count").over(so_far) >= F.sum("count").over(whole), F.col(value))).over(whole)
+def _with_rows_up_to(counts: DataFrame, group: Sequence[str], value: str, with_total: bool = False) -> DataFrame:
+    """Add `rows_up_to` each value within its group, and if asked the group's `total`, in one pass.
+
+    Values are compared as doubles first, since reading a wide decimal costs far more.
+    """
+    rising = Window.partitionBy(*group).orderBy("roughly", value)
+    sums = {"rows_up_to": Window.currentRow} | ({"total": Window.unboundedFollowing} if with_total else {})
+    frames = {name: rising.rowsBetween(Window.unboundedPreceding, end) for name, end in sums.items()}
+    ordered = counts.withColumn("roughly", F.col(value).cast("double"))
+    return ordered.withColumns({name: F.sum("count").over(frame) for name, frame in frames.items()})
+
+
+def _is_middle() -> Column:
+    """Whether the lower middle one of a group's values is among the `count` equal ones that a row stands for."""
+    return F.expr("2 * rows_up_to >= total AND 2 * (rows_up_to - count) < total")
