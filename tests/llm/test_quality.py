@@ -71,6 +71,17 @@ def test_words_and_metadata_both_carry_evidence(spark):
     assert_rows(keep_good_documents(docs, model, 0.5).select("doc_id"), zip(range(2, 80, 4)))
 
 
+def test_an_id_with_many_texts_does_not_crowd_the_others_out_of_the_sample(spark):
+    rows = [(at, ("an apt word", "an odd word")[at % 2]) for at in range(20)]
+    labels = stored(spark, [(at, 1 - at % 2) for at in range(20)], LABELS)
+    # These texts differ only in the kind of their spaces, and so have the features of the first one.
+    versions = [(0, f"an{one}apt{other}word") for one in " \t\r" for other in " \t\r"] * 30
+    plain, crowded = (
+        fit_quality_model(documents(spark, rows + more), labels, max_rows=20, training=BRIEF) for more in ([], versions)
+    )
+    assert np.array_equal(plain.machine.factors, crowded.machine.factors)
+
+
 def test_odd_rows_and_labels_are_scored(spark, odd_docs):
     labels = stored(spark, [(1, 1), (1, 0), (3, 0), (6, 1), (7, 1), (8, None), (None, 0), (-9, 7), (99, 0)], LABELS)
     model = fit_quality_model(odd_docs, labels, ["n_chars", "lang"], training=BRIEF)

@@ -75,8 +75,8 @@ def fit_quality_model(
 
     Documents are drawn by a hash of their id until there are `max_rows` of them or they hold `max_features`
     hashed features between them; one task then fits the model to these. Null ids and other labels are
-    ignored, and a document with several labels takes their mean. Without any labelled document nothing speaks
-    against a text, and the model scores all as 1.
+    ignored, and a document with several labels takes their mean. Rows that share an id are one document: the one
+    whose features sort first. Without any labelled document nothing speaks against a text, and all score 1.
     """
     usable = labels.select(column(id_col).alias("id"), column(label_col).cast("double").alias("label"))
     usable = usable.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
@@ -88,15 +88,14 @@ def fit_quality_model(
     def describe(texts: pa.Array, metadata: pa.Array) -> pa.Array:
         return pa.array(map(_features, unpacked([texts]), unpacked([metadata])), _FEATURES)
 
-    sample = rows.join(F.broadcast(drawn), "id")
-    sample = materialize(sample.select(draw.alias("draw"), "label", describe("text", "metadata").alias("features")))
-    in_turn = Window.orderBy("draw", "features").rowsBetween(Window.unboundedPreceding, 0)
+    described = rows.join(F.broadcast(drawn), "id").withColumn("features", describe("text", "metadata"))
+    sample = materialize(described.groupBy("id", "label").agg(F.min("features").alias("features")))
+    in_turn = Window.orderBy(draw, "id").rowsBetween(Window.unboundedPreceding, 0)
     fitted = (
-        sample.withColumn("rows", F.count("*").over(in_turn))
+        sample.coalesce(1)
         .withColumn("held", F.sum(F.size("features.present")).over(in_turn))
-        .where((F.col("rows") <= max_rows) & (F.col("held") <= max_features))
+        .where(F.col("held") <= max_features)
         .select("label", "features.*")
-        .coalesce(1)
         .mapInArrow(partial(_fit, training=training), "numbers array<double>")
         .collect()
     )
