@@ -81,5 +81,12 @@ def test_odd_vectors_link_with_nothing_and_scale_does_not_matter(spark):
     assert_rows(groups, [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *unlinked])
 
 
+def test_of_many_vectors_with_one_id_only_the_greatest_that_can_link_counts(spark):
+    lesser, *others, greatest = sorted(np.random.default_rng(4).standard_normal((600, 64)).tolist())
+    rows = [(1, vector, 0) for vector in (lesser, *others, greatest, [math.inf] * 64)]
+    groups = near_vector_groups(stored(spark, [*rows, (2, greatest, 0), (3, lesser, 0)], SCHEMA))
+    assert_rows(groups, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_vector_groups(stored(spark, [], SCHEMA)).collect() == []

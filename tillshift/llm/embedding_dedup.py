@@ -54,7 +54,9 @@ def near_vector_groups(
         F.struct(within.alias("within"), F.size(column(vector_col)).alias("dimension")).alias("space"),
         column(vector_col).alias("vector"),
     )
-    candidates = materialize(_candidates(rows.where(_can_link()), filters))
+    linkable = _linkable(rows)
+    candidates = materialize(_candidates(linkable, filters))
+    release(linkable)
     members = materialize(_with_cliques(candidates, min_cosine, block_rows))
     verify = partial(_verify, min_cosine=min_cosine)
     verified = materialize(_tiles(members, block_rows).mapInArrow(verify, "node long, target long, links long"))
@@ -75,6 +77,15 @@ def near_vector_groups(
     )
 
 
+def _linkable(rows: DataFrame) -> DataFrame:
+    """Of each id, the greatest vector that can link. A count of the ids alone tells if there is any choice."""
+    usable = rows.where(_can_link())
+    if rows.groupBy("id").agg(F.count("id").alias("size")).where(F.col("size") > 1).isEmpty():
+        return usable
+    chosen = usable.groupBy("id").agg(F.max(F.struct("space", "vector")).alias("chosen"))
+    return materialize(chosen.select("id", "chosen.*"))
+
+
 def _can_link() -> Column:
     """Spark ranks NaN above infinity, so the extremes of a vector reveal every non-finite component."""
     largest = F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector"))).cast("double")
@@ -99,8 +110,7 @@ def _candidates(rows: DataFrame, filters: CapFilters) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_set("bucket").alias("buckets"), F.max(F.struct("size", "bucket")).alias("fullest"))
     )
-    chosen = rows.groupBy("id").agg(F.max(F.struct("space", "vector")).alias("chosen")).select("id", "chosen.*")
-    return chosen.join(in_company, "id")
+    return rows.join(in_company, "id")
 
 
 def _decoder(filters: CapFilters) -> Callable[..., Column]:
