@@ -56,6 +56,34 @@ def test_maximal_runs_go_whole_and_chance_repeats_stay(spark):
     }
 
 
+def test_a_short_line_that_many_documents_share_stays_only_in_the_first(spark):
+    # The texts and their notice are made up for the test.
+    texts = [(at, f"Opening {at}.\nAll rights reserved.\nMiddle {at}.\n\nEnd {at}.") for at in range(80)]
+    later = [(at, f"Opening {at}.\nMiddle {at}.\n\nEnd {at}.", 1) for at in range(1, 80)]
+    cleaned = drop_repeated_lines(documents(spark, texts))
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), [(*texts[0], 0), *later])
+
+
+@pytest.mark.parametrize(
+    ("min_lines", "gaps"),
+    [(1, {1: [(4, 1)], 2: [(0, 3), (4, 1)], 3: [(1, 1), (3, 1)], 4: [(2, 1), (4, 1), (6, 1)]}), (2, {2: [(0, 3)]})],
+)
+def test_frequent_lines_go_from_a_short_run_and_its_rare_lines_stay(spark, min_lines, gaps):
+    # The page texts are made up for the test.
+    texts = {
+        1: ["Home", "", "Menu", "Yes.", "Home", "One."],
+        2: ["Home", "", "Menu", "Yes.", "Home", "Two."],
+        3: ["Three.", "Menu", "Yes.", "Menu", "Four.", "", "Five."],
+        4: ["Next", "Six.", "Next", "Seven.", "Next", "Eight.", "Next"],
+    }
+    docs = documents(spark, [(number, "\n".join(own)) for number, own in texts.items()])
+    cleaned = drop_repeated_lines(docs, min_lines).collect()
+    assert {row.doc_id: row.removed_runs for row in cleaned if row.removed_runs} == gaps
+    for row in cleaned:
+        gone = {first + step for first, lines in row.removed_runs for step in range(lines)}
+        assert row.text.split("\n") == [line for at, line in enumerate(texts[row.doc_id]) if at not in gone]
+
+
 def test_odd_rows_all_come_back_with_their_other_columns(odd_docs):
     cleaned = drop_repeated_lines(odd_docs).drop("removed_runs", "removed_lines")
     assert cleaned.columns == odd_docs.columns and bag(cleaned.drop("text")) == bag(odd_docs.drop("text"))

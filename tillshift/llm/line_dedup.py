@@ -3,10 +3,11 @@
 Each document becomes a sequence of line ids, and a suffix array over these sequences tells for every line how
 long the run is that starts there and has also started earlier. Later copies of the maximal runs are deleted
 whole. A short line that repeats by chance therefore stays, but goes when it is part of a repeated passage.
+A line that is frequent in the corpus is boilerplate, and its later copies go however short they are.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,12 @@ _CUT = pa.struct([("text", pa.binary()), ("gaps", pa.list_(_GAP))])
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_lines: int = 1,
+    min_bytes: int = 50,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_occurrences: int = 4,
 ) -> DataFrame:
     """Every row of `docs` with its repeated runs deleted from the text, plus `removed_runs` and `removed_lines`.
 
@@ -34,26 +40,30 @@ def drop_repeated_lines(
     `min_bytes` UTF-8 bytes, not counting white space around its lines, and the same run starts in a document with
     a smaller id or earlier in the same one. `removed_runs` lists `first_line` (from 0) and `lines` of each gap.
 
+    `min_bytes` spares only rare lines: those that the corpus holds fewer than `min_occurrences` times. Of a smaller
+    repeated run, every piece of `min_lines` lines or more without a rare line goes too. Blank lines never count as
+    rare, but a piece that is all blank stays.
+
     The first occurrence of a line always stays. A document that loses every line is kept with an empty text, and
     a null text stays null. Null ids come first, rows that share an id are ordered by a hash of their text, and a
     repeated row is a later copy like any other.
     """
-    if min_lines < 1 or min_bytes < 1:
-        raise ValueError("min_lines and min_bytes must be at least 1")
+    if min_lines < 1 or min_bytes < 1 or min_occurrences < 1:
+        raise ValueError("min_lines, min_bytes and min_occurrences must be at least 1")
     line_ids = F.transform(F.split(text_of(text_col), "\n"), lambda line: F.substring(digest_of(line), 1, 16))
     hashed = materialize(docs.select(row_key(id_col, text_col), line_ids.alias("line_ids")))
     numbered = with_position(hashed.withColumn("task", F.spark_partition_id()), ["row_key", "task"], "sequence")
     release(hashed)
     lines = numbered.select("sequence", F.posexplode("line_ids").alias("line", "symbol"))
     lines = lines.select("sequence", "symbol", (F.shiftleft("sequence", _LINE_BITS) + F.col("line")).alias("position"))
-    repeats = longest_earlier_repeats(lines).where(F.col("repeated") >= min_lines)
+    maximal = _maximal_runs(longest_earlier_repeats(lines, with_counts=True), min_occurrences)
 
-    runs = materialize(_maximal_runs(repeats).join(numbered, "sequence", "right").select("row_key", "sequence", "runs"))
+    runs = materialize(maximal.join(numbered, "sequence", "right").select("row_key", "sequence", "runs", "frequent"))
     release(numbered)
     rows = attach(docs, [id_col, text_col], runs)
     text = F.col("row")[text_col]
     affected = F.when(F.col("runs").isNotNull(), text.cast("binary"))
-    rows = rows.withColumn("cut", _cutter(min_bytes)(affected, "runs"))
+    rows = rows.withColumn("cut", _cutter(min_lines, min_bytes)(affected, "runs", "frequent"))
     values = {name: F.col("row")[name] for name in docs.columns} | {
         text_col: F.coalesce(F.col("cut.text").cast("string"), text),
         "removed_runs": F.col("cut.gaps"),
@@ -62,35 +72,53 @@ def drop_repeated_lines(
     return rows.select(*(value.alias(name) for name, value in values.items()))
 
 
-def _maximal_runs(repeats: DataFrame) -> DataFrame:
-    """Per document, of the repeats that end at the same line, the one that starts first."""
-    maximal = repeats.groupBy(F.expr("position + repeated").alias("end")).agg(F.min("position").alias("start"))
-    first_line = (F.col("start") % (1 << _LINE_BITS)).cast("int").alias("first_line")
-    run = F.struct(first_line, F.expr("end - start").cast("int").alias("lines"))
-    by_document = maximal.groupBy(F.shiftright("start", _LINE_BITS).alias("sequence"))
-    return by_document.agg(F.sort_array(F.collect_list(run)).alias("runs"))
+def _maximal_runs(repeats: DataFrame, min_occurrences: int) -> DataFrame:
+    """Per document, of the repeats that end at the same line, the one that starts first, and the `frequent` lines."""
+    line = (F.col("position") % (1 << _LINE_BITS)).cast("int")
+    frequent = F.collect_list(F.when(F.col("occurrences") >= min_occurrences, line))
+    run = F.struct(F.min(line).alias("first_line"), F.max("repeated").cast("int").alias("lines"))
+    ends = F.shiftright("position", _LINE_BITS).alias("sequence"), F.expr("position + repeated").alias("end")
+    maximal = repeats.groupBy(*ends).agg(run.alias("run"), frequent.alias("frequent"))
+    return maximal.groupBy("sequence").agg(
+        F.sort_array(F.collect_list("run")).alias("runs"), F.flatten(F.collect_list("frequent")).alias("frequent")
+    )
 
 
-def _cutter(min_bytes: int) -> Callable[..., Column]:
+def _cutter(min_lines: int, min_bytes: int) -> Callable[..., Column]:
     @F.arrow_udf("struct<text: binary, gaps: array<struct<first_line: int, lines: int>>>")
-    def cut_runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        rows = (row for texts, runs in batches for row in zip(unpacked([texts]), unpacked([runs])))
+    def cut_runs(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        rows = (row for columns in batches for row in zip(*(unpacked([values]) for values in columns)))
         for chunk in chunked(rows, lambda row: len(row[0] or b"")):
-            yield pa.array([_cut(text, runs, min_bytes) if text else {"gaps": []} for text, runs in chunk], _CUT)
+            yield pa.array([_cut(*row, min_lines, min_bytes) if row[0] else {"gaps": []} for row in chunk], _CUT)
 
     return cut_runs
 
 
-def _cut(text: bytes, runs: list[dict], min_bytes: int) -> dict:
-    """The text without those of its runs that are large enough, and the gaps that they leave."""
+def _cut(text: bytes, runs: list[dict], frequent: list[int], min_lines: int, min_bytes: int) -> dict:
+    """The text without those of its runs that are large or frequent enough, and the gaps that they leave."""
     lines = text.split(b"\n")
-    bytes_before = [0, *accumulate(len(line.strip()) for line in lines)]
     kept, gaps, done = [], [], 0
-    for run in runs:
-        start, end = run["first_line"], run["first_line"] + run["lines"]
-        if bytes_before[end] - bytes_before[start] >= min_bytes:
+    for start, end in sorted(_unwanted_spans(lines, runs, set(frequent), min_bytes)):
+        if end - start >= min_lines and end > done:
             if start > done or not gaps:
                 kept += lines[done:start]
                 gaps.append({"first_line": start})
             gaps[-1]["lines"], done = end - gaps[-1]["first_line"], end
     return {"text": b"\n".join(kept + lines[done:]) if gaps else None, "gaps": gaps}
+
+
+def _unwanted_spans(
+    lines: list[bytes], runs: list[dict], frequent: set[int], min_bytes: int
+) -> Iterator[tuple[int, int]]:
+    """The start and end of each large run, and of what a small one holds between its rare lines, unless all blank."""
+    sizes = [len(line.strip()) for line in lines]
+    bytes_before = [0, *accumulate(sizes)]
+    for run in runs:
+        start, end = run["first_line"], run["first_line"] + run["lines"]
+        if bytes_before[end] - bytes_before[start] >= min_bytes:
+            yield start, end
+            continue
+        for is_rare, places in groupby(range(start, end), lambda at: sizes[at] > 0 and at not in frequent):
+            piece = list(places)
+            if not is_rare and any(sizes[at] for at in piece):
+                yield piece[0], piece[-1] + 1

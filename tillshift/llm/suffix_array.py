@@ -34,15 +34,16 @@ _UNBOUNDED = 1 << 62
 
 
 def longest_earlier_repeats(
-    symbols: DataFrame, doublings: int = DOUBLINGS_PER_SORT, block_ranks: int = BLOCK_RANKS
+    symbols: DataFrame, doublings: int = DOUBLINGS_PER_SORT, block_ranks: int = BLOCK_RANKS, with_counts: bool = False
 ) -> DataFrame:
     """For each `position`, the length (`repeated`) of the longest run from there that also starts earlier.
 
     `symbols` has `sequence`, `symbol` and a unique `position`, which is consecutive within a sequence and leaves
     a gap before the next. Runs stay inside one sequence, and a run may overlap its earlier copy. Positions
-    without a repeat give no row.
+    without a repeat give no row. `with_counts` adds the `occurrences` of the position's symbol in all sequences.
     """
-    stretches = materialize(_stretches(symbols))
+    recurring = _recurring(symbols)
+    stretches = materialize(_stretches(recurring))
     distinct = stretches.groupBy("heads").agg(F.min("stretch").alias("stretch"))
     levels = {1: materialize(_doubled(_suffixes(distinct), "head", 1, doublings))}
     longest, suffix_count = levels[1].agg(F.zeroifnull(F.max("stretch_size")), F.count("*")).first()
@@ -60,19 +61,27 @@ def longest_earlier_repeats(
     )
     later = _suffixes(stretches).join(array, "position", "left_anti").selectExpr("position", "length AS repeated")
     with_lcp = _with_lcp(array, {width: level for width, level in levels.items() if width < span})
-    repeats = materialize(later.unionByName(_search_intervals(with_lcp, block_ranks, suffix_count)))
-    release(stretches, array, *levels.values())
+    repeats = later.unionByName(_search_intervals(with_lcp, block_ranks, suffix_count))
+    if with_counts:
+        repeats = repeats.join(recurring.select("position", "occurrences"), "position")
+    repeats = materialize(repeats)
+    release(recurring, stretches, array, *levels.values())
     return repeats
 
 
-def _stretches(symbols: DataFrame) -> DataFrame:
-    """Each `stretch`, named by its first position, with a number for each of its symbols as `heads`."""
+def _recurring(symbols: DataFrame) -> DataFrame:
+    """The positions of symbols that occur more than once, with the symbol's first (`head`) and its `occurrences`."""
     alphabet = symbols.groupBy("symbol").agg(F.min("position").alias("head"), F.count("*").alias("size"))
     repeated = join_salted(symbols, materialize(alphabet.where(F.col("size") > 1)), ["symbol"], "position")
+    return materialize(repeated.selectExpr("sequence", "position", "head", "size AS occurrences"))
+
+
+def _stretches(recurring: DataFrame) -> DataFrame:
+    """Each `stretch`, named by its first position, with a number for each of its symbols as `heads`."""
     along = Window.partitionBy("sequence").orderBy("position")
     opening = F.when(~F.lag("position").over(along).eqNullSafe(F.col("position") - 1), F.col("position"))
     return (
-        repeated.withColumn("opening", opening)
+        recurring.withColumn("opening", opening)
         .withColumn("stretch", F.max("opening").over(along))
         .groupBy("sequence", "stretch")
         .agg(F.sort_array(F.collect_list(F.struct("position", "head")))["head"].alias("heads"))
