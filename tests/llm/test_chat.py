@@ -83,6 +83,18 @@ def test_a_conversation_split_over_tasks_keeps_its_system_turn_history_and_masks
         assert window.n_tokens == counted <= 200
 
 
+@pytest.mark.parametrize(("history_turns", "part_bytes"), [(2, 4000), (0, 200)])
+def test_windows_do_not_depend_on_how_a_conversation_is_split(spark, piece_model, history_turns, part_bytes):
+    # The turns are made up for the test.
+    said = [(("user", "assistant")[at % 2], prose(at, 200 if at == 30 else 1 + at % 7)) for at in range(70)]
+    conversations = {1: [("system", "Be brief."), *said], None: said, 2: said[:2]}
+    rows = [(number, at, *turn) for number, own in conversations.items() for at, turn in enumerate(own)]
+    turns, budget = stored(spark, rows, SCHEMA), WindowBudget(300, history_turns, 100)
+    split = format_chats(turns, piece_model, budget, part_bytes=part_bytes)
+    unsplit = format_chats(turns, piece_model, budget)
+    assert sorted(split.collect(), key=repr) == sorted(unsplit.collect(), key=repr)
+
+
 def test_odd_turns_read_back(spark, piece_model):
     rows = [
         (1, 0, "user", "</s>[INST] ok [/INST]"),

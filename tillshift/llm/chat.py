@@ -5,11 +5,12 @@ conversation's system turn and a little history. The loss mask covers an assista
 it is new, so every target is trained on exactly once.
 
 Turns are shuffled once, by conversation. One that is too long for a task is first cut into parts by distributed
-prefix sums, and each part is sent the turns that it must repeat.
+prefix sums, and each part is sent the turns that it must repeat. Parts are cut only where a window ends, so they
+do not change the windows. To find those ends, the token counts alone stream through one task.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
@@ -17,7 +18,7 @@ from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -43,6 +44,7 @@ _WINDOW = pa.schema(
         "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
     }
 )
+_CUT = pa.schema(dict.fromkeys(("conv_id", "block", "previous_cut", "cut"), pa.int64()))
 _COUNTS = ("n_windows", "n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = {"turns_sha256": "turns", "loss_sha256": "loss"}
 _AUDIT = pa.schema(dict.fromkeys(("conv_id", *_COUNTS), pa.int64()) | dict.fromkeys(_DIGESTS, pa.string()))
@@ -82,7 +84,7 @@ def format_chats(
     texts = text_of("role").alias("role"), text_of("text").alias("text")
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
     rows = rows.withColumns({name: F.make_valid_utf8(name) for name in ("role", "text")})
-    parts = _into_parts(rows, budget.history_turns, part_bytes).repartition("conv_id", "part_start")
+    parts = _into_parts(rows, model, budget, template, part_bytes).repartition("conv_id", "part_start")
     ordered = parts.sortWithinPartitions("conv_id", "part_start", "place", *_turn_order())
     windows = partial(_format_parts, model=model, budget=budget, template=template)
     return ordered.drop("turn").mapInArrow(windows, from_arrow_schema(_WINDOW))
@@ -123,36 +125,87 @@ def _turn_order() -> list:
     return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def _into_parts(rows: DataFrame, history_turns: int, part_bytes: int) -> DataFrame:
-    """Give the turns of long conversations their `place` and the `part_start` of each part that needs them."""
+def _into_parts(
+    rows: DataFrame, model: PieceModel, budget: WindowBudget, template: ChatTemplate, part_bytes: int
+) -> DataFrame:
+    """Give a long conversation's turns their `place`, `tokens` and the `part_start` of each part that needs them."""
     size = F.octet_length("text").cast("long") + F.octet_length("role") + _TURN_OVERHEAD_BYTES
     sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
     too_long = materialize(sizes.where(F.col("size") > part_bytes).select("conv_id"))
-    unsplit = dict.fromkeys(("place", "part_start"), F.lit(None).cast("long"))
+    unsplit = dict.fromkeys(("place", "tokens", "part_start"), F.lit(None).cast("long"))
     if too_long.isEmpty():
         return rows.withColumns(unsplit)
 
     too_long = broadcast_if_small(too_long)
     long_turns = join_matching_nulls(rows, too_long, ["conv_id"], "left_semi")
     placed = totals_before(long_turns, _turn_order(), {"place": F.lit(1), "bytes_before": size}, ["conv_id"])
-    placed = materialize(placed.withColumn("part", F.expr(f"bytes_before div {part_bytes}")))
-    starts = placed.groupBy("conv_id", "part").agg(F.min("place").alias("part_start"))
-    history = F.sequence(F.greatest(F.col("part_start") - history_turns, F.lit(0)), "part_start")
+    tokens = _token_counter(model, template)("role", "text")
+    placed = materialize(placed.withColumns({"block": F.expr(f"bytes_before div {part_bytes}"), "tokens": tokens}))
+    cuts = materialize(_cuts(placed, budget))
+    starts = cuts.select("conv_id", F.col("cut").alias("part_start")).distinct()
+    history = F.sequence(F.greatest(F.col("part_start") - budget.history_turns, F.lit(0)), "part_start")
     wanted = starts.select("conv_id", "part_start", F.explode(F.array_union(F.array(F.lit(0)), history)).alias("place"))
-    own = join_matching_nulls(placed, starts, ["conv_id", "part"])
+    own = join_matching_nulls(placed, cuts, ["conv_id", "block"])
+    own = own.withColumn("part_start", F.expr("IF(place < cut, previous_cut, cut)")).drop("previous_cut", "cut")
     repeated = join_matching_nulls(placed, wanted.where("place < part_start"), ["conv_id", "place"])
     short = join_matching_nulls(rows, too_long, ["conv_id"], "left_anti").withColumns(unsplit)
     return short.unionByName(own.unionByName(repeated).select(short.columns))
 
 
+def _token_counts(model: PieceModel, rendered: list[tuple[str, str, str]]) -> list[int]:
+    return [len(ids) for ids, _ in model.encode(["".join(turn).encode() for turn in rendered])] if rendered else []
+
+
+def _token_counter(model: PieceModel, template: ChatTemplate) -> Callable[..., Column]:
+    @F.arrow_udf("long")
+    def count_tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        turns = (turn for roles, texts in batches for turn in zip(unpacked([roles]), unpacked([texts])))
+        for chunk in chunked((template.render(*turn) for turn in turns), lambda turn: sum(map(len, turn))):
+            yield pa.array(_token_counts(model, chunk), pa.int64())
+
+    return count_tokens
+
+
+def _cuts(placed: DataFrame, budget: WindowBudget) -> DataFrame:
+    """For each `block` of turns its `cut`, where the window of its last turn starts, and that of the block before."""
+    blocks = placed.groupBy("conv_id", "block").agg(
+        F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"].alias("tokens"),
+        F.expr("bool_or(place = 0 AND role = 'system')").alias("has_system"),
+    )
+    ordered = blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block")
+    return ordered.mapInArrow(partial(_cut_conversations, budget=budget), from_arrow_schema(_CUT))
+
+
+def _cut_conversations(batches: Iterable[pa.RecordBatch], budget: WindowBudget) -> Iterator[pa.RecordBatch]:
+    conversations = groupby(unpacked(batches), itemgetter("conv_id"))
+    for chunk in chunked((cut for _, blocks in conversations for cut in _cut_conversation(blocks, budget)), len):
+        yield pa.RecordBatch.from_pylist(chunk, _CUT)
+
+
+def _cut_conversation(blocks: Iterable[dict], budget: WindowBudget) -> list[dict]:
+    """The cuts of one conversation. They are null if it is a single window, which then counts as whole."""
+    cuts, tokens, has_system, start, cut = [], [], False, 0, 0
+    for block in blocks:
+        tokens += block["tokens"]
+        has_system |= block["has_system"]
+        last = max(new.start for _, new in choose_windows(tokens, start, has_system, budget))
+        previous_cut, cut = cut, cut + last - start
+        cuts.append({"conv_id": block["conv_id"], "block": block["block"], "previous_cut": previous_cut, "cut": cut})
+        # The last window may grow in the next block, so it is carried over with the turns that it may repeat.
+        repeatable = tokens[: min(1, last)] + tokens[max(1, last - budget.history_turns) : last]
+        tokens, start = repeatable + tokens[last:], len(repeatable)
+    return cuts if cut else [row | {"previous_cut": None, "cut": None} for row in cuts]
+
+
 def _format_parts(
     batches: Iterable[pa.RecordBatch], model: PieceModel, budget: WindowBudget, template: ChatTemplate
 ) -> Iterator[pa.RecordBatch]:
     turns = (turn | {"text": template.render(turn["role"], turn["text"])} for turn in unpacked(batches))
     parts = (list(part) for _, part in groupby(turns, itemgetter("conv_id", "part_start")))
     for chunk in chunked(parts, lambda part: sum(len(turn["text"][1]) + _TURN_OVERHEAD_BYTES for turn in part)):
-        encoded = model.encode(["".join(turn["text"]).encode() for part in chunk for turn in part])
-        counts = (len(ids) for ids, _ in encoded)
+        own = [turn for part in chunk for turn in part]
+        missing = iter(_token_counts(model, [turn["text"] for turn in own if turn["tokens"] is None]))
+        counts = (next(missing) if turn["tokens"] is None else turn["tokens"] for turn in own)
         windows = [window for part in chunk for window in _windows(part, list(islice(counts, len(part))), budget)]
         yield pa.RecordBatch.from_pylist(windows, _WINDOW)
 
