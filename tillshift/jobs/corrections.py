@@ -11,7 +11,7 @@ from tillshift.operators.corrections import (
     usable_corrections,
 )
 from tillshift.operators.history import correction_history, corrections_in
-from tillshift.operators.joins import join_matching_nulls
+from tillshift.operators.joins import join_matching_nulls, split_by_keys
 from tillshift.sources.schemas import WEEKLY_KEY
 from tillshift.sources.scratch import materialize, temporary_results
 from tillshift.sources.warehouse import StoredTable, Warehouse
@@ -32,8 +32,13 @@ def merge_changes(changes: DataFrame, warehouse: Warehouse) -> StoredTable:
     The feed first goes into the table of current corrections, and its keys are then corrected from
     there. So a correction older than one merged on an earlier day loses, as it would within one feed.
     """
+
+    def corrected(stored: DataFrame, latest: DataFrame) -> DataFrame:
+        named, rest = split_by_keys(stored, latest.select(*WEEKLY_KEY))
+        return apply_corrections(named, latest).unionByName(rest, allowMissingColumns=True)
+
     clean = clean_table(warehouse).require()
-    return clean.merge(record_changes(changes, warehouse), apply_corrections)
+    return clean.merge(record_changes(changes, warehouse), corrected)
 
 
 def record_changes(changes: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillshift.jobs.tables import BY_WEEK, corrections_table, uploads_table
 from tillshift.operators.cleansing import date_calendar
 from tillshift.operators.corrections import apply_corrections
+from tillshift.operators.joins import split_by_keys
 from tillshift.operators.uploads import replace_weeks
+from tillshift.sources.schemas import WEEKLY_KEY
 from tillshift.sources.warehouse import StoredTable, Warehouse
 
 
@@ -20,7 +22,9 @@ def overruled(clean: DataFrame, warehouse: Warehouse, weeks_of: DataFrame | None
     if uploads.exists:
         clean = replace_weeks(clean, _read_weeks(uploads, weeks_of))
     if corrections.exists:
-        clean = apply_corrections(clean, _read_weeks(corrections, weeks_of))
+        latest = _read_weeks(corrections, weeks_of)
+        named, rest = split_by_keys(clean, latest.select(*WEEKLY_KEY))
+        clean = apply_corrections(named, latest).unionByName(rest, allowMissingColumns=True)
     return clean
 
 

@@ -1,5 +1,6 @@
 """The stored tables that more than one job works on."""
 
+from tillshift.operators.cleansing import with_customer_columns
 from tillshift.sources.schemas import CLEAN_WEEKLY_SALES
 from tillshift.sources.warehouse import StoredTable, Warehouse
 
@@ -12,7 +13,7 @@ BY_MONTH = ("year", "month_number")
 
 def clean_table(warehouse: Warehouse) -> StoredTable:
     """The clean weekly sales."""
-    return warehouse.table(CLEAN_WEEKLY_SALES, BY_WEEK)
+    return warehouse.table(CLEAN_WEEKLY_SALES, BY_WEEK, derive=with_customer_columns)
 
 
 def corrections_table(warehouse: Warehouse) -> StoredTable:

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
 
+# A key filter has at most 16 MB of bits. Beyond eight million keys it gradually lets more other rows through.
+MAX_FILTER_WORDS = 2**21
+_KEYS_PER_WORD = 4
+
+# The low 24 bits of a key's hash choose four bits of a 64-bit word. The others choose the word.
+_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (0, 6, 12, 18))
+
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null equals null. The keys appear once."""
@@ -25,3 +32,25 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     This is for exploded rows, whose number Spark cannot estimate.
     """
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
+
+def split_by_keys(rows: DataFrame, *listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a listed key, and the rest, which certainly have none. Null matches null.
+
+    Each list consists of key columns, named and typed as in `rows`. Only a Bloom filter of it is broadcast, so
+    no row is shuffled however long the lists are. The first part also holds a few rows without a listed key,
+    and needs an exact join. Rows and lists are read twice, so they should be cheap to compute or materialized.
+    """
+    marked = rows.withColumn("may_match", F.lit(False))
+    for keys in listed:
+        word_count = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
+        word = F.pmod(F.shiftright("key_hash", 24), F.lit(word_count))
+        words = keys.select(key_hash).groupBy(word.alias("word")).agg(F.expr(f"bit_or({_KEY_BITS}) AS word_bits"))
+        marked = (
+            marked.select("*", key_hash)
+            .join(F.broadcast(words), word == F.col("word"), "left")
+            .withColumn("may_match", F.expr(f"may_match OR (({_KEY_BITS}) & ~coalesce(word_bits, 0L)) = 0"))
+            .drop("key_hash", "word", "word_bits")
+        )
+    return marked.where("may_match").drop("may_match"), marked.where("NOT may_match").drop("may_match")

@@ -35,6 +35,8 @@ KEPT_VERSIONS = 10
 # Where trial runs show their tables in the catalog, apart from any namespace in real use.
 SCRATCH_NAMESPACE = "tillshift_scratch"
 
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -53,10 +55,13 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark), namespace)
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Open a table at its latest version. `partition_by` applies if it is yet to be written."""
+    def table(self, name: str, partition_by: Sequence[str] = (), derive: Derivation | None = None) -> StoredTable:
+        """Open a table at its latest version. `partition_by` applies if it is yet to be written.
+
+        `derive` computes anew the columns that follow from others, so that a write need not shuffle them.
+        """
         _check_name(name)
-        return StoredTable(self, name, partition_by)
+        return StoredTable(self, name, partition_by, derive)
 
 
 @dataclass(frozen=True)
@@ -82,12 +87,13 @@ class StoredTable:
     Partition columns must be calendar values (dates or whole numbers), which keeps their number small.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[str]):
+    def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[str], derive: Derivation | None = None):
         self.name = name
         self.location = Location.of(warehouse.spark, warehouse.folder) / name
         self.manifest = self._latest_manifest()
         self.partition_by = self.manifest.partition_by if self.manifest else tuple(partition_by)
         self._warehouse = warehouse
+        self._derive = derive
         self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
@@ -210,6 +216,8 @@ class StoredTable:
         if self.partition_by:
             # Gathers each partition into well-sized files, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self._derive:
+            rows = self._derive(rows)
         rows.write.partitionBy(*self.partition_by).parquet(str(self.location / load))
         return self._partition_folders([load])
 
