@@ -11,21 +11,27 @@ from tillshift.jobs.tables import BY_WEEK, corrections_table, uploads_table
 from tillshift.operators.cleansing import date_calendar
 from tillshift.operators.corrections import apply_corrections
 from tillshift.operators.joins import split_by_keys
-from tillshift.operators.uploads import replace_weeks
+from tillshift.operators.uploads import UPLOAD_KEY, replace_weeks
 from tillshift.sources.schemas import WEEKLY_KEY
 from tillshift.sources.warehouse import StoredTable, Warehouse
 
 
 def overruled(clean: DataFrame, warehouse: Warehouse, weeks_of: DataFrame | None = None) -> DataFrame:
-    """Clean rows after all stored uploads and corrections, or after those of the weeks that some rows are in."""
-    uploads, corrections = uploads_table(warehouse), corrections_table(warehouse)
-    if uploads.exists:
-        clean = replace_weeks(clean, _read_weeks(uploads, weeks_of))
-    if corrections.exists:
-        latest = _read_weeks(corrections, weeks_of)
-        named, rest = split_by_keys(clean, latest.select(*WEEKLY_KEY))
-        clean = apply_corrections(named, latest).unionByName(rest, allowMissingColumns=True)
-    return clean
+    """Clean rows after all stored uploads and corrections, or after those of the weeks that some rows are in.
+
+    Only the rows that either may name are joined to them. The rest, most of the table, pass without a shuffle.
+    """
+    by_rank = (
+        (uploads_table(warehouse), UPLOAD_KEY, replace_weeks),
+        (corrections_table(warehouse), WEEKLY_KEY, apply_corrections),
+    )
+    feeds = [(_read_weeks(table, weeks_of), key, apply) for table, key, apply in by_rank if table.exists]
+    if not feeds:
+        return clean
+    named, rest = split_by_keys(clean, *(rows.select(*key) for rows, key, _ in feeds))
+    for rows, _, apply in feeds:
+        named = apply(named, rows)
+    return named.unionByName(rest, allowMissingColumns=True)
 
 
 def _read_weeks(table: StoredTable, weeks_of: DataFrame | None) -> DataFrame:
