@@ -1,45 +1,64 @@
 """Every version that each corrected weekly figure has had."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.columns import sums
 from tillshift.operators.corrections import DELETE, UPSERT
+from tillshift.operators.joins import broadcast_if_small, join_matching_nulls, split_by_keys
 from tillshift.operators.ranking import with_position
 from tillshift.sources.schemas import WEEKLY_KEY
 from tillshift.sources.scratch import materialize
 
 REPORTED = "reported"
 
+# No window holds more versions than this, and one neighbour on each side.
+BLOCK_VERSIONS = 20_000
+
 
 def correction_history(reported: DataFrame, corrections: DataFrame) -> DataFrame:
     """Number each key's corrections from 1, after a version 0 with its reported figures if it has any.
 
     Each version says when it held and by how much it moved sales. All versions are put in one order and find
-    their neighbours by position, so a key that is corrected very often is no burden to any one task.
+    their neighbours within even blocks of it, so a key that is corrected very often is no burden to any one task.
+    Reported rows are shuffled only if their key may have been corrected.
     """
     key = F.struct(*WEEKLY_KEY).alias("key")
     change_type = F.when(F.col("is_deleted"), DELETE).otherwise(UPSERT).alias("change_type")
     valid_from = F.col("changed_at").alias("valid_from")
     changed = corrections.select(key, "change_id", change_type, valid_from, "transactions", "sales").distinct()
+    keys = materialize(corrections.select(*WEEKLY_KEY).distinct())
+    named, _ = split_by_keys(reported, keys)
     original = (
-        reported.select(key, "transactions", "sales")
-        .join(materialize(corrections.select(key).distinct()), "key", "left_semi")
-        .groupBy("key")
-        .agg(F.lit(REPORTED).alias("change_type"), *sums("transactions", "sales"))
+        join_matching_nulls(named, keys, WEEKLY_KEY, "left_semi")
+        .groupBy(*WEEKLY_KEY)
+        .agg(*sums("transactions", "sales"))
+        .select(key, F.lit(REPORTED).alias("change_type"), "transactions", "sales")
     )
     versions = changed.unionByName(original, allowMissingColumns=True)
     versions = with_position(versions, ["key", "valid_from", "change_id"], "position")
 
-    zero = F.min(F.when(F.col("change_type") != REPORTED, F.col("position"))) - 1
-    starts = materialize(versions.groupBy("key").agg(zero.alias("zero")))
-    earlier = versions.selectExpr("key", "position + 1 AS position", "sales AS earlier_sales")
-    later = versions.selectExpr("key", "position - 1 AS position", "valid_from AS valid_to")
+    first_change = F.min(F.when(F.col("change_type") != REPORTED, F.col("position")))
+    # Only a key that opens a block can have versions in several.
+    opening = versions.where(F.col("position") % BLOCK_VERSIONS == 0).select("key")
+    spanning = versions.join(broadcast_if_small(opening), "key", "left_semi")
+    starts = materialize(spanning.groupBy("key").agg((first_change - 1).alias("zero")))
+    blocks = F.array(*(F.expr(f"(position + {step}) div {BLOCK_VERSIONS}") for step in (-1, 0, 1)))
+    in_order = Window.partitionBy("block", "key").orderBy("position")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_neighbours = {
+        "zero": F.coalesce("zero", first_change.over(whole_key) - 1),
+        "earlier_sales": F.lag("sales").over(in_order),
+        "valid_to": F.lead("valid_from").over(in_order),
+    }
     moved = F.when(F.col("change_type") != REPORTED, F.zeroifnull("sales") - F.zeroifnull("earlier_sales"))
     return (
-        versions.join(starts, "key")
-        .join(earlier, ["key", "position"], "left")
-        .join(later, ["key", "position"], "left")
+        versions.join(broadcast_if_small(starts), "key", "left")
+        .withColumn("block", F.explode(F.array_distinct(blocks)))
+        # Neighbours that travel together compress well.
+        .repartition("block")
+        .withColumns(from_neighbours)
+        .where(f"block = position div {BLOCK_VERSIONS}")
         .select(
             "key.*",
             (F.col("position") - F.col("zero")).cast("int").alias("version"),
