@@ -93,16 +93,12 @@ def past_effects(
     pilots = started_pilots(events, rollouts)
     pilot_weeks = _with_control_weeks(pilots.select("start_week", "width_weeks").distinct())
 
-    # With the weeks of a series together, repeating them for each event that needs them takes no shuffle.
-    everywhere = (
-        _selling_weeks(in_weeks_of(clean, general_weeks))
-        .repartition(*SERIES)
-        .join(broadcast_if_small(general_weeks), "week_start")
-        .where("scope IS NULL OR scope = platform")
-    )
+    # With the weeks of a series stored together, repeating them for each event and averaging them is done in place.
+    needed = general_weeks.select("week_start").union(pilot_weeks.select("week_start"))
+    weekly = materialize(_selling_weeks(in_weeks_of(clean, needed)).repartition(*SERIES).sortWithinPartitions(*SERIES))
+    everywhere = weekly.join(broadcast_if_small(general_weeks), "week_start").where("scope IS NULL OR scope = platform")
     piloted = (
-        _selling_weeks(in_weeks_of(clean, pilot_weeks))
-        .join(_with_controls(pilots), "region")
+        weekly.join(_with_controls(pilots), "region")
         .withColumn("week_offset", F.datediff("week_start", "opening") / 7)
         .where("week_offset >= -width_weeks AND week_offset < width_weeks")
     )
