@@ -9,9 +9,10 @@ from tillshift.functions.arithmetic import percent_change
 from tillshift.functions.columns import not_null, sums
 from tillshift.functions.segments import clean_segment
 from tillshift.operators.cleansing import clean_dated_sales, with_calendar, with_date_text
-from tillshift.operators.joins import join_matching_nulls
+from tillshift.operators.joins import join_matching_nulls, split_by_keys
 from tillshift.operators.periods import EventWindow, period_sums
 from tillshift.sources.schemas import WEEKLY_KEY
+from tillshift.sources.scratch import materialize
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -67,20 +68,23 @@ def apply_corrections(clean: DataFrame, latest: DataFrame) -> DataFrame:
 def restated_impact(clean: DataFrame, latest: DataFrame, window: EventWindow, by: Sequence[str]) -> DataFrame:
     """Each group's change as reported and as it is after the corrections. `by` is part of the weekly key.
 
-    Reported rows and corrections meet in one aggregate per weekly key, so a much repeated key is summed
-    before the shuffle and the restated table is never built.
+    Only the reported rows that a correction may name meet the corrections, in one aggregate per weekly key, so a
+    much repeated key is summed before the shuffle. The rest go straight into their group's sums, and the restated
+    table is never built.
     """
     reported = window.rows(clean).selectExpr(*WEEKLY_KEY, "week_offset", "sales AS reported", "true AS has_row")
     corrections = window.rows(latest).selectExpr(
         *WEEKLY_KEY, "week_offset", "sales AS corrected", "NOT is_deleted AS has_row", "true AS is_corrected"
     )
+    corrections = materialize(corrections)
+    named, rest = split_by_keys(reported, corrections.select(*WEEKLY_KEY))
     restated = F.when(F.bool_or("is_corrected"), F.sum("corrected")).otherwise(F.sum("reported"))
     totals = (
-        reported.unionByName(corrections, allowMissingColumns=True)
-        .where(not_null(*by))
+        named.unionByName(corrections, allowMissingColumns=True)
         .groupBy(*WEEKLY_KEY, "week_offset")
         .agg(*sums("reported"), restated.alias("restated"), F.bool_or("has_row").alias("has_row"))
-        .where("has_row")
+        .unionByName(rest.withColumn("restated", F.col("reported")))
+        .where(F.col("has_row") & not_null(*by))
         .groupBy(*by)
         .agg(*period_sums("reported"), *period_sums("restated"))
     )
