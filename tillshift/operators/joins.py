@@ -43,7 +43,10 @@ def split_by_keys(rows: DataFrame, *listed: DataFrame) -> tuple[DataFrame, DataF
     """
     marked = rows.withColumn("may_match", F.lit(False))
     for keys in listed:
-        word_count = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        key_count = keys.count()
+        if key_count == 0:
+            continue
+        word_count = min(key_count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
         key_hash = F.xxhash64(*keys.columns).alias("key_hash")
         word = F.pmod(F.shiftright("key_hash", 24), F.lit(word_count))
         words = keys.select(key_hash).groupBy(word.alias("word")).agg(F.expr(f"bit_or({_KEY_BITS}) AS word_bits"))

@@ -272,6 +272,8 @@ def _scan(spark: SparkSession, root: str, schema_json: str, folders: tuple[str,
     """Written folders never change, so reports that read one version share one listing of its files."""
     schema = StructType.fromJson(json.loads(schema_json))
     if not folders:
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        # The limit tells Spark that there are no rows. It would otherwise plan joins on these constants.
+        return spark.range(0).select(*nulls).limit(0)
     reader = spark.read.schema(schema).option("basePath", root)
     return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
