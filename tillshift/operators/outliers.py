@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshift.functions.columns import not_null
-from tillshift.operators.joins import join_matching_nulls
+from tillshift.operators.joins import join_matching_nulls, split_by_keys
 from tillshift.sources.scratch import materialize
 
 
@@ -17,23 +17,30 @@ def median_outliers(rows: DataFrame, by: Sequence[str], value: str, deviations:
     group whose median deviation is 0 has no outliers.
 
     One scan counts each group's values, and both medians follow from these counts. A task therefore sorts a
-    group's distinct values, which for amounts of money stay few however many rows it has. A second scan
-    picks the outliers.
+    group's distinct values, which for amounts of money stay few however many rows it has. The counts also tell
+    which values lie far out, so a second scan picks the outliers without shuffling the ordinary rows.
     """
     rows = rows.where(not_null(value))
     distance = F.abs(F.col(value) - F.col("median"))
-    # Led by a hash, most comparisons of a sort are decided without reading the keys.
+    is_far = distance > F.col("median_deviation") * deviations
+    # Led by a hash, most comparisons of a sort are decided without reading the keys. It is added after the shuffle.
     group = ["group_hash", *by]
-    counts = rows.groupBy(*by, value).count().withColumn("group_hash", F.xxhash64(*by))
+    counts = rows.groupBy(*by, value).count().repartition(*by).withColumn("group_hash", F.xxhash64(*by))
     whole = Window.partitionBy(*group)
     centred = (
         _with_rows_up_to(counts, group, value, with_total=True)
         .withColumn("median", F.first(F.when(_is_middle(), F.col(value)), ignorenulls=True).over(whole))
-        .select(*group, "count", "total", distance.alias("distance"), "median")
+        .select(*group, value, "count", "total", distance.alias("distance"), "median")
     )
-    middles = _with_rows_up_to(centred, group, "distance").where(_is_middle() & (F.col("distance") > 0))
-    spreads = materialize(middles.select(*by, "median", F.col("distance").alias("median_deviation")))
-    return join_matching_nulls(rows, spreads, by).where(distance > F.col("median_deviation") * deviations)
+    notable = materialize(
+        _with_rows_up_to(centred, group, "distance")
+        .withColumn("median_deviation", F.first(F.when(_is_middle(), F.col("distance")), ignorenulls=True).over(whole))
+        .select(*by, value, "median", "median_deviation", _is_middle().alias("is_middle"))
+        .where((F.col("median_deviation") > 0) & (F.col("is_middle") | is_far))
+    )
+    spreads = notable.where("is_middle").select(*by, "median", "median_deviation")
+    candidates, _ = split_by_keys(rows, notable.select(*by, value))
+    return join_matching_nulls(candidates, spreads, by).where(is_far)
 
 
 def _with_rows_up_to(counts: DataFrame, group: Sequence[str], value: str, with_total: bool = False) -> DataFrame:
